@@ -113,13 +113,16 @@ def count_rows(cells: DataFrame, by: Sequence[str] = ("table_name",)) -> DataFra
     return cells.groupBy(*by).agg(F.count_distinct("row_key").alias("row_count"))
 
 
-def approx_count_rows(cells: DataFrame, by: Sequence[str] = ("table_name",), rsd: float = 0.004) -> DataFrame:
-    """Estimated distinct row keys per table, with HyperLogLog++ at relative error ``rsd``.
+def approx_count_rows(cells: DataFrame, by: Sequence[str] = ("table_name",), lg_k: int = 16) -> DataFrame:
+    """Estimated distinct row keys per table from an HLL sketch with ``2**lg_k`` buckets.
 
-    One small sketch per table replaces the exact count's shuffle of every
-    distinct key; the default keeps the error under 2% with a wide margin.
+    Each task builds one small sketch per table and the sketches are merged,
+    so no distinct key is shuffled.  The relative standard error is about
+    ``1.04 / sqrt(2**lg_k)``: 0.4% at the default, which keeps estimates
+    within 2% with a wide margin; small tables are counted almost exactly.
     """
-    return cells.groupBy(*by).agg(F.approx_count_distinct("row_key", rsd).cast("double").alias("approx_rows"))
+    sketch = F.hll_sketch_agg("row_key", lg_k)
+    return cells.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_rows"))
 
 
 def key_split_points(cells: DataFrame, ranges: int = 16, key: str = "row_key") -> DataFrame:

@@ -89,12 +89,17 @@ def split_records(
         sep_bytes = F.octet_length(sep) if sep is not None else F.lit(0)
         if binary and sep is not None:
             sep_bytes = F.char_length(sep)
-        out = files.select(
+        # Per-file values are computed below the explode, so no expression
+        # over the whole body is evaluated again for each record.
+        per_file = files.select(
             *cols,
             F.size(raw).alias("_pieces"),
             sep_bytes.alias("_sep_bytes"),
             _as_col(lines).alias("_lines"),
-            F.posexplode(zipped).alias("record_no", "_rec"),
+            zipped.alias("_zipped"),
+        )
+        out = per_file.select(
+            *keep, "_pieces", "_sep_bytes", "_lines", F.posexplode("_zipped").alias("record_no", "_rec")
         )
         brk_len = F.char_length("_rec.brk") if binary else F.octet_length("_rec.brk")
         end_bytes = F.when(F.col("_lines"), F.coalesce(brk_len, F.lit(0))).otherwise(

@@ -186,21 +186,18 @@ class CellTables:
         cat = self.catalog().select(F.col("table_name").alias("_t"), "table_uid", F.col("family").alias("_f"))
         return bounded_broadcast(cat, MAX_BROADCAST_CATALOG)
 
-    def append(self, cells: DataFrame, table: str | None = None, load_id: int | None = None) -> int:
-        """Append cells as one load and return its ``load_id``.
+    def stored_rows(self, cells: DataFrame, load_id: int, table: str | None = None) -> DataFrame:
+        """Shape cells into stored rows, resolving each table to its live generation.
 
-        ``cells`` has ``row_key``, ``family``, ``qualifier``, ``ts``, ``value``
-        and, when ``table`` is None, ``table_name``.  Write-order columns that
-        are present are kept (for loads made of several files); ``load_id``
-        is assigned otherwise.  A cell of an unknown table or an undeclared
-        family fails the whole write, so nothing of it is stored.
+        A cell of an unknown table or an undeclared family raises while the
+        rows are produced, so the write that consumes them fails whole.
+        Works on streaming DataFrames too.
         """
-        load = new_load_id() if load_id is None else load_id
         if table is not None:
             cells = cells.withColumn("table_name", F.lit(table))
         cells = with_write_order(
             cells,
-            F.col("load_id") if "load_id" in cells.columns else load,
+            F.col("load_id") if "load_id" in cells.columns else load_id,
             F.col("arrival") if "arrival" in cells.columns else None,
             F.col("file_id") if "file_id" in cells.columns else None,
             F.col("record_no") if "record_no" in cells.columns else None,
@@ -209,10 +206,9 @@ class CellTables:
         joined = cells.join(
             targets, (F.col("table_name") == F.col("_t")) & (F.col("family") == F.col("_f")), "left"
         )
-        checked = F.when(F.col("table_uid").isNotNull(), F.col("table_uid")).otherwise(
-            F.raise_error(F.concat(F.lit("Undeclared family or unknown table: "), F.col("table_name"), F.lit(" "), F.col("family")))
-        )
-        out = joined.select(
+        unknown = F.concat(F.lit("Undeclared family or unknown table: "), F.col("table_name"), F.lit(" "), F.col("family"))
+        checked = F.when(F.col("table_uid").isNotNull(), F.col("table_uid")).otherwise(F.raise_error(unknown))
+        return joined.select(
             "row_key",
             "qualifier",
             F.col("ts").cast("long").alias("ts"),
@@ -221,19 +217,70 @@ class CellTables:
             checked.alias("table_uid"),
             "family",
         )
-        out.write.mode("append").partitionBy("table_uid", "family").parquet(self._cells_path)
+
+    def append(self, cells: DataFrame, table: str | None = None, load_id: int | None = None) -> int:
+        """Append cells as one load and return its ``load_id``.
+
+        ``cells`` has ``row_key``, ``family``, ``qualifier``, ``ts``, ``value``
+        and, when ``table`` is None, ``table_name``.  Write-order columns that
+        are present are kept (existing versions keep their ``load_id``; loads
+        made of several files bring ``arrival``, ``file_id``, ``record_no``);
+        missing ones are filled, ``load_id`` with a new id.  Nothing is stored
+        when any cell names an unknown table or an undeclared family.
+        """
+        load = new_load_id() if load_id is None else load_id
+        rows = self.stored_rows(cells, load, table)
+        rows.write.mode("append").partitionBy("table_uid", "family").parquet(self._cells_path)
         return load
 
+    # ------------------------------------------------------------ streams
+
+    @property
+    def _sinks_path(self) -> str:
+        return f"{self.root}/sinks"
+
+    def stream_sink(self, name: str) -> str:
+        """Folder where the stream ``name`` writes cells; reads include it from now on.
+
+        Spark's file sink commits each micro-batch in its own log, so readers
+        see exactly the batches that finished, each once.
+        """
+        path = f"{self.root}/streams/{name}"
+        known = [r["path"] for r in self._sink_paths()]
+        if path not in known:
+            self.spark.createDataFrame([(name, path)], "name STRING, path STRING").write.mode("append").parquet(
+                self._sinks_path
+            )
+        return path
+
+    def _sink_paths(self) -> list:
+        try:
+            return self.spark.read.parquet(self._sinks_path).select("path").distinct().collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+
     # ------------------------------------------------------------ reads
 
-    def _all_versions(self) -> DataFrame:
+    def _read_cells(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(CELLS_SCHEMA).parquet(self._cells_path)
+            return self.spark.read.schema(CELLS_SCHEMA).parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], CELLS_SCHEMA)
+                return None
             raise
 
+    def _all_versions(self) -> DataFrame:
+        parts = [self._read_cells(self._cells_path)] + [self._read_cells(r["path"]) for r in self._sink_paths()]
+        parts = [p for p in parts if p is not None]
+        if not parts:
+            return self.spark.createDataFrame([], CELLS_SCHEMA)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def versions(self, name: str | None = None) -> DataFrame:
         """Every stored version of a table (or of all live tables), with ``table_name``.
 

@@ -145,7 +145,7 @@ def read_text_files(spark: SparkSession, path: str | Sequence[str], binary: bool
     if binary:
         df = spark.read.format("binaryFile").load(paths)
         return df.select(F.col("path"), F.col("content").alias("body"))
-    df = spark.read.option("wholetext", True).text(paths)
+    df = spark.read.text(paths, wholetext=True)
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 

@@ -76,9 +76,14 @@ def stored_tables(spark: SparkSession, t: LoadTables, root: str) -> CellTables:
     """A store holding the declared tables and the stored versions of ``t.table_cells``.
 
     Existing versions keep their ``load_id``, so later loads order after them.
+    A family that stored versions already use is taken as declared for its
+    table, since the versions prove the table has it.
     """
     store = CellTables(spark, root)
-    store.create_many(t.table_families)
+    declared = t.table_families.select("table_name", "family")
+    if t.table_cells is not None:
+        declared = declared.unionByName(t.table_cells.select("table_name", "family").distinct())
+    store.create_many(declared)
     if t.table_cells is not None:
         store.append(t.table_cells.select("table_name", *CELL_COLS, "load_id"))
     return store

@@ -18,8 +18,6 @@ window over narrow rows), and version resolution (partial ``max`` first).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ from cellar.functions.text import epoch_micros_utc, epoch_millis_utc, split_lite
 from cellar.operators.cells import cell_array
 from cellar.operators.fields import classify_records, record_error, split_fields, with_row_key
 from cellar.operators.versions import current_cells
-from cellar.plans.specs import checked_specs, valid_specs
+from cellar.plans.specs import checked_specs
 from cellar.sources.records import split_records, with_offsets
 
 # Settings are configuration; a settings table larger than this is joined
@@ -40,30 +38,102 @@ FAIL = "fail"
 LINES = "lines"
 
 
-@dataclass(frozen=True)
 class LoadTables:
-    """The loader's input tables."""
+    """The loader's input tables, read on first use.
+
+    Settings are checked once per instance and the small result is cached,
+    so every job built from the same instance reuses it.
+    """
 
-    text_files: DataFrame
-    load_specs: DataFrame
-    table_families: DataFrame
-    table_cells: DataFrame | None = None
-    row_lookups: DataFrame | None = None
+    NAMES = ("text_files", "load_specs", "table_families", "table_cells", "row_lookups")
+
+    def __init__(
+        self,
+        text_files: DataFrame | None = None,
+        load_specs: DataFrame | None = None,
+        table_families: DataFrame | None = None,
+        table_cells: DataFrame | None = None,
+        row_lookups: DataFrame | None = None,
+        *,
+        spark: SparkSession | None = None,
+        folder: str | None = None,
+    ):
+        self._frames = {
+            "text_files": text_files,
+            "load_specs": load_specs,
+            "table_families": table_families,
+            "table_cells": table_cells,
+            "row_lookups": row_lookups,
+        }
+        self._spark = spark
+        self._folder = folder
+        self._checked: DataFrame | None = None
+        self._specs_small: bool | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> LoadTables:
-        """Read ``<folder>/<name>.parquet`` for each input table."""
+        """Tables ``<folder>/<name>.parquet``, each read when first needed."""
+        return cls(spark=spark, folder=folder)
+
+    def _get(self, name: str) -> DataFrame | None:
+        if self._frames[name] is None and self._folder is not None:
+            self._frames[name] = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
+        return self._frames[name]
+
+    @property
+    def text_files(self) -> DataFrame:
+        return self._get("text_files")
+
+    @property
+    def load_specs(self) -> DataFrame:
+        return self._get("load_specs")
+
+    @property
+    def table_families(self) -> DataFrame:
+        return self._get("table_families")
+
+    @property
+    def table_cells(self) -> DataFrame | None:
+        return self._get("table_cells")
 
-        def table(name: str) -> DataFrame:
-            return spark.read.parquet(f"{folder}/{name}.parquet")
+    @property
+    def row_lookups(self) -> DataFrame | None:
+        return self._get("row_lookups")
 
-        return cls(
-            text_files=table("text_files"),
-            load_specs=table("load_specs"),
-            table_families=table("table_families"),
-            table_cells=table("table_cells"),
-            row_lookups=table("row_lookups"),
-        )
+    def with_files(self, text_files: DataFrame) -> LoadTables:
+        """The same settings with other delivered files (for example a stream)."""
+        other = LoadTables(text_files, self.load_specs, self.table_families, self.table_cells, self.row_lookups)
+        other._checked, other._specs_small = self._checked, self._specs_small
+        return other
+
+    def checked_specs(self) -> DataFrame:
+        """Every setting with its parsed shape, ``valid`` and ``reason``; cached, it is tiny."""
+        if self._checked is None:
+            self._checked = checked_specs(self.load_specs, self.table_families).cache()
+        return self._checked
+
+    def valid_specs(self) -> DataFrame:
+        return self.checked_specs().filter(F.col("valid"))
+
+    def specs_small(self) -> bool:
+        """Whether the settings table is small enough to broadcast; every settings frame has at most its rows."""
+        if self._specs_small is None:
+            self._specs_small = self.load_specs.limit(MAX_BROADCAST_SPECS + 1).count() <= MAX_BROADCAST_SPECS
+        return self._specs_small
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when a scan gives fewer tasks than that.
+
+    A handful of large files in one Parquet row group would otherwise be
+    split by one task; with many input splits nothing is shuffled.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _is_ntz(df: DataFrame, column: str) -> bool:
@@ -77,8 +147,10 @@ def policy(on_bad: Column) -> Column:
 
 def _spec_files(t: LoadTables, specs: DataFrame, spec_cols: list[str]) -> DataFrame:
     """Files joined to their settings; the settings side is broadcast when proven small."""
-    side = bounded_broadcast(specs.select("spec_id", *spec_cols), MAX_BROADCAST_SPECS)
-    return t.text_files.join(side, "spec_id")
+    side = specs.select("spec_id", *spec_cols)
+    if t.specs_small():
+        side = F.broadcast(side)
+    return spread(t.text_files).join(side, "spec_id")
 
 
 def version_stamp(t: LoadTables) -> Column:
@@ -125,7 +197,7 @@ FILE_COLS = [
 
 def valid_files(t: LoadTables) -> DataFrame:
     """One row per delivered file of a valid setting, with its settings and version stamp."""
-    files = _spec_files(t, valid_specs(t.load_specs, t.table_families), VALID_COLS)
+    files = _spec_files(t, t.valid_specs(), VALID_COLS)
     return files.withColumn("ts", version_stamp(t)).withColumn("arrival", arrival_micros(t)).withColumn(
         "policy", policy(F.col("on_bad"))
     )
@@ -203,7 +275,7 @@ def parse_column_spec(t: LoadTables) -> DataFrame:
 
 
 def validate_load_specs(t: LoadTables) -> DataFrame:
-    return checked_specs(t.load_specs, t.table_families).select("spec_id", "valid", "reason")
+    return t.checked_specs().select("spec_id", "valid", "reason")
 
 
 # ---------------------------------------------------------------- record scans
@@ -299,7 +371,7 @@ def reject_report(t: LoadTables) -> DataFrame:
 
 def count_bad_records(t: LoadTables) -> DataFrame:
     """Bad records per skip-mode setting; settings with no file or no bad record give 0."""
-    skip_specs = valid_specs(t.load_specs, t.table_families).filter(policy(F.col("on_bad")) == SKIP)
+    skip_specs = t.valid_specs().filter(policy(F.col("on_bad")) == SKIP)
     recs = scan_valid_records(t).filter(F.col("policy") == SKIP)
     counts = recs.groupBy("spec_id").agg(F.count("error").alias("bad_records"))
     out = skip_specs.select("spec_id").join(counts, "spec_id", "left")

@@ -62,7 +62,7 @@ def import_files(t: LoadTables, store: CellTables, bulk_root: str | None = None)
             part = bulk.filter(F.col("bulk_output") == row["bulk_output"])
             write_bulk(part.select(*CELL_COLS, "arrival", "file_id", "record_no"), path)
             folders.append(path)
-    checked = L.checked_specs(t.load_specs, t.table_families)
+    checked = t.checked_specs()
     return ImportResult(
         load_id=load_id,
         counts=L.import_job_counts(t),

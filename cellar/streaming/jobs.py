@@ -45,7 +45,7 @@ def delivered_files(spark: SparkSession, pattern: str, max_files_per_trigger: in
 
 
 def _settings(files: DataFrame, settings: LoadTables) -> LoadTables:
-    return LoadTables(text_files=files, load_specs=settings.load_specs, table_families=settings.table_families)
+    return settings.with_files(files)
 
 
 def _sink(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = (), once: bool = True) -> StreamingQuery:
@@ -106,7 +106,7 @@ def read_job_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def read_bad_record_counts(spark: SparkSession, out: str, settings: LoadTables) -> DataFrame:
     """Bad-record counter per skip-mode setting, summed over the loads counted so far."""
-    skip_specs = L.valid_specs(settings.load_specs, settings.table_families).filter(
+    skip_specs = settings.valid_specs().filter(
         L.policy(F.col("on_bad")) == L.SKIP
     )
     per_spec = (

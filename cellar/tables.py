@@ -30,7 +30,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.joins import bounded_broadcast
 from cellar.operators.versions import current_cells, wide_rows
 
 CATALOG_SCHEMA = (
@@ -86,6 +85,8 @@ class CellTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._live: list | None = None
+        self._sinks: list[str] | None = None
 
     # ------------------------------------------------------------ catalog
 
@@ -126,8 +127,18 @@ class CellTables:
         """One row per live table with its declared families, sorted."""
         return self.catalog().groupBy("table_name").agg(F.array_sort(F.collect_set("family")).alias("families"))
 
+    def _live_rows(self) -> list:
+        """Live catalog rows, read once per store and refreshed after this store's own changes.
+
+        The catalog is metadata, one row per declared family, so it is read
+        to the driver like any table definition.
+        """
+        if self._live is None:
+            self._live = self.catalog().select("table_name", "table_uid", "family").collect()
+        return self._live
+
     def _entry(self, name: str) -> tuple[str, list[str]] | None:
-        rows = self.catalog().filter(F.col("table_name") == name).select("table_uid", "family").collect()
+        rows = [r for r in self._live_rows() if r["table_name"] == name]
         if not rows:
             return None
         return rows[0]["table_uid"], sorted({r["family"] for r in rows})
@@ -169,6 +180,7 @@ class CellTables:
             F.lit(now).cast("long").alias("event_us"),
         )
         rows.write.mode("append").parquet(self._catalog_path)
+        self._live = None
 
     def drop(self, name: str) -> None:
         """Drop a table: its cells stop being readable and the name is free again."""
@@ -179,12 +191,14 @@ class CellTables:
             [(name, None, None, entry[0], True, _now_us())], CATALOG_SCHEMA
         )
         marker.write.mode("append").parquet(self._catalog_path)
+        self._live = None
 
     # ------------------------------------------------------------ writes
 
     def _targets(self) -> DataFrame:
-        cat = self.catalog().select(F.col("table_name").alias("_t"), "table_uid", F.col("family").alias("_f"))
-        return bounded_broadcast(cat, MAX_BROADCAST_CATALOG)
+        rows = [(r["table_name"], r["table_uid"], r["family"]) for r in self._live_rows()]
+        targets = self.spark.createDataFrame(rows, "_t STRING, table_uid STRING, _f STRING")
+        return F.broadcast(targets) if len(rows) <= MAX_BROADCAST_CATALOG else targets
 
     def stored_rows(self, cells: DataFrame, load_id: int, table: str | None = None) -> DataFrame:
         """Shape cells into stored rows, resolving each table to its live generation.
@@ -246,20 +260,24 @@ class CellTables:
         see exactly the batches that finished, each once.
         """
         path = f"{self.root}/streams/{name}"
-        known = [r["path"] for r in self._sink_paths()]
-        if path not in known:
+        if path not in self._sink_paths():
             self.spark.createDataFrame([(name, path)], "name STRING, path STRING").write.mode("append").parquet(
                 self._sinks_path
             )
+            self._sinks = None
         return path
 
-    def _sink_paths(self) -> list:
-        try:
-            return self.spark.read.parquet(self._sinks_path).select("path").distinct().collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+    def _sink_paths(self) -> list[str]:
+        if self._sinks is None:
+            try:
+                rows = self.spark.read.parquet(self._sinks_path).select("path").distinct().collect()
+                self._sinks = sorted(r["path"] for r in rows)
+            except Exception as exc:
+                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                    self._sinks = []
+                else:
+                    raise
+        return self._sinks
 
     # ------------------------------------------------------------ reads
 
@@ -272,7 +290,7 @@ class CellTables:
             raise
 
     def _all_versions(self) -> DataFrame:
-        parts = [self._read_cells(self._cells_path)] + [self._read_cells(r["path"]) for r in self._sink_paths()]
+        parts = [self._read_cells(self._cells_path)] + [self._read_cells(p) for p in self._sink_paths()]
         parts = [p for p in parts if p is not None]
         if not parts:
             return self.spark.createDataFrame([], CELLS_SCHEMA)
@@ -294,7 +312,7 @@ class CellTables:
                 raise TableError(f"Unknown table: {name}")
             cells = cells.filter(F.col("table_uid") == entry[0]).withColumn("table_name", F.lit(name))
         else:
-            live = bounded_broadcast(self.catalog().select("table_uid", "table_name").distinct(), MAX_BROADCAST_CATALOG)
+            live = self._targets().select(F.col("_t").alias("table_name"), "table_uid").distinct()
             cells = cells.join(live, "table_uid")
         return cells.select("table_name", *CELL_COLS, *ORDER_COLS)
 

@@ -549,3 +549,57 @@ UPSERT_ORDER = ("ts", "phase", "load", "file", "record", "value")
 
 def import_upsert_table(t: LoadTables) -> DataFrame:
     return current_cells(versioned(t), order=UPSERT_ORDER)
+
+
+# ---------------------------------------------------------------- delivery and skew reports
+
+
+def repeat_deliveries(t: LoadTables) -> DataFrame:
+    """Delivered files that repeat an earlier delivery: same setting, text and write time.
+
+    One row per repeat: ``file_id``, ``first_file_id`` (the earliest arrival,
+    then the lowest id, of its copies) and ``delay_ms`` after that first
+    arrival.  Copies are grouped by a hash of the text and then compared in
+    full, so a hash collision cannot merge different files.  The first copy
+    of each group comes from a partial ``min`` aggregate, so even a group
+    holding a large share of all deliveries reaches one task as one row.
+    """
+    files = t.text_files.select(
+        "file_id", "spec_id", "written_at", "arrived_at", "body", F.sha2("body", 256).alias("_h")
+    )
+    group = ["spec_id", "written_at", "_h"]
+    first = files.groupBy(*group).agg(F.min(F.struct("arrived_at", "file_id")).alias("_first"))
+    firsts = first.select(*group, F.col("_first.file_id").alias("first_file_id"), F.col("_first.arrived_at").alias("_first_at"))
+    body_of_first = t.text_files.select(F.col("file_id").alias("first_file_id"), F.col("body").alias("_first_body"))
+    joined = files.join(firsts, group).filter(F.col("file_id") != F.col("first_file_id"))
+    joined = joined.join(body_of_first, "first_file_id").filter(F.col("body") == F.col("_first_body"))
+    delay = epoch_millis_utc(F.col("arrived_at"), _is_ntz(t.text_files, "arrived_at")) - epoch_millis_utc(
+        F.col("_first_at"), _is_ntz(t.text_files, "arrived_at")
+    )
+    return joined.select("file_id", "first_file_id", delay.cast("long").alias("delay_ms"))
+
+
+def late_deliveries(t: LoadTables, min_delay_hours: int = 24) -> DataFrame:
+    """Files that landed more than ``min_delay_hours`` after they were written.
+
+    ``file_id``, ``spec_id``, ``path`` and ``delay_ms``.  Late files are still
+    imported in arrival order; this reports them for the producers.
+    """
+    ntz = _is_ntz(t.text_files, "arrived_at")
+    delay = epoch_millis_utc(F.col("arrived_at"), ntz) - epoch_millis_utc(F.col("written_at"), ntz)
+    out = t.text_files.select("file_id", "spec_id", "path", delay.cast("long").alias("delay_ms"))
+    return out.filter(F.col("delay_ms") > F.lit(min_delay_hours * 3_600_000))
+
+
+def hot_row_keys(t: LoadTables, min_share: float = 0.01) -> DataFrame:
+    """Row keys holding at least ``min_share`` of their table's stored versions.
+
+    ``table_name``, ``row_key``, ``versions`` and ``share``.  Versions are
+    counted per key with partial sums, so a hot key reaches the shuffle as one
+    row per task; per-table totals are one row per table.
+    """
+    per_key = t.table_cells.groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("versions"))
+    totals = per_key.groupBy("table_name").agg(F.sum("versions").alias("_total"))
+    out = per_key.join(F.broadcast(totals), "table_name")
+    share = F.col("versions") / F.col("_total")
+    return out.filter(share >= min_share).select("table_name", "row_key", "versions", share.alias("share"))

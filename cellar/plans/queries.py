@@ -222,3 +222,18 @@ def bulk_region_split_points(spark: SparkSession, folder: str, ranges: int = 16)
     """Row keys cutting the bulk-output cells into ranges of about equal size."""
     cells = L.loaded_cells(_t(spark, folder), bulk=True)
     return V.key_split_points(cells, ranges)
+
+
+def repeat_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Retried copies of delivered files and how long after the first they came."""
+    return L.repeat_deliveries(_t(spark, folder))
+
+
+def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that landed more than a day after they were written."""
+    return L.late_deliveries(_t(spark, folder))
+
+
+def hot_row_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Row keys holding at least 1% of their table's stored versions."""
+    return L.hot_row_keys(_t(spark, folder))

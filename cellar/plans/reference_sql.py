@@ -404,3 +404,23 @@ RESTORE_TABLE_SQL = (
 SELECT 'revisions_restored' AS table_name, row_key, family, qualifier, ts, value FROM stored_current
 WHERE table_name = 'revisions'"""
 )
+
+REPEAT_DELIVERIES_SQL = """
+WITH firsts AS (
+    SELECT spec_id, written_at, body, arg_min(file_id, (arrived_at, file_id)) AS first_file_id,
+           min(arrived_at) AS first_at
+    FROM text_files GROUP BY spec_id, written_at, body
+)
+SELECT f.file_id, s.first_file_id, (epoch_ms(f.arrived_at) - epoch_ms(s.first_at))::BIGINT AS delay_ms
+FROM text_files f JOIN firsts s USING (spec_id, written_at, body)
+WHERE f.file_id <> s.first_file_id"""
+
+LATE_DELIVERIES_SQL = """
+SELECT file_id, spec_id, path, (epoch_ms(arrived_at) - epoch_ms(written_at))::BIGINT AS delay_ms
+FROM text_files WHERE epoch_ms(arrived_at) - epoch_ms(written_at) > 24 * 3600 * 1000"""
+
+HOT_ROW_KEYS_SQL = """
+WITH per_key AS (SELECT table_name, row_key, count(*) AS versions FROM table_cells GROUP BY ALL),
+totals AS (SELECT table_name, sum(versions) AS total FROM per_key GROUP BY ALL)
+SELECT p.table_name, p.row_key, p.versions::BIGINT AS versions, p.versions / t.total AS share
+FROM per_key p JOIN totals t USING (table_name) WHERE p.versions / t.total >= 0.01"""

@@ -42,6 +42,9 @@ CASES = {
     "import_then_count_rows": R.IMPORT_THEN_COUNT_ROWS_SQL,
     "import_then_lookup": R.IMPORT_THEN_LOOKUP_SQL,
     "wiki_revisions_wide": R.WIKI_REVISIONS_WIDE_SQL,
+    "repeat_deliveries": R.REPEAT_DELIVERIES_SQL,
+    "late_deliveries": R.LATE_DELIVERIES_SQL,
+    "hot_row_keys": R.HOT_ROW_KEYS_SQL,
 }
 
 

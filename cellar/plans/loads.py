@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.joins import bounded_broadcast
 from cellar.functions.text import epoch_micros_utc, epoch_millis_utc, split_literal
-from cellar.operators.cells import cell_array
+from cellar.operators.cells import CELL_TYPE, cell_array
 from cellar.operators.fields import classify_records, record_error, split_fields, with_row_key
 from cellar.operators.versions import current_cells
 from cellar.plans.specs import checked_specs
@@ -259,10 +259,15 @@ def scan_valid_records(t: LoadTables, with_ends: bool = False, extra: tuple[str,
 
 
 def good_cells(records: DataFrame, keep: list[str]) -> DataFrame:
-    """Cells of the good records in ``records``: ``keep``, ``row_key``, ``family``, ``qualifier``, ``value``."""
-    good = records.filter(F.col("error").isNull())
+    """Cells of the good records in ``records``: ``keep``, ``row_key``, ``family``, ``qualifier``, ``value``.
+
+    A bad record yields an empty cell array instead of being filtered out:
+    a filter on ``error`` would be pushed below the field split and split
+    every record twice.
+    """
     cells = cell_array(F.col("fields"), F.col("entries"), F.col("strip_until"))
-    return good.select(*keep, "row_key", F.inline(cells))
+    none = F.array().cast(f"array<{CELL_TYPE}>")
+    return records.select(*keep, "row_key", F.inline(F.when(F.col("error").isNull(), cells).otherwise(none)))
 
 
 # ---------------------------------------------------------------- settings

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.functions.joins import bounded_broadcast
+from cellar.functions.workspace import checkpoint_root
 
 CELL_KEY = ("table_name", "row_key", "family", "qualifier")
 
@@ -136,6 +137,7 @@ def key_split_points(cells: DataFrame, ranges: int = 16, key: str = "row_key") -
     inside each partition.  No step puts all keys in one task.  A key holding
     many cells may serve as several equal splits.
     """
+    checkpoint_root(cells.sparkSession)
     per_key = cells.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     ordered = per_key.repartitionByRange(key).sortWithinPartitions(key)
     ordered = ordered.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)

@@ -559,28 +559,34 @@ def import_upsert_table(t: LoadTables) -> DataFrame:
 # ---------------------------------------------------------------- delivery and skew reports
 
 
-def repeat_deliveries(t: LoadTables) -> DataFrame:
+def repeat_deliveries(t: LoadTables, max_broadcast_groups: int = 1_000_000) -> DataFrame:
     """Delivered files that repeat an earlier delivery: same setting, text and write time.
 
     One row per repeat: ``file_id``, ``first_file_id`` (the earliest arrival,
     then the lowest id, of its copies) and ``delay_ms`` after that first
-    arrival.  Copies are grouped by a hash of the text and then compared in
-    full, so a hash collision cannot merge different files.  The first copy
-    of each group comes from a partial ``min`` aggregate, so even a group
-    holding a large share of all deliveries reaches one task as one row.
+    arrival.  A text is identified by its SHA-256 digest and byte length, so
+    only narrow rows are shuffled, never the texts.  The first copy of each
+    group comes from a partial ``min`` aggregate, and the per-group firsts are
+    broadcast when their count is proven small, so even a group of copies
+    holding a large share of all deliveries is never gathered in one task.
     """
     files = t.text_files.select(
-        "file_id", "spec_id", "written_at", "arrived_at", "body", F.sha2("body", 256).alias("_h")
+        "file_id",
+        "spec_id",
+        "written_at",
+        "arrived_at",
+        F.sha2("body", 256).alias("_h"),
+        F.octet_length("body").alias("_n"),
     )
-    group = ["spec_id", "written_at", "_h"]
+    group = ["spec_id", "written_at", "_h", "_n"]
     first = files.groupBy(*group).agg(F.min(F.struct("arrived_at", "file_id")).alias("_first"))
-    firsts = first.select(*group, F.col("_first.file_id").alias("first_file_id"), F.col("_first.arrived_at").alias("_first_at"))
-    body_of_first = t.text_files.select(F.col("file_id").alias("first_file_id"), F.col("body").alias("_first_body"))
-    joined = files.join(firsts, group).filter(F.col("file_id") != F.col("first_file_id"))
-    joined = joined.join(body_of_first, "first_file_id").filter(F.col("body") == F.col("_first_body"))
-    delay = epoch_millis_utc(F.col("arrived_at"), _is_ntz(t.text_files, "arrived_at")) - epoch_millis_utc(
-        F.col("_first_at"), _is_ntz(t.text_files, "arrived_at")
+    firsts = first.select(
+        *group, F.col("_first.file_id").alias("first_file_id"), F.col("_first.arrived_at").alias("_first_at")
     )
+    joined = files.join(bounded_broadcast(firsts, max_broadcast_groups), group)
+    joined = joined.filter(F.col("file_id") != F.col("first_file_id"))
+    ntz = _is_ntz(t.text_files, "arrived_at")
+    delay = epoch_millis_utc(F.col("arrived_at"), ntz) - epoch_millis_utc(F.col("_first_at"), ntz)
     return joined.select("file_id", "first_file_id", delay.cast("long").alias("delay_ms"))
 
 

@@ -29,8 +29,8 @@ Mapper = Callable[[DataFrame], DataFrame]
 
 UNLABELLED = "Unlabelled field"
 
-# Files failing in strict mode are few compared to cells; broadcast the list
-# of failed files only while it stays under this many.
+# Per-file rows (settings, failed strict files, rejected records) are few
+# compared to cells; they are broadcast only while they stay under this many.
 MAX_BROADCAST_FILES = 1_000_000
 
 
@@ -50,6 +50,7 @@ def labelled_fields(records: DataFrame) -> DataFrame:
         lambda x: x["i"] != F.col("key_index"),
     )
     marker = F.col("strip_until")
+
     def label_pair(x):
         at = F.instr(x["f"], marker)
         name = F.when(at > 0, F.substring(x["f"], F.lit(1), at - 1)).otherwise(x["f"])
@@ -89,11 +90,13 @@ def import_with_mapper(t: LoadTables, mapper: Mapper) -> DataFrame:
     files = L.valid_files(t).filter(F.col("bulk_output").isNull()).select("file_id", "target", "ts", "policy")
     failed = bad.join(files.filter(F.col("policy") == L.FAIL).select("file_id"), "file_id", "left_semi")
     failed = bounded_broadcast(failed.select("file_id").distinct(), MAX_BROADCAST_FILES)
+    # Per-file settings are one narrow row per file, broadcast only while
+    # their count stays under the bound.
     cells = (
         mapped.filter(F.col("error").isNull())
         .join(mapped_bad, ["file_id", "record_no"], "left_anti")
         .join(failed, "file_id", "left_anti")
-        .join(files, "file_id")
+        .join(bounded_broadcast(files, MAX_BROADCAST_FILES), "file_id")
     )
     return cells.select(
         F.col("target").alias("table_name"),

@@ -164,3 +164,19 @@ def test_split_matches_python_bytes_split(spark, pieces, sep):
     if expected and expected[-1] == b"":
         expected = expected[:-1]
     assert [v.encode() for v in records_of(spark, body, sep)] == expected
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "64", "134217728"])
+def test_parallel_reader_matches_whole_files_for_non_overlapping_separator(spark, scratch, split_bytes):
+    # Made-up records with multi-line values, ended by a separator that cannot overlap itself.
+    body = "<EOR>".join(f"k{i}$line one\nline {i}" for i in range(40)) + "<EOR>"
+    path = Path(scratch) / f"p{split_bytes}.dat"
+    path.write_bytes(body.encode())
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        parallel = [r["value"] for r in read_records(spark, str(path), "<EOR>", whole_files=False).orderBy("seq").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = body.encode().split(b"<EOR>")[:-1]
+    assert [v.encode() for v in parallel] == expected

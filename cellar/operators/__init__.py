@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame operators of the load pipeline and of table reads."""
 
-from cellar.operators.cells import to_cells, to_rows, with_timestamp
+from cellar.operators.cells import strip_prefix, to_cells, to_rows, with_timestamp
 from cellar.operators.fields import classify_records, map_columns, split_fields, with_row_key
 from cellar.operators.validation import bad_records, count_bad_records, fail_on_bad_records, skip_bad_records
 from cellar.operators.versions import (
@@ -27,6 +27,7 @@ __all__ = [
     "map_columns",
     "skip_bad_records",
     "split_fields",
+    "strip_prefix",
     "to_cells",
     "to_rows",
     "wide_rows",

@@ -45,6 +45,18 @@ def strip_value(value: Column, strip_until: ColumnOrStr | None) -> Column:
     return F.when(strip_until.isNull(), value).otherwise(after_marker(value, strip_until))
 
 
+def strip_prefix(wide: DataFrame, until: str, key: str = "row_key", keep: Sequence[str] = ()) -> DataFrame:
+    """Strip the label through the first ``until`` from every value column of a wide frame.
+
+    The key column and ``keep`` columns are left as they are; NULL (absent)
+    stays NULL and a value without the marker becomes ``''``.
+    """
+    untouched = {key, *keep}
+    return wide.select(
+        *[F.col(f"`{c}`") if c in untouched else after_marker(F.col(f"`{c}`"), until).alias(c) for c in wide.columns]
+    )
+
+
 def cell_array(fields: Column, entries: Column, strip_until: ColumnOrStr | None = None) -> Column:
     """Array of ``struct(family, qualifier, value)``: one per entry the record reaches."""
     present = F.filter(entries, lambda e: e["position"] < F.size(fields))

@@ -4,9 +4,10 @@ A mapper is a function from a DataFrame of good, parsed records to a
 DataFrame of cells.  It receives, per record: ``file_id``, ``record_no``,
 ``value``, ``fields``, ``row_key`` and the setting's ``entries``,
 ``strip_until`` and ``target``; it returns ``file_id``, ``record_no``,
-``row_key``, ``family``, ``qualifier``, ``value`` and optionally ``error``
-(non-NULL marks the whole record bad).  Write it with DataFrame operations
-so it runs in the same stage as the scan.
+``row_key``, ``family``, ``qualifier``, ``value`` and optionally ``error``:
+a mapper that rejects a record sets ``error`` on every row it returns for
+that record (or returns one row for it with ``error`` set).  Write it with
+DataFrame operations so it runs in the same stage as the scan.
 
 The import keeps everything else: version stamps, the bad-record policy
 (records a mapper marks bad are dropped and counted in skip mode, and fail a
@@ -84,17 +85,21 @@ def import_with_mapper(t: LoadTables, mapper: Mapper) -> DataFrame:
     mapped = mapper(records.filter(F.col("error").isNull()))
     if "error" not in mapped.columns:
         mapped = mapped.withColumn("error", F.lit(None).cast("string"))
-    mapped_bad = mapped.filter(F.col("error").isNotNull()).select("file_id", "record_no").distinct()
-    parse_bad = records.filter(F.col("error").isNotNull()).select("file_id", "record_no")
-    bad = parse_bad.unionByName(mapped_bad)
     files = L.valid_files(t).filter(F.col("bulk_output").isNull()).select("file_id", "target", "ts", "policy")
-    failed = bad.join(files.filter(F.col("policy") == L.FAIL).select("file_id"), "file_id", "left_semi")
-    failed = bounded_broadcast(failed.select("file_id").distinct(), MAX_BROADCAST_FILES)
+    strict = files.filter(F.col("policy") == L.FAIL).select("file_id")
+    few_strict = strict.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES
+    # A strict file fails on any bad record, found by the parse or by the mapper;
+    # failed files are a subset of strict files, whose count bounds them.
+    parse_bad = records.filter(F.col("error").isNotNull()).select("file_id")
+    mapper_bad = mapped.filter(F.col("error").isNotNull()).select("file_id")
+    failed = parse_bad.unionByName(mapper_bad).join(F.broadcast(strict) if few_strict else strict, "file_id", "left_semi")
+    failed = failed.distinct()
+    if few_strict:
+        failed = F.broadcast(failed)
     # Per-file settings are one narrow row per file, broadcast only while
     # their count stays under the bound.
     cells = (
         mapped.filter(F.col("error").isNull())
-        .join(mapped_bad, ["file_id", "record_no"], "left_anti")
         .join(failed, "file_id", "left_anti")
         .join(bounded_broadcast(files, MAX_BROADCAST_FILES), "file_id")
     )
@@ -114,11 +119,12 @@ def mapper_bad_counts(t: LoadTables, mapper: Mapper) -> DataFrame:
     """Bad records per skip-mode setting when ``mapper`` may reject records too."""
     records = L.scan_valid_records(t).filter(F.col("bulk_output").isNull() & (F.col("policy") == L.SKIP))
     mapped = mapper(records.filter(F.col("error").isNull()))
-    if "error" not in mapped.columns:
-        return L.count_bad_records(t)
-    mapped_bad = mapped.filter(F.col("error").isNotNull()).select("file_id", "record_no").distinct()
-    rejected = records.select("spec_id", "file_id", "record_no", "error").join(
-        mapped_bad.withColumn("_m", F.lit(True)), ["file_id", "record_no"], "left"
-    )
-    is_bad = F.col("error").isNotNull() | F.col("_m").isNotNull()
-    return rejected.groupBy("spec_id").agg(F.sum(is_bad.cast("long")).alias("bad_records"))
+    parse_bad = records.filter(F.col("error").isNotNull()).select("spec_id", "file_id", "record_no")
+    if "error" in mapped.columns:
+        specs = records.select("file_id", "spec_id").distinct()
+        mapper_bad = mapped.filter(F.col("error").isNotNull()).select("file_id", "record_no").distinct()
+        parse_bad = parse_bad.unionByName(mapper_bad.join(specs, "file_id"))
+    counts = parse_bad.groupBy("spec_id").agg(F.count(F.lit(1)).alias("bad_records"))
+    skip_specs = t.valid_specs().filter(L.policy(F.col("on_bad")) == L.SKIP).select("spec_id")
+    out = skip_specs.join(counts, "spec_id", "left")
+    return out.select("spec_id", F.coalesce("bad_records", F.lit(0)).cast("long").alias("bad_records"))

@@ -76,6 +76,14 @@ def test_label_strip_keeps_key(spark):
     assert [(r["row_key"], r["value"]) for r in rows] == [("id=7", "q=r"), ("id=7", "")]
 
 
+def test_strip_prefix_on_wide_rows(spark):
+    from cellar.operators.cells import strip_prefix
+
+    parsed, spec = parse(spark, ["id=7$p=q=r", "id=8$note=$x"], spec="HBASE_ROW_KEY,cf:a,cf:b")
+    wide = strip_prefix(map_columns(parsed, spec), "=").orderBy("row_key").collect()
+    assert [(r["row_key"], r["cf:a"], r["cf:b"]) for r in wide] == [("id=7", "q=r", None), ("id=8", "", "")]
+
+
 def test_row_assembly_and_wide_form(spark):
     parsed, spec = parse(spark, ["k$1", "k$2$3"])
     rows = to_rows(parsed, spec, ts=7).orderBy("row_key", F.size("cells")).collect()

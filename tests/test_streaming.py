@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
 from cellar.streaming import jobs as ST
-from cellar.tables import CellTables
 from compare import normalize
 
 

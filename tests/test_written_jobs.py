@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import duckdb
 import pytest
 
 from cellar.plans import queries as Q
@@ -75,10 +74,9 @@ def test_split_points_cut_equal_ranges(spark, folders, which):
 def test_custom_mapper_keeps_policy_and_stamps(spark, folders):
     folder = folders["sf0.01"]
     cells = ST.import_with_custom_mapper(spark, folder)
-    con = duckdb.connect()
     assert cells.filter("ts IS NULL").count() == 0
-    strict = {r["file_id"] for r in Q.fail_on_bad_records(spark, folder).filter("failed").collect()}
-    assert cells.filter(cells.file_id.isin(list(strict))).count() == 0 if strict else True
+    failed = [r["file_id"] for r in Q.fail_on_bad_records(spark, folder).filter("failed").collect()]
+    if failed:
+        assert cells.filter(cells.file_id.isin(failed)).count() == 0
     labelled = cells.filter("table_name = 'sensor_kv'").select("qualifier").distinct().collect()
     assert {"x", "y"} <= {r["qualifier"] for r in labelled}
-    con.close()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from cellar.plans import loads as L
 from cellar.plans import queries as Q
 from cellar.plans.loads import LoadTables
@@ -9,7 +12,10 @@ from cellar.tables import CellTables
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_import_cells_need_no_hash_shuffle(spark, folders):

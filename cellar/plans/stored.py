@@ -22,7 +22,7 @@ from cellar.functions.workspace import fresh_folder
 from cellar.operators.versions import current_cells
 from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
-from cellar.tables import CELL_COLS, CellTables, new_load_id, write_bulk
+from cellar.tables import BULK_SCHEMA, CELL_COLS, CellTables, new_load_id, read_bulk, write_bulk
 
 BULK_ORDER = ("ts", "arrival", "file_id", "record_no", "value")
 
@@ -89,6 +89,13 @@ def stored_tables(spark: SparkSession, t: LoadTables, root: str) -> CellTables:
     return store
 
 
+def _bulk_cells(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Every cell in the bulk folders (none when no bulk setting wrote any)."""
+    if not folders:
+        return spark.createDataFrame([], BULK_SCHEMA)
+    return read_bulk(spark, *folders)
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 
@@ -130,10 +137,7 @@ def import_bulk_output(spark: SparkSession, folder: str) -> DataFrame:
     store = CellTables(spark, f"{root}/tables")
     store.create_many(t.table_families)
     result = import_files(t, store, bulk_root=f"{root}/bulk")
-    if not result.bulk_folders:
-        return spark.createDataFrame([], "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value STRING")
-    back = spark.read.parquet(*result.bulk_folders)
-    return back.select(*CELL_COLS)
+    return _bulk_cells(spark, result.bulk_folders).select(*CELL_COLS)
 
 
 def bulk_output_read_back(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +147,7 @@ def bulk_output_read_back(spark: SparkSession, folder: str) -> DataFrame:
     store = CellTables(spark, f"{root}/tables")
     store.create_many(t.table_families)
     result = import_files(t, store, bulk_root=f"{root}/bulk")
-    back = spark.read.parquet(*result.bulk_folders)
+    back = _bulk_cells(spark, result.bulk_folders)
     current = current_cells(back, keys=("row_key", "family", "qualifier"), order=BULK_ORDER)
     return current.select(*CELL_COLS)
 

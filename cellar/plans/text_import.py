@@ -24,7 +24,7 @@ from cellar.operators.cells import to_cells, with_timestamp
 from cellar.operators.fields import classify_records, split_fields, with_row_key
 from cellar.operators.validation import bad_records, fail_on_bad_records, skip_bad_records
 from cellar.sources.records import read_source, read_text_files, split_records, with_offsets
-from cellar.tables import CellTables, new_load_id, write_bulk
+from cellar.tables import CellTables, new_load_id, read_bulk, write_bulk
 
 SEPARATOR = "separator"
 LINES = "lines"
@@ -149,7 +149,7 @@ def import_text(
         write_bulk(cells_of(parsed), bulk_output)
         totals = parsed.agg(F.count(F.lit(1)).alias("records"), F.count("error").alias("bad")).first()
         records, bad = totals["records"], totals["bad"]
-        n_cells = spark.read.parquet(bulk_output).count()
+        n_cells = read_bulk(spark, bulk_output).count()
         load_id = None
     else:
         seen = Observation("records")

@@ -40,6 +40,7 @@ CELLS_SCHEMA = (
     "file_id BIGINT, record_no INT, table_uid STRING, family STRING"
 )
 WRITE_ORDER = ("ts", "load_id", "arrival", "file_id", "record_no", "value")
+BULK_SCHEMA = "row_key STRING, qualifier STRING, ts BIGINT, value STRING, arrival BIGINT, file_id BIGINT, record_no INT, family STRING"
 CELL_COLS = ["row_key", "family", "qualifier", "ts", "value"]
 ORDER_COLS = ["load_id", "arrival", "file_id", "record_no"]
 
@@ -390,6 +391,10 @@ def write_bulk(cells: DataFrame, path: str, partitions: int | None = None) -> No
     ordered.write.mode("errorifexists").partitionBy("family").parquet(path)
 
 
-def read_bulk(spark: SparkSession, path: str) -> DataFrame:
-    """Cells written by ``write_bulk``, every version as written."""
-    return spark.read.parquet(path)
+def read_bulk(spark: SparkSession, *paths: str) -> DataFrame:
+    """Cells written by ``write_bulk``, every version as written.
+
+    The schema is given, so an empty output folder reads as no rows.
+    Write-order columns the writer did not include read as NULL.
+    """
+    return spark.read.schema(BULK_SCHEMA).parquet(*paths)

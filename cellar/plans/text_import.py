@@ -143,7 +143,9 @@ def import_text(
     def cells_of(records: DataFrame) -> DataFrame:
         good = fail_on_bad_records(records, where) if on_bad == "fail" else skip_bad_records(records)
         cells = mapper(good) if mapper is not None else to_cells(good, spec, strip_until, keep=["record_no"])
-        return with_timestamp(cells, ts).select("row_key", "family", "qualifier", "ts", "value")
+        # The record position orders versions of one cell written by one load.
+        order = ["record_no"] if "record_no" in cells.columns else []
+        return with_timestamp(cells, ts).select("row_key", "family", "qualifier", "ts", "value", *order)
 
     if bulk_output is not None:
         write_bulk(cells_of(parsed), bulk_output)

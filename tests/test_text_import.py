@@ -114,6 +114,12 @@ def test_skip_mode_counts_and_reports_bad_records(spark, store, scratch):
     assert current_values(store, "t") == {"k0": ["a", "b"], "k3": ["x"]}
 
 
+def test_later_record_wins_within_one_load(spark, store, scratch):
+    path = write(Path(scratch), "dup.dat", "k$zzz#k$aaa#j$1")
+    import_text(spark, path, "HBASE_ROW_KEY,cf:a", store=store, table="t", field_sep="$", record_sep="#", ts=3)
+    assert current_values(store, "t") == {"j": ["1"], "k": ["aaa"]}
+
+
 def test_strict_mode_writes_nothing_on_a_bad_record(spark, store, scratch):
     path = write(Path(scratch), "in.dat", "k0$a#k1$b#broken")
     with pytest.raises(Exception) as err:

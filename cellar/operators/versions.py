@@ -149,6 +149,7 @@ def key_split_points(cells: DataFrame, ranges: int = 16, key: str = "row_key") -
         F.sum("_part_n").over(Window.partitionBy()).alias("_total"),
     )
     within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # ``base`` has one row per range partition, a count fixed by the plan.
     cum = ordered.withColumn("_upto_local", F.sum("n").over(within)).join(F.broadcast(base), "_part")
     cum = cum.select(
         key,
@@ -157,6 +158,7 @@ def key_split_points(cells: DataFrame, ranges: int = 16, key: str = "row_key") -
         "_total",
     )
     spark = cells.sparkSession
+    # ``ranges - 1`` target ranks: a bounded side for the range-condition join.
     targets = F.broadcast(spark.range(1, ranges).select(F.col("id").cast("int").alias("split_no")))
     rank = F.col("split_no").cast("double") * F.col("_total") / F.lit(float(ranges))
     hit = cum.join(targets, (F.col("below") < rank) & (rank <= F.col("upto")), "inner")

@@ -611,6 +611,7 @@ def hot_row_keys(t: LoadTables, min_share: float = 0.01) -> DataFrame:
     """
     per_key = t.table_cells.groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("versions"))
     totals = per_key.groupBy("table_name").agg(F.sum("versions").alias("_total"))
-    out = per_key.join(F.broadcast(totals), "table_name")
+    # One row per table; adaptive execution broadcasts it once its measured size is small.
+    out = per_key.join(totals, "table_name")
     share = F.col("versions") / F.col("_total")
     return out.filter(share >= min_share).select("table_name", "row_key", "versions", share.alias("share"))

@@ -6,7 +6,7 @@ never leaves the task that read it.  A separator may be one string for every
 file or a per-row column, so files of different import settings are split in
 the same pass.
 
-Two record sources exist, as in the loader this library models:
+Two record sources exist:
 
 * the separator source: records end at a literal separator of one or more
   characters, which is removed;

@@ -379,13 +379,15 @@ class CellTables:
 def write_bulk(cells: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write cells as key-sorted files, one folder per family, for bulk loading.
 
+    ``partitions`` key ranges; by default ``spark.sql.shuffle.partitions``,
+    which adaptive execution may merge into fewer, adjacent ranges.
     Cells are range-partitioned on ``row_key`` so each task holds one key
     range, then sorted by family and key; Spark writes one file per family
     per task, so within a family the files have disjoint key ranges and each
     is sorted by ``row_key``.  An existing ``path`` is refused.
     """
-    n = partitions or cells.sparkSession.sparkContext.defaultParallelism
-    ordered = cells.repartitionByRange(n, "row_key").sortWithinPartitions(
+    ranged = cells.repartitionByRange(partitions, "row_key") if partitions else cells.repartitionByRange("row_key")
+    ordered = ranged.sortWithinPartitions(
         "family", "row_key", "qualifier", F.desc("ts")
     )
     ordered.write.mode("errorifexists").partitionBy("family").parquet(path)

@@ -448,16 +448,18 @@ def loaded_cells(t: LoadTables, bulk: bool = False) -> DataFrame:
     """
     files = valid_files(t)
     files = files.filter(F.col("bulk_output").isNotNull() if bulk else F.col("bulk_output").isNull())
-    strict_bad = F.exists(
-        _record_pieces(files),
-        lambda r: record_error(F.size(split_literal(r, F.col("field_sep"))), F.col("width"), F.col("key_index")).isNotNull(),
-    )
+    def is_bad(record: Column) -> Column:
+        n_fields = F.size(split_literal(record, F.col("field_sep")))
+        return record_error(n_fields, F.col("width"), F.col("key_index")).isNotNull()
+
+    strict_bad = F.exists(_record_pieces(files), is_bad)
     files = files.withColumn("_failed", F.when(F.col("policy") == FAIL, strict_bad).otherwise(F.lit(False)))
     files = files.filter(~F.col("_failed"))
     recs = split_records(
         files, record_sep=F.col("record_sep"), lines=F.col("source") == LINES, keep=FILE_COLS
     )
-    recs = with_row_key(classify_records(split_fields(recs, F.col("field_sep")), F.col("width"), F.col("key_index")), F.col("key_index"))
+    recs = classify_records(split_fields(recs, F.col("field_sep")), F.col("width"), F.col("key_index"))
+    recs = with_row_key(recs, F.col("key_index"))
     cells = good_cells(recs, ["target", "file_id", "record_no", "ts", "arrival", "bulk_output", "policy"])
     return cells.select(
         F.col("target").alias("table_name"),

@@ -172,7 +172,9 @@ SPLIT_FIELDS_SQL = (
     + "\nSELECT file_id, record_no, string_split(value, field_sep) AS fields FROM records WHERE field_sep <> ''"
 )
 
-CLASSIFY_BAD_RECORDS_SQL = "WITH" + _CLASSIFIED + "\nSELECT file_id, record_no, n_fields::INTEGER AS n_fields, error FROM classified"
+CLASSIFY_BAD_RECORDS_SQL = (
+    "WITH" + _CLASSIFIED + "\nSELECT file_id, record_no, n_fields::INTEGER AS n_fields, error FROM classified"
+)
 
 EXTRACT_ROW_KEY_SQL = "WITH" + _CLASSIFIED + "\nSELECT file_id, record_no, row_key FROM classified WHERE error IS NULL"
 

@@ -50,9 +50,8 @@ def import_files(t: LoadTables, store: CellTables, bulk_root: str | None = None)
     """
     load_id = new_load_id()
     cells = L.loaded_cells(t)
-    store.append(
-        cells.select("table_name", *CELL_COLS, F.lit(load_id).cast("long").alias("load_id"), "arrival", "file_id", "record_no"),
-    )
+    load = F.lit(load_id).cast("long").alias("load_id")
+    store.append(cells.select("table_name", *CELL_COLS, load, "arrival", "file_id", "record_no"))
     folders = []
     if bulk_root is not None:
         bulk = L.loaded_cells(t, bulk=True)

@@ -193,4 +193,8 @@ def read_source(spark: SparkSession, path: str, format: str = "text", column: st
     """
     df = spark.read.format(format).options(**options).load(path)
     meta = F.col("_metadata.file_path") if format in ("text", "csv", "json", "parquet", "orc") else F.lit(None)
-    return df.select(meta.cast("string").alias("path"), F.monotonically_increasing_id().alias("seq"), F.col(column).cast("string").alias("value"))
+    return df.select(
+        meta.cast("string").alias("path"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col(column).cast("string").alias("value"),
+    )

@@ -48,7 +48,9 @@ def _settings(files: DataFrame, settings: LoadTables) -> LoadTables:
     return settings.with_files(files)
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = (), once: bool = True) -> StreamingQuery:
+def _sink(
+    df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = (), once: bool = True
+) -> StreamingQuery:
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -82,7 +84,9 @@ def start_import(
     return _sink(rows, store.stream_sink(name), checkpoint, ("table_uid", "family"), once)
 
 
-def start_job_counts(files: DataFrame, settings: LoadTables, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_job_counts(
+    files: DataFrame, settings: LoadTables, out: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
     """Append per-load counts (records, good, bad, cells) as each file arrives."""
     t = _settings(files, settings)
     counts = L.with_file_facts(L.valid_files(t))
@@ -120,9 +124,14 @@ def read_bad_record_counts(spark: SparkSession, out: str, settings: LoadTables)
 
 
 REJECT_KEY = ["file_id", "record_no"]
+REJECT_SCHEMA = (
+    "file_id BIGINT, path STRING, record_no INT, start_offset BIGINT, end_offset BIGINT, error STRING, value STRING"
+)
 
 
-def start_reject_report(files: DataFrame, settings: LoadTables, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_reject_report(
+    files: DataFrame, settings: LoadTables, out: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
     """Append each arriving file's skipped bad records, with byte offsets, to ``out``.
 
     Each micro-batch runs the batch reject report on its files.  A batch
@@ -145,10 +154,7 @@ def read_reject_report(spark: SparkSession, out: str) -> DataFrame:
         rows = spark.read.parquet(out)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame(
-                [],
-                "file_id BIGINT, path STRING, record_no INT, start_offset BIGINT, end_offset BIGINT, error STRING, value STRING",
-            )
+            return spark.createDataFrame([], REJECT_SCHEMA)
         raise
     return rows.dropDuplicates(REJECT_KEY).select(
         "file_id", "path", "record_no", "start_offset", "end_offset", "error", "value"

@@ -40,7 +40,10 @@ CELLS_SCHEMA = (
     "file_id BIGINT, record_no INT, table_uid STRING, family STRING"
 )
 WRITE_ORDER = ("ts", "load_id", "arrival", "file_id", "record_no", "value")
-BULK_SCHEMA = "row_key STRING, qualifier STRING, ts BIGINT, value STRING, arrival BIGINT, file_id BIGINT, record_no INT, family STRING"
+BULK_SCHEMA = (
+    "row_key STRING, qualifier STRING, ts BIGINT, value STRING, arrival BIGINT, file_id BIGINT, record_no INT, "
+    "family STRING"
+)
 CELL_COLS = ["row_key", "family", "qualifier", "ts", "value"]
 ORDER_COLS = ["load_id", "arrival", "file_id", "record_no"]
 
@@ -325,7 +328,9 @@ class CellTables:
         current = current_cells(cells, order=WRITE_ORDER)
         return wide_rows(current) if wide else current
 
-    def get(self, name: str, keys: DataFrame | Sequence[str], family: str | None = None, qualifier: str | None = None) -> DataFrame:
+    def get(
+        self, name: str, keys: DataFrame | Sequence[str], family: str | None = None, qualifier: str | None = None
+    ) -> DataFrame:
         """Current cells of the rows whose keys are given, optionally one family or column.
 
         Keys are matched before versions are resolved, so only requested rows

@@ -28,10 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellar.functions.spec import ColumnSpec, check_separators
+from cellar.functions.text import LINE_BREAK_PATTERN, drop_final_empty, epoch_micros_utc, literal_pattern, split_literal
 from cellar.functions.workspace import fresh_folder
 from cellar.operators import versions as V
+from cellar.operators.cells import CELL_TYPE, cell_array, value_entries
+from cellar.operators.fields import classify_records, record_error, split_fields, with_row_key
 from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
+from cellar.sources.records import split_records
 from cellar.tables import CELL_COLS, CellTables
 
 
@@ -84,6 +89,83 @@ def start_import(
     return _sink(rows, store.stream_sink(name), checkpoint, ("table_uid", "family"), once)
 
 
+def landed_text_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw text files landing under ``folder``, as a stream of whole files.
+
+    One row per file: ``path``, ``arrival`` (its modification time, epoch
+    microseconds) and ``body``.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.text(folder, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("path"),
+        epoch_micros_utc(F.col("_metadata.file_modification_time"), is_ntz=False).alias("arrival"),
+        F.col("value").alias("body"),
+    )
+
+
+def start_text_import(
+    spark: SparkSession,
+    folder: str,
+    columns: str,
+    store: CellTables,
+    table: str,
+    checkpoint: str,
+    *,
+    field_sep: str = "\t",
+    record_sep: str = "\n",
+    strip_until: str | None = None,
+    on_bad: str = "skip",
+    ts: int | None = None,
+    lines: bool = False,
+    name: str = "text-import",
+    once: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Import raw text files into ``table`` of ``store`` as they land, exactly once.
+
+    The setting is checked before the stream starts.  Every file is one load,
+    ordered by its modification time; its cells get the version ``ts``, or
+    the file's modification time in milliseconds.  In skip mode bad records
+    are dropped; in strict mode (``on_bad="fail"``) a file holding a bad
+    record writes nothing, and the stream goes on with the next files.
+    """
+    check_separators(field_sep, None if lines else record_sep, strip_until)
+    spec = ColumnSpec.parse(columns).check(set(store.families(table)))
+    files = landed_text_files(spark, folder, max_files_per_trigger)
+    if on_bad == "fail":
+        pattern = F.lit(LINE_BREAK_PATTERN) if lines else literal_pattern(record_sep)
+        pieces = drop_final_empty(F.split(F.col("body"), pattern, -1))
+
+        def is_bad(record):
+            return record_error(F.size(split_literal(record, field_sep)), spec.width, spec.key_index).isNotNull()
+
+        files = files.filter(~F.exists(pieces, is_bad))
+    records = split_records(files, record_sep=None if lines else record_sep, lines=lines, keep=["path", "arrival"])
+    parsed = with_row_key(classify_records(split_fields(records, field_sep), spec.width, spec.key_index), spec.key_index)
+    cells = cell_array(F.col("fields"), value_entries(spec), strip_until)
+    none = F.array().cast(f"array<{CELL_TYPE}>")
+    out = parsed.select(
+        "path", "arrival", "record_no", "row_key", F.inline(F.when(F.col("error").isNull(), cells).otherwise(none))
+    )
+    stamp = F.lit(ts).cast("long") if ts is not None else F.floor(F.col("arrival") / 1000).cast("long")
+    rows = out.select(
+        F.lit(table).alias("table_name"),
+        "row_key",
+        "family",
+        "qualifier",
+        stamp.alias("ts"),
+        "value",
+        F.col("arrival").alias("load_id"),
+        "arrival",
+        F.xxhash64("path").alias("file_id"),
+        "record_no",
+    )
+    return _sink(store.stored_rows(rows, load_id=0), store.stream_sink(name), checkpoint, ("table_uid", "family"), once)
+
+
 def start_job_counts(
     files: DataFrame, settings: LoadTables, out: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:

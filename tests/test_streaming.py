@@ -65,3 +65,34 @@ def test_stream_counters_and_rejects_match_batch(spark, scratch, inputs):
     assert rows(ST.read_bad_record_counts(spark, f"{scratch}/counts", t)) == rows(L.count_bad_records(t))
     ST._await(ST.start_reject_report(ST.delivered_files(spark, landing, 3), t, f"{scratch}/rejects", f"{scratch}/ck2"))
     assert rows(ST.read_reject_report(spark, f"{scratch}/rejects")) == rows(L.reject_report(t))
+
+
+def test_text_files_landing_in_a_folder_are_imported_once(spark, scratch):
+    from pathlib import Path
+
+    from cellar.tables import CellTables
+
+    landing = Path(scratch) / "landing"
+    landing.mkdir()
+    # Made-up deliveries; the second strict file holds a record without a delimiter.
+    (landing / "a.dat").write_text("k1$one#k2$two#")
+    (landing / "b.dat").write_text("k3$three#broken")
+    store = CellTables(spark, f"{scratch}/store")
+    store.create("t", ["cf"])
+
+    def run():
+        ST._await(
+            ST.start_text_import(
+                spark, str(landing), "HBASE_ROW_KEY,cf:q", store, "t", f"{scratch}/ck",
+                field_sep="$", record_sep="#", on_bad="fail", ts=5,
+            )
+        )
+
+    run()
+    assert {(r["row_key"], r["value"], r["ts"]) for r in store.scan("t").collect()} == {("k1", "one", 5), ("k2", "two", 5)}
+    (landing / "c.dat").write_text("k1$newer")
+    run()
+    run()
+    current = {r["row_key"]: r["value"] for r in store.scan("t").collect()}
+    assert current == {"k1": "newer", "k2": "two"}
+    assert store.versions("t").count() == 3

@@ -114,6 +114,16 @@ def test_skip_mode_counts_and_reports_bad_records(spark, store, scratch):
     assert current_values(store, "t") == {"k0": ["a", "b"], "k3": ["x"]}
 
 
+def test_reloading_the_same_input_changes_nothing(spark, store, scratch):
+    path = write(Path(scratch), "in.dat", "k1$a$b#k2$c#k1$d")
+    args = dict(store=store, table="t", field_sep="$", record_sep="#", ts=9)
+    import_text(spark, path, "HBASE_ROW_KEY,cf:a,cf:b", **args)
+    first = sorted(tuple(r) for r in store.scan("t").collect())
+    import_text(spark, path, "HBASE_ROW_KEY,cf:a,cf:b", **args)
+    assert sorted(tuple(r) for r in store.scan("t").collect()) == first
+    assert store.count_rows("t").first()["row_count"] == 2
+
+
 def test_later_record_wins_within_one_load(spark, store, scratch):
     path = write(Path(scratch), "dup.dat", "k$zzz#k$aaa#j$1")
     import_text(spark, path, "HBASE_ROW_KEY,cf:a", store=store, table="t", field_sep="$", record_sep="#", ts=3)

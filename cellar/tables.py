@@ -248,6 +248,9 @@ class CellTables:
         """
         load = new_load_id() if load_id is None else load_id
         rows = self.stored_rows(cells, load, table)
+        # Group rows by their output folder so each task writes few, large files;
+        # adaptive execution splits a hot table's share and merges small ones.
+        rows = rows.hint("rebalance", "table_uid", "family")
         rows.write.mode("append").partitionBy("table_uid", "family").parquet(self._cells_path)
         return load
 

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellar.functions.joins import bounded_broadcast
 from cellar.functions.workspace import checkpoint_root
 
 CELL_KEY = ("table_name", "row_key", "family", "qualifier")
@@ -71,10 +70,13 @@ def restrict_to_keys(
 ) -> DataFrame:
     """Cells whose ``on`` columns appear in ``keys``, before any version is resolved.
 
-    The requested keys are deduplicated first; they are broadcast only when
-    their count is proven small, otherwise both sides are shuffled.
+    The requested keys are deduplicated first.  They are broadcast only when
+    the number of requests (which bounds the distinct keys, and is counted
+    without a shuffle) is proven small; otherwise both sides are shuffled.
     """
-    wanted = bounded_broadcast(keys.select(*on).distinct(), max_broadcast_rows)
+    wanted = keys.select(*on).distinct()
+    if keys.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        wanted = F.broadcast(wanted)
     return cells.join(wanted, list(on), "left_semi")
 
 

@@ -39,10 +39,22 @@ def current_cells(
         order_cols.append(F.col("value"))
         names.append("value")
     ranked = F.struct(*[c.alias(n) for c, n in zip(order_cols, names)])
-    best = cells.groupBy(*keys).agg(F.max(ranked).alias("_best"))
+    best = group_cells(cells, keys).agg(F.max(ranked).alias("_best"))
     return best.select(*keys, F.col("_best.ts").alias("ts"), F.col("_best.value").alias("value"))
 
 
+def group_cells(cells: DataFrame, keys: Sequence[str]):
+    """``groupBy`` on the cell keys, led by a 64-bit hash of them.
+
+    Aggregates over string buffers are sort-based, and a sort compares an
+    8-byte prefix of its first key first.  Leading with the hash gives every
+    group a distinct prefix, so few comparisons reach the strings (table
+    names, for example, are equal across a whole table).  The groups are the
+    same, since the hash is a function of the keys.
+    """
+    return cells.groupBy(F.xxhash64(*keys).alias("_cell_hash"), *keys)
+
+
 def column_name(family: Column, qualifier: Column) -> Column:
     """Wide-column name ``family:qualifier`` (``b:`` for an empty qualifier)."""
     return F.concat(family, F.lit(":"), qualifier)

@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.operators.versions import current_cells, wide_rows
+from cellar.operators.versions import current_cells, group_cells, wide_rows
 
 CATALOG_SCHEMA = (
     "table_name STRING, family STRING, created_at TIMESTAMP, table_uid STRING, dropped BOOLEAN, event_us BIGINT"
@@ -358,7 +358,7 @@ class CellTables:
         """One winner per ``(row_key, family, qualifier, ts)``: later write, then greater value."""
         v = self.versions(name)
         best = F.max(F.struct(*[F.col(c) for c in ORDER_COLS], F.col("value"))).alias("_w")
-        return v.groupBy("row_key", "family", "qualifier", "ts").agg(best).select(
+        return group_cells(v, ("row_key", "family", "qualifier", "ts")).agg(best).select(
             "row_key", "family", "qualifier", "ts", F.col("_w.value").alias("value")
         )
 

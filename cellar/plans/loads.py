@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.joins import bounded_broadcast
+from cellar.functions.joins import bounded_broadcast, spread
 from cellar.functions.text import epoch_micros_utc, epoch_millis_utc, split_literal
 from cellar.operators.cells import CELL_TYPE, cell_array
 from cellar.operators.fields import classify_records, record_error, split_fields, with_row_key
@@ -122,20 +122,6 @@ class LoadTables:
         return self._specs_small
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when a scan gives fewer tasks than that.
-
-    A handful of large files in one Parquet row group would otherwise be
-    split by one task; with many input splits nothing is shuffled.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _is_ntz(df: DataFrame, column: str) -> bool:
     return dict(df.dtypes)[column] == "timestamp_ntz"
 

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellar.functions.joins import spread
 from cellar.functions.text import LINE_BREAK_PATTERN, ColumnOrStr, drop_final_empty, literal_pattern
 
 LATIN1 = "ISO-8859-1"
@@ -140,13 +141,14 @@ def read_text_files(spark: SparkSession, path: str | Sequence[str], binary: bool
 
     ``binary=True`` reads raw bytes (``binaryFile``), for byte-exact records of
     files that are not valid UTF-8.  A file must fit in one task's memory.
+    Few files packed into few read tasks are spread over the cores.
     """
     paths = [path] if isinstance(path, str) else list(path)
     if binary:
         df = spark.read.format("binaryFile").load(paths)
-        return df.select(F.col("path"), F.col("content").alias("body"))
+        return spread(df.select(F.col("path"), F.col("content").alias("body")))
     df = spark.read.text(paths, wholetext=True)
-    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    return spread(df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
 
 
 def read_records(

@@ -112,11 +112,6 @@ def split_records(
     return out
 
 
-def record_byte_length(value: Column) -> Column:
-    """Byte length of a record value, whether STRING (UTF-8) or BINARY."""
-    return F.octet_length(value)
-
-
 def with_offsets(records: DataFrame, file_key: str | Sequence[str] = "file_id", carry: Sequence[str] = ()) -> DataFrame:
     """Add each record's byte range in its file: ``start_offset``, ``end_offset``.
 

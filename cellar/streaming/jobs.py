@@ -22,8 +22,6 @@ batches stores the same versions in the same order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -337,5 +335,3 @@ def import_with_custom_mapper(spark: SparkSession, folder: str) -> DataFrame:
 
     return import_with_mapper(LoadTables.read(spark, folder), labelled_fields)
 
-
-MapperFn = Callable[[DataFrame], DataFrame]

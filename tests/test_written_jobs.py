@@ -80,3 +80,18 @@ def test_custom_mapper_keeps_policy_and_stamps(spark, folders):
         assert cells.filter(cells.file_id.isin(failed)).count() == 0
     labelled = cells.filter("table_name = 'sensor_kv'").select("qualifier").distinct().collect()
     assert {"x", "y"} <= {r["qualifier"] for r in labelled}
+
+
+def test_mapper_counter_adds_mapper_rejects_to_parse_errors(spark, folders):
+    from cellar.plans import loads as L
+    from cellar.plans.loads import LoadTables
+    from cellar.plans.mappers import labelled_fields, mapper_bad_counts
+
+    t = LoadTables.read(spark, folders["odd"])
+    parse = {r["spec_id"]: r["bad_records"] for r in L.count_bad_records(t).collect()}
+    with_mapper = {r["spec_id"]: r["bad_records"] for r in mapper_bad_counts(t, labelled_fields).collect()}
+    bulk = {r["spec_id"] for r in t.load_specs.filter("bulk_output IS NOT NULL").collect()}
+    assert set(with_mapper) == set(parse)
+    for spec_id, n in parse.items():
+        if spec_id not in bulk:
+            assert with_mapper[spec_id] >= n

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("text_files", "load_specs", "table_families", "table_cells", "row_lookups")
-
 
 def normalize(value):
     if isinstance(value, Row):
@@ -24,8 +25,10 @@ def duck_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     # One thread avoids an internal dictionary-cache assertion in this DuckDB build.
     con.execute("SET threads = 1")
-    for name in TABLES:
-        con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for path in sorted(Path(folder).glob("*.parquet")):
+        name = path.stem
+        if re.search(rf"\b{name}\b", sql):
+            con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(normalize(v) for v in row) for row in cur.fetchall()]

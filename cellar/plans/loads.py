@@ -22,11 +22,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.joins import bounded_broadcast, spread
-from cellar.functions.text import epoch_micros_utc, epoch_millis_utc, split_literal
+from cellar.functions.text import (
+    LINE_BREAK_PATTERN,
+    drop_final_empty,
+    epoch_micros_utc,
+    epoch_millis_utc,
+    literal_pattern,
+    split_literal,
+)
 from cellar.operators.cells import CELL_TYPE, cell_array
 from cellar.operators.fields import classify_records, record_error, split_fields, with_row_key
 from cellar.operators.versions import current_cells
-from cellar.plans.specs import checked_specs
+from cellar.plans.specs import checked_specs, parse_column_specs
 from cellar.sources.records import split_records, with_offsets
 
 # Settings are configuration; a settings table larger than this is joined
@@ -146,6 +153,7 @@ def version_stamp(t: LoadTables) -> Column:
 
 
 def arrival_micros(t: LoadTables) -> Column:
+    """When a file arrived, in epoch microseconds: the order of imported loads."""
     return epoch_micros_utc(F.col("arrived_at"), _is_ntz(t.text_files, "arrived_at")).cast("long")
 
 
@@ -191,8 +199,6 @@ def valid_files(t: LoadTables) -> DataFrame:
 
 def _record_pieces(files: DataFrame) -> Column:
     """The raw split of each body, by its setting's source."""
-    from cellar.functions.text import LINE_BREAK_PATTERN, drop_final_empty, literal_pattern
-
     pattern = F.when(F.col("source") == LINES, F.lit(LINE_BREAK_PATTERN)).otherwise(literal_pattern(F.col("record_sep")))
     return drop_final_empty(F.split(F.col("body"), pattern, -1))
 
@@ -260,8 +266,6 @@ def good_cells(records: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def parse_column_spec(t: LoadTables) -> DataFrame:
-    from cellar.plans.specs import parse_column_specs
-
     return parse_column_specs(t.load_specs)
 
 

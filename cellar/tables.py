@@ -323,11 +323,29 @@ class CellTables:
             cells = cells.join(live, "table_uid")
         return cells.select("table_name", *CELL_COLS, *ORDER_COLS)
 
-    def scan(self, name: str | None = None, family: str | None = None, wide: bool = False) -> DataFrame:
-        """Current value of every cell, long form (or one map per row with ``wide``)."""
+    def scan(
+        self,
+        name: str | None = None,
+        family: str | None = None,
+        wide: bool = False,
+        columns: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Current value of every cell, long form (or one map per row with ``wide``).
+
+        ``family`` keeps one family; ``columns`` keeps the listed
+        ``family:qualifier`` columns.  Both filters prune family folders.
+        """
         cells = self.versions(name)
         if family is not None:
             cells = cells.filter(F.col("family") == family)
+        if columns:
+            pairs = [c.split(":", 1) if ":" in c else [c, ""] for c in columns]
+            cells = cells.filter(F.col("family").isin(sorted({f for f, _ in pairs})))
+            wanted = [(F.col("family") == f) & (F.col("qualifier") == q) for f, q in pairs]
+            match = wanted[0]
+            for w in wanted[1:]:
+                match = match | w
+            cells = cells.filter(match)
         current = current_cells(cells, order=WRITE_ORDER)
         return wide_rows(current) if wide else current
 

@@ -78,5 +78,7 @@ def test_family_scan_reads_only_that_family(spark, scratch):
     )
     store.append(cells, table="t")
     assert [r["value"] for r in store.scan("t", family="a").collect()] == ["1"]
+    assert [r["value"] for r in store.scan("t", columns=["b:"]).collect()] == ["2"]
+    assert store.scan("t", columns=["a:x", "b:"]).count() == 2
     wide = store.scan("t", wide=True).first()["cells"]
     assert wide == {"a:x": "1", "b:": "2"}

@@ -85,16 +85,19 @@ def after_marker(value: Column, marker: ColumnOrStr) -> Column:
 def epoch_millis_utc(ts: Column, is_ntz: bool = True) -> Column:
     """Epoch milliseconds of a timestamp read as UTC, whatever the session zone.
 
-    ``TIMESTAMP_NTZ`` values carry no zone, so they are measured from the
-    NTZ epoch; zoned ``TIMESTAMP`` values are absolute already.
+    ``TIMESTAMP_NTZ`` values carry no zone, so they are put together from
+    their own day and time of day; a difference of timestamps would pass
+    through the session zone and its clock changes.  Zoned ``TIMESTAMP`` values are absolute already.
     """
     if is_ntz:
-        return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+        return F.floor(epoch_micros_utc(ts) / F.lit(1000)).cast("long")
     return F.unix_millis(ts)
 
 
 def epoch_micros_utc(ts: Column, is_ntz: bool = True) -> Column:
     """Epoch microseconds of a timestamp read as UTC (see ``epoch_millis_utc``)."""
     if is_ntz:
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+        days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+        seconds = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+        return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
     return F.unix_micros(ts)

@@ -136,7 +136,8 @@ def approx_count_rows(cells: DataFrame, by: Sequence[str] = ("table_name",), lg_
     ``1.04 / sqrt(2**lg_k)``: 0.4% at the default, which keeps estimates
     within 2% with a wide margin; small tables are counted almost exactly.
     """
-    sketch = F.hll_sketch_agg("row_key", lg_k)
+    # A sketch passes over empty strings, so every key gets a first character.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("k"), "row_key"), lg_k)
     return cells.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_rows"))
 
 

@@ -22,7 +22,7 @@ from cellar.functions.workspace import fresh_folder
 from cellar.operators.versions import current_cells
 from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
-from cellar.tables import BULK_SCHEMA, CELL_COLS, CellTables, new_load_id, read_bulk, write_bulk
+from cellar.tables import BULK_SCHEMA, CELL_COLS, CellTables, new_load_id, read_bulk, read_dump, write_bulk
 
 BULK_ORDER = ("ts", "arrival", "file_id", "record_no", "value")
 
@@ -74,17 +74,14 @@ def import_files(t: LoadTables, store: CellTables, bulk_root: str | None = None)
 def stored_tables(spark: SparkSession, t: LoadTables, root: str) -> CellTables:
     """A store holding the declared tables and the stored versions of ``t.table_cells``.
 
-    Existing versions keep their ``load_id``, so later loads order after them.
-    A family that stored versions already use is taken as declared for its
-    table, since the versions prove the table has it.
+    The versions are read where they lie and keep their ``load_id``, so later
+    loads order after them.  New cells need a declared family, also where
+    stored versions use others.
     """
     store = CellTables(spark, root)
-    declared = t.table_families.select("table_name", "family")
-    if t.table_cells is not None:
-        declared = declared.unionByName(t.table_cells.select("table_name", "family").distinct())
-    store.create_many(declared)
+    store.create_many(t.table_families)
     if t.table_cells is not None:
-        store.append(t.table_cells.select("table_name", *CELL_COLS, "load_id"))
+        store.attach(t.table_cells)
     return store
 
 
@@ -152,9 +149,14 @@ def bulk_output_read_back(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def copy_table(spark: SparkSession, folder: str, src: str = "kv_hash", dst: str = "kv_hash_copy") -> DataFrame:
-    """Copy one stored table into another existing table and scan the copy."""
+    """Copy one stored table into another existing table and scan the copy.
+
+    The target first gets every family that the source's cells use, so none is refused or lost.
+    """
     t = _t(spark, folder)
     store = stored_tables(spark, t, fresh_folder(spark, "copy"))
+    for table in (src, dst):
+        store.add_families(table, store.held_families(src))
     store.copy(src, dst)
     return store.scan(dst).select("table_name", *CELL_COLS)
 
@@ -165,16 +167,21 @@ def export_table(spark: SparkSession, folder: str, name: str = "revisions") -> D
     root = fresh_folder(spark, "export")
     store = stored_tables(spark, t, f"{root}/tables")
     store.export(name, f"{root}/dump")
-    return spark.read.parquet(f"{root}/dump").select(*CELL_COLS)
+    return read_dump(spark, f"{root}/dump")
 
 
 def restore_table(
     spark: SparkSession, folder: str, name: str = "revisions", target: str = "revisions_restored"
 ) -> DataFrame:
-    """Export a stored table, restore the dump into another existing table, and scan it."""
+    """Export a stored table, restore the dump into another existing table, and scan it.
+
+    The target first gets every family that the dump holds.
+    """
     t = _t(spark, folder)
     root = fresh_folder(spark, "restore")
     store = stored_tables(spark, t, f"{root}/tables")
     store.export(name, f"{root}/dump")
+    held = read_dump(spark, f"{root}/dump").select("family").distinct().collect()
+    store.add_families(target, [r["family"] for r in held])
     store.restore(f"{root}/dump", target)
     return store.scan(target).select("table_name", *CELL_COLS)

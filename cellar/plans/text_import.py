@@ -13,6 +13,7 @@ the observation twice, so there the counts are a separate aggregate.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -60,13 +61,14 @@ def parse_text(
 
     ``source`` is ``"separator"`` (records end at ``record_sep``), ``"lines"``
     (plain lines), or ``"format"`` to take records from any Spark data source
-    named by ``source_format``, one record per row of its ``value`` column.
+    named by ``source_format``, one record per row of its ``value`` column;
+    where such records end in their file is not known, so their offsets are NULL.
     Columns: ``path``, ``record_no``, ``value``, ``end_bytes``, ``fields``,
     ``n_fields``, ``error``, ``row_key``.
     """
     if source == FORMAT:
         records = read_source(spark, path, source_format or "text", **(source_options or {}))
-        records = records.select("path", F.col("seq").alias("record_no"), "value", F.lit(0).alias("end_bytes"))
+        records = records.select("path", F.col("seq").alias("record_no"), "value", F.lit(None).cast("int").alias("end_bytes"))
     else:
         files = read_text_files(spark, path)
         records = split_records(
@@ -115,7 +117,10 @@ def import_text(
     the load (``"fail"``).  ``ts`` is the version of every cell (default: the
     clock, read once).  ``mapper`` replaces the record-to-cells step: it gets
     the good records (``path``, ``record_no``, ``fields``, ``row_key`` ...)
-    and returns ``row_key``, ``family``, ``qualifier``, ``value``.
+    and returns ``row_key``, ``family``, ``qualifier``, ``value`` and, if it
+    refuses records, ``error``: such rows are skipped and counted as bad, or
+    fail the load.  Of one cell in several files, the file whose name comes
+    last wins, then the later record.
     """
     check_separators(field_sep, record_sep if source == SEPARATOR else None, strip_until)
     spec = ColumnSpec.parse(columns)
@@ -142,22 +147,38 @@ def import_text(
 
     def cells_of(records: DataFrame) -> DataFrame:
         good = fail_on_bad_records(records, where) if on_bad == "fail" else skip_bad_records(records)
-        cells = mapper(good) if mapper is not None else to_cells(good, spec, strip_until, keep=["record_no"])
-        # The record position orders versions of one cell written by one load.
-        order = ["record_no"] if "record_no" in cells.columns else []
+        cells = mapper(good) if mapper is not None else to_cells(good, spec, strip_until, keep=["path", "record_no"])
+        # File and position order the versions of one cell that one load writes.
+        order = [c for c in ("path", "record_no", "error") if c in cells.columns]
         return with_timestamp(cells, ts).select("row_key", "family", "qualifier", "ts", "value", *order)
 
+    def accepted(cells: DataFrame) -> DataFrame:
+        """Without what the mapper refused, and with the number of each cell's file in the order of names."""
+        if "error" in cells.columns:
+            cells = (fail_on_bad_records(cells) if on_bad == "fail" else skip_bad_records(cells)).drop("error")
+        if "path" not in cells.columns:
+            return cells
+        # Spark lists local files as file:///a and reads them as file:/a.
+        files = sorted(re.sub("^file:/+", "file:/", name) for name in parsed.inputFiles())
+        names = spark.createDataFrame([(name, k) for k, name in enumerate(files)], "path STRING, file_id BIGINT")
+        return cells.join(names, "path", "left").drop("path")
+
     if bulk_output is not None:
-        write_bulk(cells_of(parsed), bulk_output)
+        cells = cells_of(parsed)
+        write_bulk(accepted(cells), bulk_output)
         totals = parsed.agg(F.count(F.lit(1)).alias("records"), F.count("error").alias("bad")).first()
-        records, bad = totals["records"], totals["bad"]
+        refused = cells.filter("error is not null").count() if "error" in cells.columns else 0
+        records, bad = totals["records"], totals["bad"] + refused
         n_cells = read_bulk(spark, bulk_output).count()
         load_id = None
     else:
         seen = Observation("records")
         written = Observation("cells")
         observed = parsed.observe(seen, F.count(F.lit(1)).alias("records"), F.count("error").alias("bad"))
-        cells = cells_of(observed).observe(written, F.count(F.lit(1)).alias("cells"))
-        load_id = store.append(cells, table=table, load_id=new_load_id())
-        records, bad, n_cells = seen.get["records"], seen.get["bad"], written.get["cells"]
+        cells = cells_of(observed)
+        refused = F.count("error") if "error" in cells.columns else F.lit(0) * F.count(F.lit(1))
+        cells = cells.observe(written, F.count(F.lit(1)).alias("rows"), refused.alias("refused"))
+        load_id = store.append(accepted(cells), table=table, load_id=new_load_id())
+        records, bad = seen.get["records"], seen.get["bad"] + written.get["refused"]
+        n_cells = written.get["rows"] - written.get["refused"]
     return TextImport(records, records - bad, bad, n_cells, load_id, reject_report(parsed))

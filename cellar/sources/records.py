@@ -146,6 +146,11 @@ def read_text_files(spark: SparkSession, path: str | Sequence[str], binary: bool
     return spread(df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
 
 
+def overlaps_itself(separator: str) -> bool:
+    """Whether an end of the separator is also a beginning of it, as in ``###`` or ``abca``."""
+    return any(separator.startswith(separator[k:]) for k in range(1, len(separator)))
+
+
 def read_records(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -160,9 +165,9 @@ def read_records(
     Returns ``path``, ``record_no`` and ``value``.  With ``whole_files=True``
     (the default) each file is read whole and split exactly, for any
     separator.  ``whole_files=False`` splits inside files in parallel with
-    Spark's own ``lineSep`` reader, for files too large for one task; it is
-    exact only for separators that cannot overlap themselves (``#`` or
-    ``<EOR>``, but not ``###`` next to a run of ``#``), and it numbers records
+    Spark's own ``lineSep`` reader, for files too large for one task.  That is
+    exact only for separators that cannot overlap themselves, such as ``#`` or
+    ``<EOR>``; others, such as ``###``, are refused.  It numbers records
     with a per-file sequence instead of ``record_no``.
     """
     if lines and not whole_files:
@@ -172,6 +177,8 @@ def read_records(
         return split_records(files, record_sep=None if lines else record_sep, lines=lines, keep=["path"], binary=binary)
     if not record_sep:
         raise ValueError("a separator must not be empty")
+    if overlaps_itself(record_sep):
+        raise ValueError("a separator that can overlap itself needs whole_files=True")
     df = spark.read.option("lineSep", record_sep).text(path if isinstance(path, str) else list(path))
     return df.select(
         F.col("_metadata.file_path").alias("path"),

@@ -22,6 +22,7 @@ batches stores the same versions in the same order.
 
 from __future__ import annotations
 
+import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -205,7 +206,6 @@ def read_bad_record_counts(spark: SparkSession, out: str, settings: LoadTables)
     return out_df.select("spec_id", F.coalesce("bad_records", F.lit(0)).cast("long").alias("bad_records"))
 
 
-REJECT_KEY = ["file_id", "record_no"]
 REJECT_SCHEMA = (
     "file_id BIGINT, path STRING, record_no INT, start_offset BIGINT, end_offset BIGINT, error STRING, value STRING"
 )
@@ -214,16 +214,16 @@ REJECT_SCHEMA = (
 def start_reject_report(
     files: DataFrame, settings: LoadTables, out: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Append each arriving file's skipped bad records, with byte offsets, to ``out``.
+    """Write each arriving file's skipped bad records, with byte offsets, under ``out``.
 
-    Each micro-batch runs the batch reject report on its files.  A batch
-    that is redone after a failure appends the same rows again, so readers
-    take one row per ``(file_id, record_no)``.
+    Each micro-batch runs the batch reject report on its files and writes a
+    folder named by the batch's number.  A batch that is redone after a failure
+    replaces its folder, so every record is reported once.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rejects = L.reject_report(_settings(batch, settings))
-        rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
+        rejects.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -238,7 +238,7 @@ def read_reject_report(spark: SparkSession, out: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], REJECT_SCHEMA)
         raise
-    return rows.dropDuplicates(REJECT_KEY).select(
+    return rows.select(
         "file_id", "path", "record_no", "start_offset", "end_offset", "error", "value"
     )
 
@@ -263,17 +263,26 @@ def _files_pattern(folder: str) -> str:
     return f"{folder}/text_files*.parquet"
 
 
-def stream_and_upsert(spark: SparkSession, folder: str, root: str, runs: int = 1) -> DataFrame:
+def stream_and_upsert(spark: SparkSession, folder: str, root: str, stop_after: int | None = None) -> DataFrame:
     """Stream every delivered file of ``folder`` into a store holding its stored tables.
 
-    The stream is started ``runs`` times with one checkpoint; every run after
-    the first resumes and finds nothing left to do.  Returns the current cells.
+    The deliveries land as several files, split by arrival.  With
+    ``stop_after``, the stream is stopped once that many batches are through
+    and started again with the same checkpoint.  Returns the current cells.
     """
     t = LoadTables.read(spark, folder)
     store = stored_tables(spark, t, f"{root}/tables")
-    for _ in range(runs):
-        files = delivered_files(spark, _files_pattern(folder), max_files_per_trigger=64)
-        _await(start_import(files, t, store, f"{root}/checkpoint"))
+    t.text_files.repartitionByRange(4, "arrived_at").write.parquet(f"{root}/landing")
+    if stop_after is not None:
+        files = delivered_files(spark, f"{root}/landing", max_files_per_trigger=1)
+        query = start_import(files, t, store, f"{root}/checkpoint", once=False)
+        while query.isActive and len(query.recentProgress) < stop_after:
+            time.sleep(0.1)
+        query.stop()
+        if query.exception() is not None:
+            raise query.exception()
+    files = delivered_files(spark, f"{root}/landing", max_files_per_trigger=64)
+    _await(start_import(files, t, store, f"{root}/checkpoint"))
     return store.scan()
 
 
@@ -283,8 +292,8 @@ def import_stream_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Import delivered files, stop, and restart: every file is applied once; current cells."""
-    return stream_and_upsert(spark, folder, fresh_folder(spark, "resume"), runs=2)
+    """Import delivered files, stop after the first batch, and resume: every file is applied once; current cells."""
+    return stream_and_upsert(spark, folder, fresh_folder(spark, "resume"), stop_after=1)
 
 
 def stream_import_job_counts(spark: SparkSession, folder: str) -> DataFrame:

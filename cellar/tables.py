@@ -46,6 +46,7 @@ BULK_SCHEMA = (
 )
 CELL_COLS = ["row_key", "family", "qualifier", "ts", "value"]
 ORDER_COLS = ["load_id", "arrival", "file_id", "record_no"]
+DUMP_SCHEMA = "row_key STRING, qualifier STRING, ts BIGINT, value STRING, family STRING"
 
 # Catalog rows are metadata, one per declared family; more than this many
 # is treated as data and joined without broadcast.
@@ -91,6 +92,7 @@ class CellTables:
         self.root = root.rstrip("/")
         self._live: list | None = None
         self._sinks: list[str] | None = None
+        self._attached: list[DataFrame] = []
 
     # ------------------------------------------------------------ catalog
 
@@ -186,6 +188,33 @@ class CellTables:
         rows.write.mode("append").parquet(self._catalog_path)
         self._live = None
 
+    def add_families(self, name: str, families: Sequence[str]) -> None:
+        """Declare further families on an existing table; those it has already are left alone."""
+        new = sorted(set(families) - set(self.families(name)))
+        if new:
+            uid, _ = self._entry(name)
+            created = F.current_timestamp().alias("created_at")
+            rows = self.spark.createDataFrame([(name, f, uid, False, _now_us()) for f in new],
+                                              "table_name STRING, family STRING, table_uid STRING, dropped BOOLEAN, event_us BIGINT")
+            rows.select("table_name", "family", created, "table_uid", "dropped", "event_us").write.mode("append").parquet(
+                self._catalog_path
+            )
+            self._live = None
+
+    def attach(self, cells: DataFrame) -> None:
+        """Read existing versions where they lie, as part of this store's tables.
+
+        ``cells`` has ``table_name``, the cell columns and ``load_id``.  Nothing
+        is copied: scans and lookups read them together with what is appended,
+        and their filters reach the source.
+        """
+        order = [F.lit(0).cast("long").alias("arrival"), F.lit(0).cast("long").alias("file_id"), F.lit(0).alias("record_no")]
+        self._attached.append(cells.select("table_name", *CELL_COLS, F.col("load_id").cast("long").alias("load_id"), *order))
+
+    def held_families(self, name: str) -> list[str]:
+        """The families that a table's stored versions use, declared or not."""
+        return sorted(r["family"] for r in self.versions(name).select("family").distinct().collect())
+
     def drop(self, name: str) -> None:
         """Drop a table: its cells stop being readable and the name is free again."""
         entry = self._entry(name)
@@ -195,6 +224,7 @@ class CellTables:
             [(name, None, None, entry[0], True, _now_us())], CATALOG_SCHEMA
         )
         marker.write.mode("append").parquet(self._catalog_path)
+        self._attached = [a.filter(F.col("table_name") != name) for a in self._attached]
         self._live = None
 
     # ------------------------------------------------------------ writes
@@ -321,7 +351,10 @@ class CellTables:
         else:
             live = self._targets().select(F.col("_t").alias("table_name"), "table_uid").distinct()
             cells = cells.join(live, "table_uid")
-        return cells.select("table_name", *CELL_COLS, *ORDER_COLS)
+        cells = cells.select("table_name", *CELL_COLS, *ORDER_COLS)
+        for attached in self._attached:
+            cells = cells.unionByName(attached if name is None else attached.filter(F.col("table_name") == name))
+        return cells
 
     def scan(
         self,
@@ -398,8 +431,12 @@ class CellTables:
 
     def restore(self, path: str, name: str) -> int:
         """Load a dump written by ``export`` into the existing table ``name``, keeping each ``ts``."""
-        dump = self.spark.read.parquet(path)
-        return self.append(dump.select(*CELL_COLS), table=name)
+        return self.append(read_dump(self.spark, path), table=name)
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of a dump.  The schema is given, so family ``007`` stays text and an empty dump has no rows."""
+    return spark.read.schema(DUMP_SCHEMA).parquet(path).select(*CELL_COLS)
 
 
 def write_bulk(cells: DataFrame, path: str, partitions: int | None = None) -> None:

@@ -141,29 +141,43 @@ def test_strict_mode_writes_nothing_on_a_bad_record(spark, store, scratch):
     assert result.cells == 2
 
 
-def test_label_stripping_and_wiki_revisions(spark, scratch):
-    # Two made-up revision records in the labelled-line layout: key line, then twelve labels.
-    labels = ["CATEGORY", "IMAGE", "MAIN", "TALK", "USER", "USER_TALK", "OTHER", "EXTERNAL", "TEMPLATE", "COMMENT", "MINOR", "TEXTDATA"]
-    rec1 = ["REVISION 1 2 Page_A 2026-01-01T00:00:00Z Editor 3", "CATEGORY Cat_A Cat_B", "IMAGE", "MAIN Link_A Link_B",
-            "TALK", "USER", "USER_TALK", "OTHER Xx:Yy", "EXTERNAL http://a.example/x", "TEMPLATE T_A",
-            "COMMENT fixed a typo", "MINOR 1", "TEXTDATA 229"]
-    rec2 = ["REVISION 4 5 Page_B 2026-01-02T00:00:00Z Editor 6", "CATEGORY", "IMAGE", "MAIN Link_C", "TALK", "USER",
-            "USER_TALK", "OTHER", "EXTERNAL http://b.example/y", "TEMPLATE", "COMMENT new page", "MINOR 0", "TEXTDATA 42"]
-    # The file ends with the record separator, so the last record has no stray line break.
-    path = write(Path(scratch), "wiki.dat", "\n".join(rec1) + "\n\n" + "\n".join(rec2) + "\n\n")
-    quals = ["cat", "im", "main", "talk", "us", "us_talk", "oth", "exter", "templ", "comm", "minor", "textdata"]
-    store = CellTables(spark, f"{scratch}/wiki")
-    store.create("revisions", ["m"])
-    spec = "HBASE_ROW_KEY," + ",".join(f"m:{q}" for q in quals)
-    result = import_text(spark, path, spec, store=store, table="revisions", field_sep="\n", record_sep="\n\n", strip_until=" ", ts=1)
-    cells = store.scan("revisions").collect()
-    assert len({c["row_key"] for c in cells}) == 2
-    assert result.cells == 24 and len(cells) == 24
-    assert sum(c["value"] == "" for c in cells) == 11
-    by = {(c["row_key"][:10], c["qualifier"]): c["value"] for c in cells}
-    assert by[("REVISION 1", "cat")] == "Cat_A Cat_B"
-    assert by[("REVISION 4", "textdata")] == "42"
-    assert len(labels) == len(quals)
+def test_labels_are_stripped_from_values(spark, scratch):
+    # Made up for the test: three sensor reports, a label before each value.
+    reports = ["station-7\nTEMP 21.5\nNOTE\nWIND north east", "station-9\nTEMP\nNOTE check battery", "station-4\nTEMP -3\nNOTE x y\nWIND"]
+    path = write(Path(scratch), "reports.dat", "\n\n".join(reports))
+    store = CellTables(spark, f"{scratch}/reports")
+    store.create("stations", ["r"])
+    result = import_text(spark, path, "HBASE_ROW_KEY,r:temp,r:note,r:wind", store=store, table="stations",
+                         field_sep="\n", record_sep="\n\n", strip_until=" ", ts=1)
+    assert result.cells == 8
+    assert current_values(store, "stations") == {
+        "station-4": ["x y", "-3", ""], "station-7": ["", "21.5", "north east"], "station-9": ["check battery", ""],
+    }
+
+
+def test_the_later_file_wins_a_cell_that_two_files_write(spark, store, scratch):
+    write(Path(scratch), "a.dat", "x$1#y$1#k$old")
+    write(Path(scratch), "b.dat", "k$new")
+    import_text(spark, f"{scratch}/*.dat", "HBASE_ROW_KEY,cf:a", store=store, table="t", field_sep="$", record_sep="#", ts=3)
+    assert current_values(store, "t")["k"] == ["new"]
+
+
+def test_records_that_a_mapper_refuses_are_counted_and_left_out(spark, store, scratch):
+    path = write(Path(scratch), "in.dat", "k$1#j$x#i$2")
+
+    def numbers_only(records):
+        value = F.get("fields", 1)
+        return records.select(
+            "row_key", F.lit("cf").alias("family"), F.lit("n").alias("qualifier"), value.alias("value"),
+            F.when(~value.rlike("^[0-9]+$"), "Not a number").alias("error"),
+        )
+
+    args = dict(store=store, table="t", field_sep="$", record_sep="#", ts=1, mapper=numbers_only)
+    result = import_text(spark, path, "HBASE_ROW_KEY,cf:n", **args)
+    assert (result.records, result.bad_records, result.cells) == (3, 1, 2)
+    assert current_values(store, "t") == {"k": ["1"], "i": ["2"]}
+    with pytest.raises(Exception, match="Not a number"):
+        import_text(spark, path, "HBASE_ROW_KEY,cf:n", on_bad="fail", **args)
 
 
 def test_spec_is_checked_before_reading(spark, store, scratch):

@@ -28,20 +28,11 @@ CASES = {
 }
 
 
-# On the odd tables the copy and restore sources hold families their targets
-# do not declare, so those jobs must refuse instead of writing.
-REFUSED_ON_ODD = {"copy_table", "restore_table"}
-
-
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_written_job_matches_reference_sql(spark, folders, name, which):
     job, sql = CASES[name]
     folder = folders[which]
-    if which == "odd" and name in REFUSED_ON_ODD:
-        with pytest.raises(Exception, match="Undeclared family"):
-            job(spark, folder).collect()
-        return
     assert_same(job(spark, folder), folder, sql)
 
 

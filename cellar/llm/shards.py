@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellar.llm.common import id_and_text, saved
 
-#: How far over its equal share a shard may fill before the final cut.
+#: How far over its equal share a shard may fill before the final cut if all documents have links.
 SLACK = 0.05
 
 
@@ -29,8 +29,8 @@ def propagate_labels(links: DataFrame, documents: int, shards: int, rounds: int)
     ))
     places = saved(both.select("node").distinct().withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")))
     linked = places.count()
-    # Documents without links spread evenly over the shards, so the linked ones share the rest.
-    share = linked / shards + SLACK * documents / shards
+    # Documents without links fill what is left, so linked ones may take a whole shard.
+    share = max(documents, (1 + SLACK) * linked) / shards
     for turn in range(rounds):
         near = places.withColumnsRenamed({"node": "other", "shard": "near"})
         votes = both.join(near, "other").groupBy("node", "near").agg(F.count("*").alias("votes"))
@@ -52,6 +52,14 @@ def propagate_labels(links: DataFrame, documents: int, shards: int, rounds: int)
     return places
 
 
+def filling(places: DataFrame, documents: int, shards: int, draw: Column) -> Column:
+    """A shard for each draw from 0 to 1, so that documents without links even out the shards."""
+    taken = {r["shard"]: r["n"] for r in places.groupBy("shard").agg(F.count("*").alias("n")).collect()}
+    free = [max(0.0, documents / shards - taken.get(s, 0)) for s in range(shards)]
+    ends = [sum(free[: s + 1]) / (sum(free) or 1.0) for s in range(shards)]
+    return F.coalesce(*(F.when(draw < end, s) for s, end in enumerate(ends)), F.lit(shards - 1))
+
+
 def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
     """The rows with ``place``, their number from 0 in the given order.
 
@@ -86,13 +94,14 @@ def balanced_shards(
     hubs = named.groupBy("digest").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("most")).filter("a < most")
     links = named.join(hubs, "digest").filter("doc_id != a").select("a", F.col("doc_id").alias("b"))
     total = rows.count()
-    places = propagate_labels(links, total, shards, rounds).withColumnsRenamed({"node": "doc_id", "shard": "near"})
+    places = propagate_labels(links, total, shards, rounds)
     # Linked documents lie in the middle of their shard; the cuts fall among the others.
-    spread = chance("doc_id", "digest", "size")
-    ordered = rows.join(places, "doc_id", "left").select(
+    fill, side = filling(places, total, shards, chance("doc_id", "digest")), F.floor(2 * chance("digest", "doc_id"))
+    near = places.withColumnsRenamed({"node": "doc_id", "shard": "near"})
+    ordered = rows.join(near, "doc_id", "left").select(
         "doc_id", "size", "text_crc32",
-        F.coalesce("near", F.floor(spread * shards)).cast("int").alias("near"),
-        F.when(F.col("near").isNotNull(), 1).otherwise(2 * F.floor(spread * shards * 2 % 2)).cast("int").alias("zone"),
+        F.coalesce("near", fill).cast("int").alias("near"),
+        F.when(F.col("near").isNotNull(), 1).otherwise(2 * side).cast("int").alias("zone"),
         F.when(F.col("near").isNotNull(), F.col("digest")).alias("digest"),
     )
     least, larger = divmod(total, shards)

@@ -1,4 +1,4 @@
-"""Join and partitioning helpers."""
+"""Join helpers."""
 
 from __future__ import annotations
 
@@ -17,19 +17,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when a scan gives fewer tasks than that.
-
-    Whole files are unsplittable rows, and Spark packs small files (or a
-    single Parquet row group of many file rows) into few read tasks; a few
-    large files would then be split into records by one task.  With as many
-    input partitions as cores nothing is shuffled.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -24,8 +24,8 @@ from cellar.functions.spec import ColumnSpec, check_separators
 from cellar.operators.cells import to_cells, with_timestamp
 from cellar.operators.fields import classify_records, split_fields, with_row_key
 from cellar.operators.validation import bad_records, fail_on_bad_records, skip_bad_records
-from cellar.sources.records import read_source, read_text_files, split_records, with_offsets
-from cellar.tables import CellTables, new_load_id, read_bulk, write_bulk
+from cellar.sources.records import LATIN1, as_bytes_text, locate_records, read_source, scan_records, stored_text
+from cellar.tables import CellTables, read_bulk, write_bulk
 
 SEPARATOR = "separator"
 LINES = "lines"
@@ -63,31 +63,27 @@ def parse_text(
     (plain lines), or ``"format"`` to take records from any Spark data source
     named by ``source_format``, one record per row of its ``value`` column;
     where such records end in their file is not known, so their offsets are NULL.
-    Columns: ``path``, ``record_no``, ``value``, ``end_bytes``, ``fields``,
-    ``n_fields``, ``error``, ``row_key``.
+    Columns: those of ``scan_records``, and ``fields``, ``n_fields``, ``error``,
+    ``row_key``.  Texts hold one character per byte, so no byte is replaced;
+    ``stored_text`` turns them back.
     """
     if source == FORMAT:
-        records = read_source(spark, path, source_format or "text", **(source_options or {}))
-        records = records.select("path", F.col("seq").alias("record_no"), "value", F.lit(None).cast("int").alias("end_bytes"))
-    else:
-        files = read_text_files(spark, path)
-        records = split_records(
-            files,
-            record_sep=None if source == LINES else record_sep,
-            lines=source == LINES,
-            keep=["path"],
-            with_ends=True,
+        unknown = [F.lit(None).cast("long").alias(c) for c in ("end_bytes", "file_size")]
+        records = read_source(spark, path, source_format or "text", **(source_options or {})).select(
+            "path", F.lit(0).cast("long").alias("block"), F.col("seq").alias("place"),
+            F.decode(F.col("value").cast("binary"), LATIN1).alias("value"), *unknown,
         )
-    parsed = classify_records(split_fields(records, field_sep), spec.width, spec.key_index)
+    else:
+        records = scan_records(spark, path, None if source == LINES else record_sep)
+    parsed = classify_records(split_fields(records, as_bytes_text(field_sep)), spec.width, spec.key_index)
     return with_row_key(parsed, spec.key_index)
 
 
 def reject_report(parsed: DataFrame) -> DataFrame:
-    """Bad records with their file, byte range, reason and text."""
-    bad = F.col("error").isNotNull()
-    narrow = parsed.select("path", "record_no", "value", "end_bytes", "error", F.when(bad, F.col("value")).alias("_text"))
-    out = with_offsets(narrow, "path", carry=["error", "_text"])
-    return bad_records(out).select(
+    """Bad records with their file, number, byte range, reason and text."""
+    text = F.when(F.col("error").isNotNull(), stored_text(F.col("value"))).alias("_text")
+    placed = locate_records(parsed.select("*", text), carry=["error", "_text"])
+    return bad_records(placed).select(
         "path", "record_no", "start_offset", "end_offset", "error", F.col("_text").alias("value")
     )
 
@@ -116,11 +112,12 @@ def import_text(
     records are skipped, reported and counted (``on_bad="skip"``) or fail
     the load (``"fail"``).  ``ts`` is the version of every cell (default: the
     clock, read once).  ``mapper`` replaces the record-to-cells step: it gets
-    the good records (``path``, ``record_no``, ``fields``, ``row_key`` ...)
+    the good records (``path``, ``block``, ``place``, ``fields``, ``row_key`` ...)
     and returns ``row_key``, ``family``, ``qualifier``, ``value`` and, if it
     refuses records, ``error``: such rows are skipped and counted as bad, or
     fail the load.  Of one cell in several files, the file whose name comes
-    last wins, then the later record.
+    last wins, then the later record, as long as the mapper hands on ``path``,
+    ``block`` and ``place``.  Keys and values are stored byte for byte.
     """
     check_separators(field_sep, record_sep if source == SEPARATOR else None, strip_until)
     spec = ColumnSpec.parse(columns)
@@ -143,25 +140,34 @@ def import_text(
         source_format=source_format,
         source_options=source_options,
     )
-    where = F.concat(F.col("path"), F.lit(" record "), F.col("record_no").cast("string"))
+    where = F.concat(F.col("path"), F.lit(": "), stored_text(F.col("value")))
 
     def cells_of(records: DataFrame) -> DataFrame:
         good = fail_on_bad_records(records, where) if on_bad == "fail" else skip_bad_records(records)
-        cells = mapper(good) if mapper is not None else to_cells(good, spec, strip_until, keep=["path", "record_no"])
+        if mapper is not None:
+            fields = F.transform("fields", stored_text)
+            texts = {"value": stored_text(F.col("value")), "fields": fields, "row_key": F.get(fields, spec.key_index)}
+            cells = mapper(good.withColumns(texts))
+        else:
+            cells = to_cells(good, spec, as_bytes_text(strip_until), keep=["path", "block", "place"])
+            cells = cells.withColumns({c: stored_text(F.col(c)) for c in ("row_key", "value")})
         # File and position order the versions of one cell that one load writes.
-        order = [c for c in ("path", "record_no", "error") if c in cells.columns]
+        order = [c for c in ("path", "block", "place", "error") if c in cells.columns]
         return with_timestamp(cells, ts).select("row_key", "family", "qualifier", "ts", "value", *order)
 
     def accepted(cells: DataFrame) -> DataFrame:
         """Without what the mapper refused, and with the number of each cell's file in the order of names."""
         if "error" in cells.columns:
             cells = (fail_on_bad_records(cells) if on_bad == "fail" else skip_bad_records(cells)).drop("error")
-        if "path" not in cells.columns:
-            return cells
-        # Spark lists local files as file:///a and reads them as file:/a.
+        if not {"path", "block", "place"} <= set(cells.columns):
+            return cells.drop("path", "block", "place")
+        # Local files are listed as file:///a and read as file:/a.
         files = sorted(re.sub("^file:/+", "file:/", name) for name in parsed.inputFiles())
-        names = spark.createDataFrame([(name, k) for k, name in enumerate(files)], "path STRING, file_id BIGINT")
-        return cells.join(names, "path", "left").drop("path")
+        names = spark.createDataFrame([(name, k) for k, name in enumerate(files)], "path STRING, arrival BIGINT")
+        cells = cells.withColumn("path", F.regexp_replace("path", "^file:/+", "file:/")).join(names, "path", "left")
+        # The low 33 bits of a place count the rows of the task that read the block.
+        row = F.col("place").bitwiseAND(F.lit((1 << 33) - 1)).cast("int")
+        return cells.withColumn("record_no", row).withColumnRenamed("block", "file_id").drop("path", "place")
 
     if bulk_output is not None:
         cells = cells_of(parsed)
@@ -178,7 +184,7 @@ def import_text(
         cells = cells_of(observed)
         refused = F.count("error") if "error" in cells.columns else F.lit(0) * F.count(F.lit(1))
         cells = cells.observe(written, F.count(F.lit(1)).alias("rows"), refused.alias("refused"))
-        load_id = store.append(accepted(cells), table=table, load_id=new_load_id())
+        load_id = store.append(accepted(cells), table=table)
         records, bad = seen.get["records"], seen.get["bad"] + written.get["refused"]
         n_cells = written.get["rows"] - written.get["refused"]
     return TextImport(records, records - bad, bad, n_cells, load_id, reject_report(parsed))

@@ -23,7 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellar.functions.joins import spread
 from cellar.functions.text import LINE_BREAK_PATTERN, ColumnOrStr, drop_final_empty, literal_pattern
 
 LATIN1 = "ISO-8859-1"
@@ -136,14 +135,13 @@ def read_text_files(spark: SparkSession, path: str | Sequence[str], binary: bool
 
     ``binary=True`` reads raw bytes (``binaryFile``), for byte-exact records of
     files that are not valid UTF-8.  A file must fit in one task's memory.
-    Few files packed into few read tasks are spread over the cores.
     """
     paths = [path] if isinstance(path, str) else list(path)
     if binary:
         df = spark.read.format("binaryFile").load(paths)
-        return spread(df.select(F.col("path"), F.col("content").alias("body")))
+        return df.select(F.col("path"), F.col("content").alias("body"))
     df = spark.read.text(paths, wholetext=True)
-    return spread(df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
 def overlaps_itself(separator: str) -> bool:
@@ -187,6 +185,76 @@ def read_records(
     )
 
 
+def as_bytes_text(text: str | None) -> str | None:
+    """``text`` with one character for each of its UTF-8 bytes, as ``scan_records`` gives records."""
+    return None if text is None else text.encode().decode("latin-1")
+
+
+def stored_text(value: Column) -> Column:
+    """The string whose bytes are the characters of ``value``, also where they are not valid UTF-8."""
+    return F.encode(value, LATIN1).cast("string")
+
+
+def scan_records(spark: SparkSession, path: str | Sequence[str], record_sep: str | None) -> DataFrame:
+    """Byte-exact records of files of any size, ended by ``record_sep`` (None: by line breaks).
+
+    Columns: ``path``; ``block``, the offset of the part of the file that one
+    task read; ``place``, which orders the records of a block; ``value``, with
+    one character per byte; ``end_bytes``, the length of what ends a record;
+    ``file_size``.  Large files are read by many tasks and nothing is shuffled.
+    Only files whose separator can overlap itself, such as ``###``, are read
+    whole, since a task that starts inside one could not tell where it began.
+    Spark's reader leaves out a byte order mark at the start of a file.
+    """
+    if record_sep is not None and overlaps_itself(record_sep):
+        files = spark.read.format("binaryFile").load(path).select("path", F.lit(0).cast("long").alias("block"), "length", "content")
+        whole = split_records(files, body="content", record_sep=record_sep, keep=["path", "block", "length"], binary=True, with_ends=True)
+        return whole.select(
+            "path", "block", F.col("record_no").cast("long").alias("place"), F.decode("value", LATIN1).alias("value"),
+            "end_bytes", F.col("length").alias("file_size"),
+        )
+    end = record_sep or "\n"
+    value, size = F.decode(F.col("value").cast("binary"), LATIN1), len(end.encode())
+    rows = spark.read.option("lineSep", end).text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        value.alias("value"), F.lit(size).alias("end_bytes"), F.col("_metadata.file_size").alias("file_size"),
+    )
+    if record_sep is None:
+        # A lone \r ends a line too, and one before \n belongs to the same break.
+        pair = F.col("value").endswith("\r")
+        inner = F.split(F.when(pair, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")), "\r", -1)
+        rows = rows.select("path", "block", "file_size", pair.alias("_pair"), F.size(inner).alias("_n"), F.posexplode(inner).alias("_i", "value"))
+        both = F.col("_pair") & (F.col("_i") == F.col("_n") - 1)
+        rows = rows.withColumn("end_bytes", F.when(both, 2).otherwise(1))
+    return rows.select("path", "block", F.monotonically_increasing_id().alias("place"), "value", "end_bytes", "file_size")
+
+
+def locate_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``path``, ``record_no``, ``start_offset``, ``end_offset`` and ``carry`` of scanned records.
+
+    Lengths are summed inside each block, then over the blocks of a file, so
+    no task sorts more than one block.  Only narrow columns and ``carry`` are
+    shuffled.
+    """
+    span = (F.length("value") + F.col("end_bytes")).cast("long")
+    narrow = records.select("path", "block", "place", "file_size", span.alias("_span"), *carry)
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = narrow.groupBy("path", "block").agg(F.sum("_span").alias("_bytes"), F.count(F.lit(1)).alias("_rows"))
+    blocks = blocks.select(
+        "path", "block", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_bytes", "_rows")]
+    )
+    inside = Window.partitionBy("path", "block").orderBy("place")
+    placed = narrow.withColumns({
+        "_end": F.sum("_span").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_no": F.row_number().over(inside),
+    }).join(blocks, ["path", "block"])
+    end = F.col("_bytes") + F.col("_end")
+    return placed.select(
+        "path", (F.col("_rows") + F.col("_no") - 1).alias("record_no"), (end - F.col("_span")).alias("start_offset"),
+        F.least(end, "file_size").alias("end_offset"), *carry,
+    )
+
+
 def read_source(spark: SparkSession, path: str, format: str = "text", column: str = "value", **options) -> DataFrame:
     """Records from any Spark data source: each row's ``column`` is one record.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.spec import SpecError
 from cellar.plans.text_import import import_text
+from cellar.sources.records import locate_records, scan_records
 from cellar.tables import CellTables, read_bulk
 
 
@@ -188,3 +189,33 @@ def test_spec_is_checked_before_reading(spark, store, scratch):
         import_text(spark, path, "HBASE_ROW_KEY,zz:a", store=store, table="t", field_sep="$", record_sep="#")
     with pytest.raises(SpecError):
         import_text(spark, path, "HBASE_ROW_KEY,cf:a", store=store, table="t", field_sep="", record_sep="#")
+
+
+@pytest.mark.parametrize("split", [4, 7, 1000])
+def test_records_do_not_depend_on_how_files_are_divided(spark, scratch, split):
+    # Made up for the test: stray bytes, parts of a separator, empty records, mixed line ends.
+    marked = b"k\xfe<F>a<EO<EOR><EOR>b<<F>\xc3\xa9<EOR>last"
+    Path(scratch, "a.dat").write_bytes(marked)
+    Path(scratch, "b.dat").write_bytes(marked + b"<EOR>")
+    Path(scratch, "c.txt").write_bytes(b"one\r\ntwo\rthree\n\r\n\xfefour\r")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        found = {}
+        for name, sep in (("a.dat", "<EOR>"), ("b.dat", "<EOR>"), ("c.txt", None)):
+            rows = locate_records(scan_records(spark, f"{scratch}/{name}", sep), carry=["value"]).orderBy("record_no").collect()
+            found[name] = [(r["record_no"], r["end_offset"], r["value"].encode("latin-1")) for r in rows]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    records = [(0, 14, b"k\xfe<F>a<EO"), (1, 19, b""), (2, 31, b"b<<F>\xc3\xa9")]
+    assert found["a.dat"] == [*records, (3, 35, b"last")]
+    assert found["b.dat"] == [*records, (3, 40, b"last")]
+    assert found["c.txt"] == [(0, 5, b"one"), (1, 9, b"two"), (2, 15, b"three"), (3, 17, b""), (4, 23, b"\xfefour")]
+
+
+def test_keys_and_values_keep_bytes_that_are_not_utf8(spark, store, scratch):
+    Path(scratch, "in.dat").write_bytes(b"k\xfe$x=\xe9=#\xc3\xa9$y=\xff")
+    import_text(spark, f"{scratch}/in.dat", "HBASE_ROW_KEY,cf:a", store=store, table="t", field_sep="$", record_sep="#",
+                strip_until="=", ts=1)
+    rows = store.scan("t").select(F.col("row_key").cast("binary"), F.col("value").cast("binary")).collect()
+    assert {bytes(k): bytes(v) for k, v in rows} == {b"k\xfe": b"\xe9=", b"\xc3\xa9": b"\xff"}

@@ -43,6 +43,19 @@ def current_cells(
     return best.select(*keys, F.col("_best.ts").alias("ts"), F.col("_best.value").alias("value"))
 
 
+def newest_versions(cells: DataFrame, count: int, keys: Sequence[str] = CELL_KEY) -> DataFrame:
+    """The ``count`` newest versions of every cell, one row for each ``ts``.
+
+    Of rows that share a ``ts``, the latest load wins, then the greater value.
+    Each task keeps only its own newest versions of a cell before the shuffle
+    by cell, so a cell with millions of versions stays small.
+    """
+    best = F.max(F.struct("load_id", "value")).alias("_best")
+    single = group_cells(cells, (*keys, "ts")).agg(best).select(*keys, "ts", F.col("_best.value").alias("value"))
+    newest = Window.partitionBy(*keys).orderBy(F.desc("ts"))
+    return single.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") <= count).drop("_n")
+
+
 def group_cells(cells: DataFrame, keys: Sequence[str]):
     """``groupBy`` on the cell keys, led by a 64-bit hash of them.
 

@@ -32,7 +32,7 @@ from cellar.functions.text import (
 )
 from cellar.operators.cells import CELL_TYPE, cell_array
 from cellar.operators.fields import classify_records, record_error, split_fields, with_row_key
-from cellar.operators.versions import current_cells
+from cellar.operators.versions import CELL_KEY, current_cells, group_cells
 from cellar.plans.specs import checked_specs, parse_column_specs
 from cellar.sources.records import split_records, with_offsets
 
@@ -473,12 +473,6 @@ def import_cells(t: LoadTables) -> DataFrame:
     return loaded_cells(t).select(*IMPORT_COLS)
 
 
-def import_strict(t: LoadTables) -> DataFrame:
-    """Cells written by strict-mode files: all of a clean file's cells, none of a failed one's."""
-    cells = loaded_cells(t).filter(F.col("policy") == FAIL)
-    return cells.select("file_id", "record_no", "row_key", "family", "qualifier", "ts", "value")
-
-
 def import_job_counts(t: LoadTables) -> DataFrame:
     """Per load: records read, good and bad records, and cells written.
 
@@ -548,6 +542,22 @@ def import_upsert_table(t: LoadTables) -> DataFrame:
     return current_cells(versioned(t), order=UPSERT_ORDER)
 
 
+def import_change_set(t: LoadTables) -> DataFrame:
+    """Cells that the import adds or gives another value: ``ts``, ``old_value`` (NULL if new) and ``new_value``.
+
+    The winners before and after the import come from one aggregate, so every
+    version is shuffled at most once.
+    """
+    rank = F.struct(*UPSERT_ORDER)
+    best = group_cells(versioned(t), CELL_KEY).agg(
+        F.max(F.when(F.col("phase") == 0, rank)).alias("_old"), F.max(rank).alias("_new")
+    )
+    changed = best.filter(~F.col("_old.value").eqNullSafe(F.col("_new.value")))
+    return changed.select(
+        *CELL_KEY, F.col("_new.ts").alias("ts"), F.col("_old.value").alias("old_value"), F.col("_new.value").alias("new_value")
+    )
+
+
 # ---------------------------------------------------------------- delivery and skew reports
 
 

@@ -141,9 +141,9 @@ def import_cells(spark: SparkSession, folder: str) -> DataFrame:
     return L.import_cells(_t(spark, folder))
 
 
-def import_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells of strict files: whole clean files, nothing from failed ones."""
-    return L.import_strict(_t(spark, folder))
+def import_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells whose current value the import changes, for jobs that follow the tables."""
+    return L.import_change_set(_t(spark, folder))
 
 
 def import_job_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -426,3 +426,27 @@ WITH per_key AS (SELECT table_name, row_key, count(*) AS versions FROM table_cel
 totals AS (SELECT table_name, sum(versions) AS total FROM per_key GROUP BY ALL)
 SELECT p.table_name, p.row_key, p.versions::BIGINT AS versions, p.versions / t.total AS share
 FROM per_key p JOIN totals t USING (table_name) WHERE p.versions / t.total >= 0.01"""
+
+COMPACT_TABLES_SQL = """
+WITH single AS (
+    SELECT table_name, row_key, family, qualifier, ts, value FROM table_cells
+    QUALIFY row_number() OVER (PARTITION BY table_name, row_key, family, qualifier, ts ORDER BY load_id DESC, value DESC) = 1
+)
+SELECT * FROM single
+QUALIFY row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY ts DESC) <= 3"""
+
+IMPORT_CHANGE_SET_SQL = f"""
+WITH earlier AS ({SCAN_TABLE_CURRENT_SQL}), later AS ({IMPORT_UPSERT_TABLE_SQL})
+SELECT l.table_name, l.row_key, l.family, l.qualifier, l.ts, e.value AS old_value, l.value AS new_value
+FROM later l LEFT JOIN earlier e USING (table_name, row_key, family, qualifier)
+WHERE e.value IS DISTINCT FROM l.value"""
+
+# The bulk setting of the input tables is for kv_hash.
+LOAD_BULK_OUTPUT_SQL = f"""
+WITH stored AS ({SCAN_TABLE_CURRENT_SQL}), bulk AS ({BULK_OUTPUT_READ_BACK_SQL}),
+both_sides AS (
+    SELECT row_key, family, qualifier, ts, value, 0 AS later FROM stored WHERE table_name = 'kv_hash'
+    UNION ALL SELECT row_key, family, qualifier, ts, value, 1 FROM bulk
+)
+SELECT 'kv_hash' AS table_name, row_key, family, qualifier, ts, value FROM both_sides
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, later DESC) = 1"""

@@ -4,7 +4,8 @@
 invalid ones are left out before any file is read; each delivered file is
 one load; skip-mode files write their good records, strict files write all
 or nothing; bulk settings write key-sorted files instead of touching a table.
-It returns per-load counts and the reject report as DataFrames.
+It returns per-load counts, the reject report and the failed strict loads as
+DataFrames.
 
 The ``(spark, folder)`` functions at the end run these jobs on the input
 tables of ``folder`` inside a fresh folder under the session's checkpoint
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.workspace import fresh_folder
-from cellar.operators.versions import current_cells
+from cellar.operators.versions import current_cells, newest_versions
 from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
-from cellar.tables import BULK_SCHEMA, CELL_COLS, CellTables, new_load_id, read_bulk, read_dump, write_bulk
+from cellar.tables import BULK_SCHEMA, CELL_COLS, CellTables, read_bulk, read_dump, write_bulk
 
 BULK_ORDER = ("ts", "arrival", "file_id", "record_no", "value")
 
@@ -32,6 +33,8 @@ class ImportResult:
     load_id: int
     counts: DataFrame
     rejects: DataFrame
+    #: Strict files that wrote nothing, each with its path, first bad record and error.
+    failures: DataFrame
     refused_specs: DataFrame
     bulk_folders: list[str]
 
@@ -41,6 +44,19 @@ def bulk_folder(bulk_root: str, bulk_output: str) -> str:
     return f"{bulk_root.rstrip('/')}/{bulk_output.lstrip('/')}"
 
 
+def write_bulk_outputs(t: LoadTables, bulk_root: str) -> dict[str, str]:
+    """Write the cells of every bulk setting as sorted files; each folder with the table it is for."""
+    cells, folders = L.loaded_cells(t, bulk=True), {}
+    # Settings are configuration: a handful of names.
+    settings = t.valid_specs().filter(F.col("bulk_output").isNotNull()).select("bulk_output", "target").distinct()
+    for output, target in settings.collect():
+        path = bulk_folder(bulk_root, f"{output}/{target}")
+        part = cells.filter((F.col("bulk_output") == output) & (F.col("table_name") == target))
+        write_bulk(part.select(*CELL_COLS, "arrival", "file_id", "record_no"), path)
+        folders[path] = target
+    return folders
+
+
 def import_files(t: LoadTables, store: CellTables, bulk_root: str | None = None) -> ImportResult:
     """Run the import job for every delivered file of ``t`` into ``store``.
 
@@ -48,24 +64,17 @@ def import_files(t: LoadTables, store: CellTables, bulk_root: str | None = None)
     ordered by arrival then ``file_id`` and records by position, so a later
     file or record wins a tie on ``ts``.
     """
-    load_id = new_load_id()
+    load_id = store.next_load_id()
     cells = L.loaded_cells(t)
     load = F.lit(load_id).cast("long").alias("load_id")
-    store.append(cells.select("table_name", *CELL_COLS, load, "arrival", "file_id", "record_no"))
-    folders = []
-    if bulk_root is not None:
-        bulk = L.loaded_cells(t, bulk=True)
-        # Settings are configuration: the distinct bulk folders are a handful of names.
-        for row in bulk.select("bulk_output").distinct().collect():
-            path = bulk_folder(bulk_root, row["bulk_output"])
-            part = bulk.filter(F.col("bulk_output") == row["bulk_output"])
-            write_bulk(part.select(*CELL_COLS, "arrival", "file_id", "record_no"), path)
-            folders.append(path)
+    store.append(cells.select("table_name", *CELL_COLS, load, "arrival", "file_id", "record_no"), load_id=load_id)
+    folders = [] if bulk_root is None else list(write_bulk_outputs(t, bulk_root))
     checked = t.checked_specs()
     return ImportResult(
         load_id=load_id,
         counts=L.import_job_counts(t),
         rejects=L.reject_report(t),
+        failures=L.fail_on_bad_records(t).filter("failed").drop("failed").join(t.text_files.select("file_id", "path"), "file_id"),
         refused_specs=checked.filter(~F.col("valid")).select("spec_id", "reason"),
         bulk_folders=folders,
     )
@@ -118,6 +127,35 @@ def import_cells(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def import_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the import job for strict files alone and read back what they wrote: all of a clean file, none of a failed one."""
+    t = _t(spark, folder)
+    strict = t.load_specs.filter(F.col("on_bad") == L.FAIL)
+    t = t.with_files(t.text_files.join(strict, "spec_id", "left_semi"))
+    store = CellTables(spark, fresh_folder(spark, "strict"))
+    store.create_many(t.table_families)
+    import_files(t, store)
+    return store.versions().select("file_id", "record_no", "row_key", "family", "qualifier", "ts", "value")
+
+
+def compact_tables(spark: SparkSession, folder: str, versions: int = 3) -> DataFrame:
+    """Write the stored tables anew with the newest versions of each cell, and read them back."""
+    path = fresh_folder(spark, "compact")
+    newest_versions(_t(spark, folder).table_cells, versions).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_bulk_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the written bulk files to the tables they are for, and scan those tables."""
+    t = _t(spark, folder)
+    root = fresh_folder(spark, "bulk-load")
+    store = stored_tables(spark, t, f"{root}/tables")
+    folders = write_bulk_outputs(t, f"{root}/bulk")
+    for path, target in folders.items():
+        store.append(read_bulk(spark, path), table=target)
+    return store.scan().filter(F.col("table_name").isin(sorted(set(folders.values()))))
+
+
 def import_upsert_table(spark: SparkSession, folder: str) -> DataFrame:
     """Import every file on top of the stored tables and scan the current cells."""
     t = _t(spark, folder)
@@ -129,21 +167,15 @@ def import_upsert_table(spark: SparkSession, folder: str) -> DataFrame:
 def import_bulk_output(spark: SparkSession, folder: str) -> DataFrame:
     """Write bulk settings' cells as sorted files and read every written cell back."""
     t = _t(spark, folder)
-    root = fresh_folder(spark, "bulk")
-    store = CellTables(spark, f"{root}/tables")
-    store.create_many(t.table_families)
-    result = import_files(t, store, bulk_root=f"{root}/bulk")
-    return _bulk_cells(spark, result.bulk_folders).select(*CELL_COLS)
+    folders = list(write_bulk_outputs(t, fresh_folder(spark, "bulk")))
+    return _bulk_cells(spark, folders).select(*CELL_COLS)
 
 
 def bulk_output_read_back(spark: SparkSession, folder: str) -> DataFrame:
     """Current value per cell of the bulk-written files."""
     t = _t(spark, folder)
-    root = fresh_folder(spark, "bulk")
-    store = CellTables(spark, f"{root}/tables")
-    store.create_many(t.table_families)
-    result = import_files(t, store, bulk_root=f"{root}/bulk")
-    back = _bulk_cells(spark, result.bulk_folders)
+    folders = list(write_bulk_outputs(t, fresh_folder(spark, "bulk")))
+    back = _bulk_cells(spark, folders)
     current = current_cells(back, keys=("row_key", "family", "qualifier"), order=BULK_ORDER)
     return current.select(*CELL_COLS)
 

@@ -61,11 +61,6 @@ def _now_us() -> int:
     return time.time_ns() // 1000
 
 
-def new_load_id() -> int:
-    """A load id later than any earlier one from this clock (epoch microseconds)."""
-    return _now_us()
-
-
 def with_write_order(
     cells: DataFrame,
     load_id: int | Column,
@@ -93,6 +88,8 @@ class CellTables:
         self._live: list | None = None
         self._sinks: list[str] | None = None
         self._attached: list[DataFrame] = []
+        self._last_load: int | None = None
+        self._created: set[str] = set()
 
     # ------------------------------------------------------------ catalog
 
@@ -104,15 +101,17 @@ class CellTables:
     def _cells_path(self) -> str:
         return f"{self.root}/cells"
 
-    def _catalog_events(self) -> DataFrame:
-        reader = self.spark.read.schema(CATALOG_SCHEMA)
+    def _read_or_empty(self, path: str, schema: str) -> DataFrame:
         try:
-            return reader.parquet(self._catalog_path)
-        except Exception as exc:  # no catalog written yet
+            return self.spark.read.schema(schema).parquet(path)
+        except Exception as exc:  # nothing written there yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], CATALOG_SCHEMA)
+                return self.spark.createDataFrame([], schema)
             raise
 
+    def _catalog_events(self) -> DataFrame:
+        return self._read_or_empty(self._catalog_path, CATALOG_SCHEMA)
+
     def catalog(self) -> DataFrame:
         """Live tables: ``table_name``, ``table_uid``, ``family``, ``created_at``.
 
@@ -176,7 +175,8 @@ class CellTables:
         if declared.filter(F.col("family").isNull() | (F.col("family") == "")).limit(1).count():
             raise TableError("Empty family")
         now = _now_us()
-        uid = F.concat(F.col("table_name"), F.lit("-"), F.lit(uuid.uuid4().hex[:12]))
+        generation = uuid.uuid4().hex[:12]
+        uid = F.concat(F.col("table_name"), F.lit("-"), F.lit(generation))
         rows = declared.select(
             "table_name",
             "family",
@@ -186,6 +186,7 @@ class CellTables:
             F.lit(now).cast("long").alias("event_us"),
         )
         rows.write.mode("append").parquet(self._catalog_path)
+        self._created.add(generation)
         self._live = None
 
     def add_families(self, name: str, families: Sequence[str]) -> None:
@@ -216,7 +217,11 @@ class CellTables:
         return sorted(r["family"] for r in self.versions(name).select("family").distinct().collect())
 
     def drop(self, name: str) -> None:
-        """Drop a table: its cells stop being readable and the name is free again."""
+        """Drop a table: its cells stop being readable and the name is free again.
+
+        The cell files of a table that this store object created are removed;
+        those of older tables are left to whoever looks after the folder.
+        """
         entry = self._entry(name)
         if entry is None:
             raise TableError(f"Unknown table: {name}")
@@ -226,6 +231,11 @@ class CellTables:
         marker.write.mode("append").parquet(self._catalog_path)
         self._attached = [a.filter(F.col("table_name") != name) for a in self._attached]
         self._live = None
+        if entry[0].rsplit("-", 1)[-1] in self._created:
+            jvm = self.spark._jvm
+            part = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(entry[0])
+            cells = jvm.org.apache.hadoop.fs.Path(f"{self._cells_path}/table_uid={part}")
+            cells.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(cells, True)
 
     # ------------------------------------------------------------ writes
 
@@ -266,6 +276,15 @@ class CellTables:
             "family",
         )
 
+    def next_load_id(self) -> int:
+        """A new load id: the clock in epoch microseconds, but above every earlier load if the clock was set back."""
+        path = f"{self.root}/loads"
+        if self._last_load is None:
+            self._last_load = self._read_or_empty(path, "load_id BIGINT").agg(F.max("load_id")).first()[0] or 0
+        self._last_load = max(_now_us(), self._last_load + 1)
+        self.spark.createDataFrame([(self._last_load,)], "load_id BIGINT").write.mode("append").parquet(path)
+        return self._last_load
+
     def append(self, cells: DataFrame, table: str | None = None, load_id: int | None = None) -> int:
         """Append cells as one load and return its ``load_id``.
 
@@ -276,11 +295,12 @@ class CellTables:
         missing ones are filled, ``load_id`` with a new id.  Nothing is stored
         when any cell names an unknown table or an undeclared family.
         """
-        load = new_load_id() if load_id is None else load_id
+        load = self.next_load_id() if load_id is None else load_id
         rows = self.stored_rows(cells, load, table)
         # Group rows by their output folder so each task writes few, large files;
         # adaptive execution splits a hot table's share and merges small ones.
-        rows = rows.hint("rebalance", "table_uid", "family")
+        # Sorted keys let lookups skip the parts of a file that cannot hold them.
+        rows = rows.hint("rebalance", "table_uid", "family").sortWithinPartitions("table_uid", "family", "row_key")
         rows.write.mode("append").partitionBy("table_uid", "family").parquet(self._cells_path)
         return load
 
@@ -388,11 +408,14 @@ class CellTables:
         """Current cells of the rows whose keys are given, optionally one family or column.
 
         Keys are matched before versions are resolved, so only requested rows
-        are aggregated.
+        are aggregated.  A list of keys is a filter of the scan itself, which
+        then skips files and row groups without them.
         """
-        if not isinstance(keys, DataFrame):
-            keys = self.spark.createDataFrame([(k,) for k in keys], "row_key STRING")
-        cells = self.versions(name).join(keys.select("row_key").distinct(), "row_key", "left_semi")
+        cells = self.versions(name)
+        if isinstance(keys, DataFrame):
+            cells = cells.join(keys.select("row_key").distinct(), "row_key", "left_semi")
+        else:
+            cells = cells.filter(F.col("row_key").isin(list(keys)))
         if family is not None:
             cells = cells.filter(F.col("family") == family)
             if qualifier is not None:

@@ -30,7 +30,7 @@ CASES = {
     "assemble_row_mutations": R.ASSEMBLE_ROW_MUTATIONS_SQL,
     "map_columns_wide": R.MAP_COLUMNS_WIDE_SQL,
     "import_cells": R.IMPORT_CELLS_SQL,
-    "import_strict": R.IMPORT_STRICT_SQL,
+    "import_change_set": R.IMPORT_CHANGE_SET_SQL,
     "import_job_counts": R.IMPORT_JOB_COUNTS_SQL,
     "import_upsert_table": R.IMPORT_UPSERT_TABLE_SQL,
     "scan_table_current": R.SCAN_TABLE_CURRENT_SQL,

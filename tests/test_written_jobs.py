@@ -16,6 +16,9 @@ CASES = {
     "import_upsert_table": (S.import_upsert_table, R.IMPORT_UPSERT_TABLE_SQL),
     "import_bulk_output": (S.import_bulk_output, R.IMPORT_BULK_OUTPUT_SQL),
     "bulk_output_read_back": (S.bulk_output_read_back, R.BULK_OUTPUT_READ_BACK_SQL),
+    "import_strict": (S.import_strict, R.IMPORT_STRICT_SQL),
+    "compact_tables": (S.compact_tables, R.COMPACT_TABLES_SQL),
+    "load_bulk_output": (S.load_bulk_output, R.LOAD_BULK_OUTPUT_SQL),
     "copy_table": (S.copy_table, R.COPY_TABLE_SQL),
     "export_table": (S.export_table, R.EXPORT_TABLE_SQL),
     "restore_table": (S.restore_table, R.RESTORE_TABLE_SQL),

@@ -17,7 +17,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.spec import ColumnSpec, check_separators
@@ -44,6 +44,8 @@ class TextImport:
     cells: int
     load_id: int | None
     rejects: DataFrame
+    #: Every file read, with the number that its cells carry as ``arrival``.
+    files: DataFrame
 
 
 def parse_text(
@@ -88,6 +90,67 @@ def reject_report(parsed: DataFrame) -> DataFrame:
     )
 
 
+def plain_path(path: Column) -> Column:
+    """One form for local files, which are listed as file:///a and read as file:/a."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
+def file_numbers(parsed: DataFrame) -> DataFrame:
+    """Every file of a scan with its place in the order of names: ``path``, ``arrival``."""
+    files = sorted(re.sub("^file:/+", "file:/", name) for name in parsed.inputFiles())
+    return parsed.sparkSession.createDataFrame([(name, k) for k, name in enumerate(files)], "path STRING, arrival BIGINT")
+
+
+def exact_cells(good: DataFrame, spec: ColumnSpec, strip_until: str | None) -> DataFrame:
+    """Cells of good records, keys and values as the bytes of the file."""
+    cells = to_cells(good, spec, as_bytes_text(strip_until), keep=["path", "block", "place"])
+    return cells.withColumns({c: stored_text(F.col(c)) for c in ("row_key", "value")})
+
+
+def in_write_order(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Cells with the columns that order a load: by file, then by position in it."""
+    cells = cells.withColumn("path", plain_path(F.col("path"))).join(files, "path", "left")
+    # The low 33 bits of a place count the rows of the task that read the block.
+    row = F.col("place").bitwiseAND(F.lit((1 << 33) - 1)).cast("int")
+    return cells.withColumn("record_no", row).withColumnRenamed("block", "file_id").drop("path", "place")
+
+
+def by_end_offset(parsed: DataFrame) -> DataFrame:
+    """The same records, each placed by the offset where it ends in its file; one shuffle."""
+    placed = locate_records(parsed, carry=["value", "fields", "error", "row_key"])
+    return placed.withColumn("place", F.lit(0).cast("long")).withColumnRenamed("end_offset", "block")
+
+
+def import_or_set_aside(
+    spark: SparkSession, path: str, columns: str, aside: str, *, store: CellTables, table: str,
+    field_sep: str = "\t", record_sep: str = "\n", strip_until: str | None = None, ts: int | None = None,
+) -> DataFrame:
+    """Load each file under ``path`` whole, or set it aside if it has a bad record.
+
+    Files set aside are rows of the new Parquet folder ``aside``, with their
+    unchanged ``content`` and their first bad record; such a file must fit in
+    a row (2 GB).  Returns one row per file: ``path``, ``loaded``, ``cells``,
+    and for a failed file ``end_offset``, ``error`` and ``record`` (bytes).
+    """
+    check_separators(field_sep, record_sep, strip_until)
+    spec = ColumnSpec.parse(columns)
+    spec.check(set(store.families(table)))
+    parsed = parse_text(spark, path, spec, field_sep=field_sep, record_sep=record_sep)
+    files = file_numbers(parsed)
+    bad = F.struct("record_no", "end_offset", "error", F.col("value").cast("binary").alias("record"))
+    first = reject_report(parsed).groupBy(plain_path(F.col("path")).alias("path")).agg(F.min(bad).alias("_bad"))
+    whole = spark.read.format("binaryFile").load(path).select(plain_path(F.col("path")).alias("path"), "content")
+    whole.join(first, "path").select("path", "content", "_bad.end_offset", "_bad.error", "_bad.record").write.parquet(aside)
+    failed = spark.read.parquet(aside).drop("content")
+    good = parsed.withColumn("path", plain_path(F.col("path"))).join(failed, "path", "left_anti")
+    load_id = store.append(in_write_order(with_timestamp(exact_cells(good, spec, strip_until), ts), files), table=table)
+    written = store.versions(table).filter(F.col("load_id") == load_id).groupBy("arrival").agg(F.count(F.lit(1)).alias("_cells"))
+    return files.join(written, "arrival", "left").join(failed, "path", "left").select(
+        "path", F.col("error").isNull().alias("loaded"), F.coalesce("_cells", F.lit(0)).cast("long").alias("cells"),
+        "end_offset", "error", "record",
+    )
+
+
 def import_text(
     spark: SparkSession,
     path: str,
@@ -105,6 +168,7 @@ def import_text(
     source_format: str | None = None,
     source_options: dict | None = None,
     mapper: Mapper | None = None,
+    keep_offsets: bool = False,
 ) -> TextImport:
     """Import the text files under ``path`` into ``table`` of ``store``, or as bulk files.
 
@@ -118,6 +182,8 @@ def import_text(
     fail the load.  Of one cell in several files, the file whose name comes
     last wins, then the later record, as long as the mapper hands on ``path``,
     ``block`` and ``place``.  Keys and values are stored byte for byte.
+    ``keep_offsets`` stores as ``file_id`` of a cell the offset where its record
+    ends in the file, for one more shuffle of the records.
     """
     check_separators(field_sep, record_sep if source == SEPARATOR else None, strip_until)
     spec = ColumnSpec.parse(columns)
@@ -140,6 +206,7 @@ def import_text(
         source_format=source_format,
         source_options=source_options,
     )
+    files, placed = file_numbers(parsed), by_end_offset if keep_offsets else (lambda records: records)
     where = F.concat(F.col("path"), F.lit(": "), stored_text(F.col("value")))
 
     def cells_of(records: DataFrame) -> DataFrame:
@@ -149,8 +216,7 @@ def import_text(
             texts = {"value": stored_text(F.col("value")), "fields": fields, "row_key": F.get(fields, spec.key_index)}
             cells = mapper(good.withColumns(texts))
         else:
-            cells = to_cells(good, spec, as_bytes_text(strip_until), keep=["path", "block", "place"])
-            cells = cells.withColumns({c: stored_text(F.col(c)) for c in ("row_key", "value")})
+            cells = exact_cells(good, spec, strip_until)
         # File and position order the versions of one cell that one load writes.
         order = [c for c in ("path", "block", "place", "error") if c in cells.columns]
         return with_timestamp(cells, ts).select("row_key", "family", "qualifier", "ts", "value", *order)
@@ -161,16 +227,10 @@ def import_text(
             cells = (fail_on_bad_records(cells) if on_bad == "fail" else skip_bad_records(cells)).drop("error")
         if not {"path", "block", "place"} <= set(cells.columns):
             return cells.drop("path", "block", "place")
-        # Local files are listed as file:///a and read as file:/a.
-        files = sorted(re.sub("^file:/+", "file:/", name) for name in parsed.inputFiles())
-        names = spark.createDataFrame([(name, k) for k, name in enumerate(files)], "path STRING, arrival BIGINT")
-        cells = cells.withColumn("path", F.regexp_replace("path", "^file:/+", "file:/")).join(names, "path", "left")
-        # The low 33 bits of a place count the rows of the task that read the block.
-        row = F.col("place").bitwiseAND(F.lit((1 << 33) - 1)).cast("int")
-        return cells.withColumn("record_no", row).withColumnRenamed("block", "file_id").drop("path", "place")
+        return in_write_order(cells, files)
 
     if bulk_output is not None:
-        cells = cells_of(parsed)
+        cells = cells_of(placed(parsed))
         write_bulk(accepted(cells), bulk_output)
         totals = parsed.agg(F.count(F.lit(1)).alias("records"), F.count("error").alias("bad")).first()
         refused = cells.filter("error is not null").count() if "error" in cells.columns else 0
@@ -181,10 +241,10 @@ def import_text(
         seen = Observation("records")
         written = Observation("cells")
         observed = parsed.observe(seen, F.count(F.lit(1)).alias("records"), F.count("error").alias("bad"))
-        cells = cells_of(observed)
+        cells = cells_of(placed(observed))
         refused = F.count("error") if "error" in cells.columns else F.lit(0) * F.count(F.lit(1))
         cells = cells.observe(written, F.count(F.lit(1)).alias("rows"), refused.alias("refused"))
         load_id = store.append(accepted(cells), table=table)
         records, bad = seen.get["records"], seen.get["bad"] + written.get["refused"]
         n_cells = written.get["rows"] - written.get["refused"]
-    return TextImport(records, records - bad, bad, n_cells, load_id, reject_report(parsed))
+    return TextImport(records, records - bad, bad, n_cells, load_id, reject_report(parsed), files)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellar.functions.spec import SpecError
-from cellar.plans.text_import import import_text
+from cellar.plans.text_import import import_or_set_aside, import_text
 from cellar.sources.records import locate_records, scan_records
 from cellar.tables import CellTables, read_bulk
 
@@ -219,3 +219,16 @@ def test_keys_and_values_keep_bytes_that_are_not_utf8(spark, store, scratch):
                 strip_until="=", ts=1)
     rows = store.scan("t").select(F.col("row_key").cast("binary"), F.col("value").cast("binary")).collect()
     assert {bytes(k): bytes(v) for k, v in rows} == {b"k\xfe": b"\xe9=", b"\xc3\xa9": b"\xff"}
+
+
+def test_files_with_a_bad_record_are_set_aside_whole(spark, store, scratch):
+    # Made up for the test: a clean file, one with two bad records, an empty one.
+    bodies = {"a": b"k$1#j$2#", "b": b"i$3##h$4$5\xff#", "c": b""}
+    for name, body in bodies.items():
+        Path(scratch, f"{name}.dat").write_bytes(body)
+    report = import_or_set_aside(spark, f"{scratch}/*.dat", "HBASE_ROW_KEY,cf:a", f"{scratch}/aside", store=store, table="t",
+                                 field_sep="$", record_sep="#", ts=1)
+    rows = {r["path"][-5]: tuple(r)[1:] for r in report.collect()}
+    assert rows == {"a": (True, 2, None, None, None), "b": (False, 0, 5, "No delimiter", b""), "c": (True, 0, None, None, None)}
+    assert current_values(store, "t") == {"k": ["1"], "j": ["2"]}
+    assert [bytes(r["content"]) for r in spark.read.parquet(f"{scratch}/aside").collect()] == [bodies["b"]]

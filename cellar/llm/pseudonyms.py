@@ -82,6 +82,8 @@ class Pseudonyms:
         r")",
         re.ASCII,
     )
+    #: Social security numbers that can exist: no part is all zeros, and the first is neither 666 nor 900 or more.
+    ISSUABLE = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", re.ASCII)
     KINDS = ("email", "ip", "date", "phone", "ssn", "number")
 
     def __init__(self, key: bytes, back: bool = False):
@@ -132,7 +134,13 @@ class Pseudonyms:
         return self.characters("phone", text, keep=2 if text[0] == "+" else 0)
 
     def ssn(self, text: str) -> str | None:
-        return None if text[:3] in ("000", "666") or text[0] == "9" and text[:3] == "900" else self.characters("ssn", text)
+        """Issuable numbers are permuted among themselves; others are left alone."""
+        if not self.ISSUABLE.fullmatch(text):
+            return None
+        text = self.characters("ssn", text)
+        while not self.ISSUABLE.fullmatch(text):
+            text = self.characters("ssn", text)
+        return text
 
     def number(self, text: str) -> str | None:
         """Card numbers keep a right check digit; other long numbers are left alone."""
@@ -181,5 +189,3 @@ def pseudonymise(
 
     schema = "doc_id long, text string, " + ", ".join(f"n_{kind} int" for kind in Pseudonyms.KINDS)
     return map_rows(id_and_text(docs, id_col, text_col), schema, make)
-
-

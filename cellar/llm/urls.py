@@ -132,5 +132,3 @@ def filter_urls(
     cut = best_cut(judged.filter("verdict is not null and unseen"))
     by_model = F.when(F.col("score") >= cut, "allow").otherwise("block")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", by_model).alias("verdict"), "score")
-
-

@@ -81,6 +81,16 @@ def test_pseudonyms_keep_formats_links_and_can_be_turned_back(spark):
     assert Pseudonyms(b"other").replace(text)[0] != rows[1].text
 
 
+def test_every_social_security_number_can_be_restored():
+    # Made-up numbers; the last three cannot be issued.
+    names, back = Pseudonyms(b"key"), Pseudonyms(b"key", back=True)
+    for k in range(2000):
+        text = f"{100 + k % 500}-{1 + k % 99:02}-{1 + k:04}"
+        new = names.ssn(text)
+        assert new != text and Pseudonyms.ISSUABLE.fullmatch(new) and back.ssn(new) == text
+    assert [names.ssn(x) for x in ("000-12-3456", "666-12-3456", "912-12-3456")] == [None] * 3
+
+
 def test_url_rules_and_model(spark):
     cases = {
         "http://A.Example.ORG/es/1": ("example.org/es/", "block"), "https://example.org/en/12?x": ("example.org/en/1", "block"),

@@ -335,13 +335,19 @@ def fail_on_bad_records(t: LoadTables) -> DataFrame:
     return files.select("file_id", (F.col("n_bad") > 0).alias("failed"), "first_bad_record", "first_error")
 
 
-def reject_report(t: LoadTables) -> DataFrame:
+def reject_report(t: LoadTables, refused: DataFrame | None = None) -> DataFrame:
     """Every bad record of skip-mode files with its byte range, reason and text.
 
+    ``refused`` adds records that parsed well but were turned down later:
+    ``file_id``, ``record_no`` and ``error``, one row each.
+
     Offsets need every record's length, so all records pass through one
     window keyed by file, but only bad records carry their text into it.
     """
     recs = scan_valid_records(t, with_ends=True).filter(F.col("policy") == SKIP)
+    if refused is not None:
+        later = refused.withColumnRenamed("error", "_refused")
+        recs = recs.join(later, ["file_id", "record_no"], "left").withColumn("error", F.coalesce("error", "_refused"))
     bad = F.col("error").isNotNull()
     recs = recs.select(
         "file_id",

@@ -21,7 +21,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellar.functions.joins import bounded_broadcast
 from cellar.functions.text import after_marker
 from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
@@ -29,10 +28,7 @@ from cellar.plans.loads import LoadTables
 Mapper = Callable[[DataFrame], DataFrame]
 
 UNLABELLED = "Unlabelled field"
-
-# Per-file rows (settings, failed strict files, rejected records) are few
-# compared to cells; they are broadcast only while they stay under this many.
-MAX_BROADCAST_FILES = 1_000_000
+NO_REVISION = "No revision line"
 
 
 def labelled_fields(records: DataFrame) -> DataFrame:
@@ -75,35 +71,53 @@ def labelled_fields(records: DataFrame) -> DataFrame:
     ).select("file_id", "record_no", "row_key", "family", F.col("q").alias("qualifier"), F.col("v").alias("value"), "error")
 
 
+def linked_titles(records: DataFrame) -> DataFrame:
+    """One cell ``m:<title>`` for every distinct title that a revision record links to.
+
+    The record's key is its line ``REVISION page revision title time editor
+    editor-id``; the cell gets the title as its key and the revision as its
+    value.  Linked titles stand in the field of ``m:main``, separated by spaces.
+    A record with any other key line is refused, one without links gives no cell.
+    """
+    key = F.split("row_key", " ", -1)
+    sound = (F.size(key) == 7) & (F.get(key, 0) == "REVISION") & ~F.array_contains(key, "")
+    main = F.get(F.filter("entries", lambda e: (e["family"] == "m") & (e["qualifier"] == "main")), 0)["position"]
+    text = F.get(F.col("fields"), main)
+    text = F.when(F.col("strip_until").isNull(), text).otherwise(after_marker(text, F.col("strip_until")))
+    titles = F.array_remove(F.array_distinct(F.split(F.coalesce(text, F.lit("")), " ", -1)), "")
+    refused = F.array(F.lit(None).cast("string"))
+    return records.select(
+        "file_id", "record_no", F.get(key, 3).alias("row_key"), F.lit("m").alias("family"), F.get(key, 2).alias("value"),
+        F.when(~sound, F.lit(NO_REVISION)).alias("error"), F.explode(F.when(sound, titles).otherwise(refused)).alias("qualifier"),
+    )
+
+
+def mapped_cells(records: DataFrame, mapper: Mapper) -> DataFrame:
+    """What the mapper makes of the good records, with ``error`` also where it refuses none."""
+    mapped = mapper(records.filter(F.col("error").isNull()))
+    return mapped if "error" in mapped.columns else mapped.withColumn("error", F.lit(None).cast("string"))
+
+
+def refused_records(records: DataFrame, mapper: Mapper) -> DataFrame:
+    """``file_id``, ``record_no`` and ``error`` of every record that the mapper refuses."""
+    refused = mapped_cells(records, mapper).filter(F.col("error").isNotNull())
+    return refused.groupBy("file_id", "record_no").agg(F.min("error").alias("error"))
+
+
 def import_with_mapper(t: LoadTables, mapper: Mapper) -> DataFrame:
     """Cells the import writes when ``mapper`` builds them, with the usual stamp and policy.
 
     Columns: ``table_name``, ``file_id``, ``record_no``, ``row_key``,
-    ``family``, ``qualifier``, ``ts``, ``value``.
+    ``family``, ``qualifier``, ``ts``, ``value``, ``arrival``.
     """
     records = L.scan_valid_records(t).filter(F.col("bulk_output").isNull())
-    mapped = mapper(records.filter(F.col("error").isNull()))
-    if "error" not in mapped.columns:
-        mapped = mapped.withColumn("error", F.lit(None).cast("string"))
-    files = L.valid_files(t).filter(F.col("bulk_output").isNull()).select("file_id", "target", "ts", "policy")
-    strict = files.filter(F.col("policy") == L.FAIL).select("file_id")
-    few_strict = strict.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES
-    # A strict file fails on any bad record, found by the parse or by the mapper;
-    # failed files are a subset of strict files, whose count bounds them.
-    parse_bad = records.filter(F.col("error").isNotNull()).select("file_id")
-    mapper_bad = mapped.filter(F.col("error").isNotNull()).select("file_id")
-    failed = parse_bad.unionByName(mapper_bad).join(F.broadcast(strict) if few_strict else strict, "file_id", "left_semi")
-    failed = failed.distinct()
-    if few_strict:
-        failed = F.broadcast(failed)
-    # Per-file settings are one narrow row per file, broadcast only while
-    # their count stays under the bound.
-    cells = (
-        mapped.filter(F.col("error").isNull())
-        .join(failed, "file_id", "left_anti")
-        .join(bounded_broadcast(files, MAX_BROADCAST_FILES), "file_id")
-    )
-    return cells.select(
+    files = L.valid_files(t).filter(F.col("bulk_output").isNull()).select("file_id", "target", "ts", "arrival")
+    # A strict file fails on any bad record, found by the parse or by the mapper; only strict files are read for it.
+    strict = records.filter(F.col("policy") == L.FAIL)
+    parse_bad = strict.filter(F.col("error").isNotNull()).select("file_id")
+    failed = parse_bad.unionByName(refused_records(strict, mapper).select("file_id")).distinct()
+    cells = mapped_cells(records, mapper).filter(F.col("error").isNull()).join(failed, "file_id", "left_anti")
+    return cells.join(files, "file_id").select(
         F.col("target").alias("table_name"),
         "file_id",
         F.col("record_no").cast("int"),
@@ -112,19 +126,22 @@ def import_with_mapper(t: LoadTables, mapper: Mapper) -> DataFrame:
         "qualifier",
         "ts",
         "value",
+        "arrival",
     )
 
 
 def mapper_bad_counts(t: LoadTables, mapper: Mapper) -> DataFrame:
     """Bad records per skip-mode setting when ``mapper`` may reject records too."""
     records = L.scan_valid_records(t).filter(F.col("bulk_output").isNull() & (F.col("policy") == L.SKIP))
-    mapped = mapper(records.filter(F.col("error").isNull()))
-    parse_bad = records.filter(F.col("error").isNotNull()).select("spec_id", "file_id", "record_no")
-    if "error" in mapped.columns:
-        specs = records.select("file_id", "spec_id").distinct()
-        mapper_bad = mapped.filter(F.col("error").isNotNull()).select("file_id", "record_no").distinct()
-        parse_bad = parse_bad.unionByName(mapper_bad.join(specs, "file_id"))
-    counts = parse_bad.groupBy("spec_id").agg(F.count(F.lit(1)).alias("bad_records"))
+    parse_bad = records.filter(F.col("error").isNotNull()).select("spec_id")
+    mapper_bad = refused_records(records, mapper).join(t.text_files.select("file_id", "spec_id"), "file_id").select("spec_id")
+    counts = parse_bad.unionByName(mapper_bad).groupBy("spec_id").agg(F.count(F.lit(1)).alias("bad_records"))
     skip_specs = t.valid_specs().filter(L.policy(F.col("on_bad")) == L.SKIP).select("spec_id")
     out = skip_specs.join(counts, "spec_id", "left")
     return out.select("spec_id", F.coalesce("bad_records", F.lit(0)).cast("long").alias("bad_records"))
+
+
+def mapper_reject_report(t: LoadTables, mapper: Mapper) -> DataFrame:
+    """The reject report with the records that ``mapper`` refuses, each with its position and reason."""
+    records = L.scan_valid_records(t).filter(F.col("bulk_output").isNull() & (F.col("policy") == L.SKIP))
+    return L.reject_report(t, refused_records(records, mapper))

@@ -277,6 +277,21 @@ IMPORT_STRICT_SQL = (
     + "\nSELECT file_id, record_no, row_key, family, qualifier, ts, value FROM written WHERE policy = 'fail'"
 )
 
+IMPORT_WIKI_LINKS_SQL = (
+    "WITH"
+    + _CLASSIFIED
+    + r""",
+revisions AS (
+    SELECT file_id, record_no, ts, value AS links, string_split(row_key, ' ') AS line
+    FROM written WHERE spec_id = 1 AND family = 'm' AND qualifier = 'main'
+),
+links AS (
+    SELECT DISTINCT file_id, record_no, line[4] AS row_key, unnest(string_split(links, ' ')) AS qualifier, ts, line[3] AS value
+    FROM revisions WHERE len(line) = 7 AND line[1] = 'REVISION' AND NOT list_contains(line, '')
+)
+SELECT file_id, record_no, row_key, 'm' AS family, qualifier, ts, value FROM links WHERE qualifier <> ''"""
+)
+
 IMPORT_JOB_COUNTS_SQL = (
     "WITH"
     + _CLASSIFIED

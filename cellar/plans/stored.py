@@ -23,6 +23,7 @@ from cellar.functions.workspace import fresh_folder
 from cellar.operators.versions import current_cells, newest_versions
 from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
+from cellar.plans.mappers import Mapper, import_with_mapper, linked_titles, mapper_bad_counts, mapper_reject_report
 from cellar.tables import BULK_SCHEMA, CELL_COLS, CellTables, read_bulk, read_dump, write_bulk
 
 BULK_ORDER = ("ts", "arrival", "file_id", "record_no", "value")
@@ -80,6 +81,22 @@ def import_files(t: LoadTables, store: CellTables, bulk_root: str | None = None)
     )
 
 
+@dataclass(frozen=True)
+class MappedImport:
+    load_id: int
+    #: Bad records of every skip-mode setting, those the mapper refused among them.
+    bad_records: DataFrame
+    rejects: DataFrame
+
+
+def import_mapped_files(t: LoadTables, store: CellTables, mapper: Mapper) -> MappedImport:
+    """Run the import job into ``store`` with ``mapper`` in place of the record-to-cells step."""
+    load_id = store.next_load_id()
+    load = F.lit(load_id).cast("long").alias("load_id")
+    store.append(import_with_mapper(t, mapper).select("*", load), load_id=load_id)
+    return MappedImport(load_id, mapper_bad_counts(t, mapper), mapper_reject_report(t, mapper))
+
+
 def stored_tables(spark: SparkSession, t: LoadTables, root: str) -> CellTables:
     """A store holding the declared tables and the stored versions of ``t.table_cells``.
 
@@ -138,6 +155,16 @@ def import_strict(spark: SparkSession, folder: str) -> DataFrame:
     return store.versions().select("file_id", "record_no", "row_key", "family", "qualifier", "ts", "value")
 
 
+def import_wiki_links(spark: SparkSession, folder: str, spec_id: int = 1) -> DataFrame:
+    """Import the links between wiki pages from the revision files of one setting, and read back every written cell."""
+    t = _t(spark, folder)
+    t = t.with_files(t.text_files.filter(F.col("spec_id") == spec_id))
+    store = CellTables(spark, fresh_folder(spark, "links"))
+    store.create_many(t.table_families)
+    import_mapped_files(t, store, linked_titles)
+    return store.versions().select("file_id", "record_no", "row_key", "family", "qualifier", "ts", "value")
+
+
 def compact_tables(spark: SparkSession, folder: str, versions: int = 3) -> DataFrame:
     """Write the stored tables anew with the newest versions of each cell, and read them back."""
     path = fresh_folder(spark, "compact")

@@ -340,5 +340,4 @@ def stream_row_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_with_custom_mapper(spark: SparkSession, folder: str) -> DataFrame:
     """Import where a user mapper turns records into cells (labelled fields keep their own names)."""
-    return import_with_mapper(LoadTables.read(spark, folder), labelled_fields)
-
+    return import_with_mapper(LoadTables.read(spark, folder), labelled_fields).drop("arrival")

@@ -17,6 +17,7 @@ CASES = {
     "import_bulk_output": (S.import_bulk_output, R.IMPORT_BULK_OUTPUT_SQL),
     "bulk_output_read_back": (S.bulk_output_read_back, R.BULK_OUTPUT_READ_BACK_SQL),
     "import_strict": (S.import_strict, R.IMPORT_STRICT_SQL),
+    "import_wiki_links": (S.import_wiki_links, R.IMPORT_WIKI_LINKS_SQL),
     "compact_tables": (S.compact_tables, R.COMPACT_TABLES_SQL),
     "load_bulk_output": (S.load_bulk_output, R.LOAD_BULK_OUTPUT_SQL),
     "copy_table": (S.copy_table, R.COPY_TABLE_SQL),
@@ -89,3 +90,37 @@ def test_mapper_counter_adds_mapper_rejects_to_parse_errors(spark, folders):
     for spec_id, n in parse.items():
         if spec_id not in bulk:
             assert with_mapper[spec_id] >= n
+
+
+def test_links_of_revisions_with_refused_records(spark, scratch):
+    from datetime import datetime
+
+    from cellar.plans.loads import LoadTables
+    from cellar.plans.mappers import linked_titles
+    from cellar.tables import CellTables
+
+    # Made-up revisions: a page with repeated links, one without links, one without its editor, and a lone line.
+    good = "REVISION 7 70 Oak_Tree 2026-02-01T00:00:00Z ann 5\nMAIN Elm  Ash Elm"
+    bare = "REVISION 8 80 Ash 2026-02-01T00:00:00Z ann 5\nMAIN"
+    refused = "REVISION 9 90 Elm 2026-02-01T00:00:00Z\nMAIN Oak_Tree"
+    body, at = "\n\n".join([good, bare, refused, "lone"]), datetime(2026, 2, 1)
+    t = LoadTables(
+        spark.createDataFrame([(1, 1, "/in/a", body, at, at)], "file_id long, spec_id long, path string, body string, written_at timestamp_ntz, arrived_at timestamp_ntz"),
+        spark.createDataFrame(
+            [(1, "pages", "HBASE_ROW_KEY,m:main", "\n", "\n\n", " ", "skip", 5, None, "separator")],
+            "spec_id long, target string, columns string, field_sep string, record_sep string, strip_until string, "
+            "on_bad string, stamp_ts long, bulk_output string, source string",
+        ),
+        spark.createDataFrame([("pages", "m", at)], "table_name string, family string, created_at timestamp_ntz"),
+    )
+    store = CellTables(spark, f"{scratch}/tables")
+    store.create_many(t.table_families)
+    done = S.import_mapped_files(t, store, linked_titles)
+    cells = {(r["record_no"], r["row_key"], r["family"], r["qualifier"], r["ts"], r["value"]) for r in store.versions().collect()}
+    assert cells == {(0, "Oak_Tree", "m", "Elm", 5, "70"), (0, "Oak_Tree", "m", "Ash", 5, "70")}
+    assert [tuple(r) for r in done.bad_records.collect()] == [(1, 2)]
+    start = len(good) + len(bare) + 4
+    assert sorted(tuple(r) for r in done.rejects.collect()) == [
+        (1, "/in/a", 2, start, start + len(refused) + 2, "No revision line", refused),
+        (1, "/in/a", 3, start + len(refused) + 2, len(body), "No delimiter", "lone"),
+    ]

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Text bytes that a broadcast side may hold; as rows in memory they take a few times more.
+BROADCAST_BYTES = 32 << 20
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast only when it has at most ``max_rows`` rows.
 
-    The count is checked with a cheap limited job before the join is
-    planned.  A larger side is returned unmarked and Spark joins it with a
-    shuffle, so a side that grows with the data can never be broadcast by
-    accident.
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether all rows of ``df``, written as JSON, take at most ``max_bytes``; one aggregate over it."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("size")).first()["size"]
+    return (size or 0) <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast only when its measured size is at most ``max_bytes``.
+
+    A larger side is returned unmarked and Spark joins it with a shuffle, so a
+    side that grows with the data, in rows or in their length, is never
+    broadcast by accident.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellar.functions.joins import fits_broadcast
 from cellar.functions.workspace import checkpoint_root
 
 CELL_KEY = ("table_name", "row_key", "family", "qualifier")
@@ -90,18 +91,15 @@ def pivot_family(current: DataFrame, family: str, qualifiers: Sequence[str], key
     return current.groupBy(key).agg(*cols)
 
 
-def restrict_to_keys(
-    cells: DataFrame, keys: DataFrame, on: Sequence[str] = ("table_name", "row_key"), max_broadcast_rows: int = 1_000_000
-) -> DataFrame:
+def restrict_to_keys(cells: DataFrame, keys: DataFrame, on: Sequence[str] = ("table_name", "row_key")) -> DataFrame:
     """Cells whose ``on`` columns appear in ``keys``, before any version is resolved.
 
     The requested keys are deduplicated first.  They are broadcast only when
-    the number of requests (which bounds the distinct keys, and is counted
-    without a shuffle) is proven small; otherwise both sides are shuffled.
+    the requests' keys, which bound the distinct ones and are measured without
+    a shuffle, take few bytes; otherwise both sides are shuffled.
     """
-    wanted = keys.select(*on).distinct()
-    if keys.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        wanted = F.broadcast(wanted)
+    requested = keys.select(*on)
+    wanted = F.broadcast(requested.distinct()) if fits_broadcast(requested) else requested.distinct()
     return cells.join(wanted, list(on), "left_semi")
 
 

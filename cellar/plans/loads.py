@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.joins import bounded_broadcast
+from cellar.functions.joins import bounded_broadcast, fits_broadcast
 from cellar.functions.text import (
     LINE_BREAK_PATTERN,
     drop_final_empty,
@@ -36,10 +36,6 @@ from cellar.operators.versions import CELL_KEY, current_cells, group_cells
 from cellar.plans.specs import checked_specs, parse_column_specs
 from cellar.sources.records import split_records, with_offsets
 
-# Settings are configuration; a settings table larger than this is joined
-# with a shuffle instead of being broadcast.
-MAX_BROADCAST_SPECS = 100_000
-
 SKIP = "skip"
 FAIL = "fail"
 LINES = "lines"
@@ -123,9 +119,9 @@ class LoadTables:
         return self.checked_specs().filter(F.col("valid"))
 
     def specs_small(self) -> bool:
-        """Whether the settings table is small enough to broadcast; every settings frame has at most its rows."""
+        """Whether the settings take few enough bytes to broadcast; every settings frame is derived from them."""
         if self._specs_small is None:
-            self._specs_small = self.load_specs.limit(MAX_BROADCAST_SPECS + 1).count() <= MAX_BROADCAST_SPECS
+            self._specs_small = fits_broadcast(self.load_specs)
         return self._specs_small
 
 
@@ -567,7 +563,7 @@ def import_change_set(t: LoadTables) -> DataFrame:
 # ---------------------------------------------------------------- delivery and skew reports
 
 
-def repeat_deliveries(t: LoadTables, max_broadcast_groups: int = 1_000_000) -> DataFrame:
+def repeat_deliveries(t: LoadTables) -> DataFrame:
     """Delivered files that repeat an earlier delivery: same setting, text and write time.
 
     One row per repeat: ``file_id``, ``first_file_id`` (the earliest arrival,
@@ -575,7 +571,7 @@ def repeat_deliveries(t: LoadTables, max_broadcast_groups: int = 1_000_000) -> D
     arrival.  A text is identified by its SHA-256 digest and byte length, so
     only narrow rows are shuffled, never the texts.  The first copy of each
     group comes from a partial ``min`` aggregate, and the per-group firsts are
-    broadcast when their count is proven small, so even a group of copies
+    broadcast when their size is proven small, so even a group of copies
     holding a large share of all deliveries is never gathered in one task.
     """
     files = t.text_files.select(
@@ -591,7 +587,7 @@ def repeat_deliveries(t: LoadTables, max_broadcast_groups: int = 1_000_000) -> D
     firsts = first.select(
         *group, F.col("_first.file_id").alias("first_file_id"), F.col("_first.arrived_at").alias("_first_at")
     )
-    joined = files.join(bounded_broadcast(firsts, max_broadcast_groups), group)
+    joined = files.join(bounded_broadcast(firsts), group)
     joined = joined.filter(F.col("file_id") != F.col("first_file_id"))
     ntz = _is_ntz(t.text_files, "arrived_at")
     delay = epoch_millis_utc(F.col("arrived_at"), ntz) - epoch_millis_utc(F.col("_first_at"), ntz)

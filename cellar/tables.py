@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.functions.joins import BROADCAST_BYTES
 from cellar.operators.versions import current_cells, group_cells, wide_rows
 
 CATALOG_SCHEMA = (
@@ -48,10 +49,6 @@ CELL_COLS = ["row_key", "family", "qualifier", "ts", "value"]
 ORDER_COLS = ["load_id", "arrival", "file_id", "record_no"]
 DUMP_SCHEMA = "row_key STRING, qualifier STRING, ts BIGINT, value STRING, family STRING"
 
-# Catalog rows are metadata, one per declared family; more than this many
-# is treated as data and joined without broadcast.
-MAX_BROADCAST_CATALOG = 100_000
-
 
 class TableError(ValueError):
     """A table operation that the store refuses."""
@@ -242,7 +239,8 @@ class CellTables:
     def _targets(self) -> DataFrame:
         rows = [(r["table_name"], r["table_uid"], r["family"]) for r in self._live_rows()]
         targets = self.spark.createDataFrame(rows, "_t STRING, table_uid STRING, _f STRING")
-        return F.broadcast(targets) if len(rows) <= MAX_BROADCAST_CATALOG else targets
+        # Metadata, one short row for each declared family.
+        return F.broadcast(targets) if sum(len(text) for row in rows for text in row) <= BROADCAST_BYTES else targets
 
     def stored_rows(self, cells: DataFrame, load_id: int, table: str | None = None) -> DataFrame:
         """Shape cells into stored rows, resolving each table to its live generation.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from cellar.functions.joins import fits_broadcast
 from cellar.plans import loads as L
 from cellar.plans import queries as Q
 from cellar.plans.loads import LoadTables
@@ -57,3 +58,8 @@ def test_offsets_shuffle_only_narrow_columns(spark, folders):
     exchange = [line for line in text.split("\n") if "Exchange hashpartitioning" in line]
     assert len(exchange) == 1
     assert "value" not in exchange[0].split("[", 1)[0]
+
+
+def test_broadcast_sides_are_measured_in_bytes(spark):
+    rows = spark.createDataFrame([("k" * 1000, None), (None, 1)], "row_key STRING, n INT")
+    assert fits_broadcast(rows, 1100) and not fits_broadcast(rows, 1000) and fits_broadcast(rows.limit(0), 0)

@@ -23,7 +23,8 @@ batches stores the same versions in the same order.
 from __future__ import annotations
 
 import time
-from pyspark.sql import DataFrame, SparkSession
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,7 +38,7 @@ from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
 from cellar.plans.mappers import import_with_mapper, labelled_fields
 from cellar.plans.stored import stored_tables
-from cellar.sources.records import split_records
+from cellar.sources.records import LATIN1, as_bytes_text, split_records, stored_text
 from cellar.tables import CELL_COLS, CellTables
 
 
@@ -90,23 +91,44 @@ def start_import(
     return _sink(rows, store.stream_sink(name), checkpoint, ("table_uid", "family"), once)
 
 
-def landed_text_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+LANDED_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
+def landed_text_files(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    arrival: Column | None = None,
+    number: Column | None = None,
+) -> DataFrame:
     """Raw text files landing under ``folder``, as a stream of whole files.
 
-    One row per file: ``path``, ``arrival`` (its modification time, epoch
-    microseconds) and ``body``.
+    One row per file: ``path``, ``arrival`` (epoch microseconds), ``file_id``
+    and ``body`` with one character for each byte, so no byte is lost.
+    ``arrival`` and ``number`` take the first two from ``path``, for producers
+    that name files by time and number; else they are the file's modification
+    time and a hash of its path.  A file must fit in a row (2 GB).
     """
-    reader = spark.readStream
+    reader = spark.readStream.format("binaryFile").schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(folder, wholetext=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("path"),
-        epoch_micros_utc(F.col("_metadata.file_modification_time"), is_ntz=False).alias("arrival"),
-        F.col("value").alias("body"),
+    modified = epoch_micros_utc(F.col("modificationTime"), is_ntz=False)
+    return reader.load(folder).select(
+        "path",
+        (modified if arrival is None else arrival).cast("long").alias("arrival"),
+        (F.xxhash64("path") if number is None else number).cast("long").alias("file_id"),
+        F.decode("content", LATIN1).alias("body"),
     )
 
 
+def landed_records(files: DataFrame, spec: ColumnSpec, field_sep: str, record_sep: str, lines: bool = False) -> DataFrame:
+    """Classified records of landed files, still with one character for each byte."""
+    sep = None if lines else as_bytes_text(record_sep)
+    records = split_records(files, record_sep=sep, lines=lines, keep=["path", "arrival", "file_id"])
+    parsed = classify_records(split_fields(records, as_bytes_text(field_sep)), spec.width, spec.key_index)
+    return with_row_key(parsed, spec.key_index)
+
+
 def start_text_import(
     spark: SparkSession,
     folder: str,
@@ -124,49 +146,75 @@ def start_text_import(
     name: str = "text-import",
     once: bool = True,
     max_files_per_trigger: int | None = None,
+    arrival: Column | None = None,
+    number: Column | None = None,
 ) -> StreamingQuery:
-    """Import raw text files into ``table`` of ``store`` as they land, exactly once.
+    """Import raw text files into ``table`` of ``store`` as they land, exactly once and byte for byte.
 
     The setting is checked before the stream starts.  Every file is one load,
-    ordered by its modification time; its cells get the version ``ts``, or
-    the file's modification time in milliseconds.  In skip mode bad records
-    are dropped; in strict mode (``on_bad="fail"``) a file holding a bad
-    record writes nothing, and the stream goes on with the next files.
+    ordered by its arrival, then its number (see ``landed_text_files``); its
+    cells get the version ``ts``, or the arrival in milliseconds.  In skip mode
+    bad records are dropped; in strict mode (``on_bad="fail"``) a file holding
+    a bad record writes nothing, and the stream goes on with the next files.
+    ``start_text_rejects`` reports the bad records.
     """
     check_separators(field_sep, None if lines else record_sep, strip_until)
     spec = ColumnSpec.parse(columns).check(set(store.families(table)))
-    files = landed_text_files(spark, folder, max_files_per_trigger)
+    files = landed_text_files(spark, folder, max_files_per_trigger, arrival, number)
     if on_bad == "fail":
-        pattern = F.lit(LINE_BREAK_PATTERN) if lines else literal_pattern(record_sep)
+        pattern = F.lit(LINE_BREAK_PATTERN) if lines else literal_pattern(as_bytes_text(record_sep))
         pieces = drop_final_empty(F.split(F.col("body"), pattern, -1))
 
         def is_bad(record):
-            return record_error(F.size(split_literal(record, field_sep)), spec.width, spec.key_index).isNotNull()
+            n_fields = F.size(split_literal(record, as_bytes_text(field_sep)))
+            return record_error(n_fields, spec.width, spec.key_index).isNotNull()
 
         files = files.filter(~F.exists(pieces, is_bad))
-    records = split_records(files, record_sep=None if lines else record_sep, lines=lines, keep=["path", "arrival"])
-    parsed = with_row_key(classify_records(split_fields(records, field_sep), spec.width, spec.key_index), spec.key_index)
-    cells = cell_array(F.col("fields"), value_entries(spec), strip_until)
+    parsed = landed_records(files, spec, field_sep, record_sep, lines)
+    cells = cell_array(F.col("fields"), value_entries(spec), as_bytes_text(strip_until))
     none = F.array().cast(f"array<{CELL_TYPE}>")
     out = parsed.select(
-        "path", "arrival", "record_no", "row_key", F.inline(F.when(F.col("error").isNull(), cells).otherwise(none))
+        "arrival", "file_id", "record_no", "row_key", F.inline(F.when(F.col("error").isNull(), cells).otherwise(none))
     )
     stamp = F.lit(ts).cast("long") if ts is not None else F.floor(F.col("arrival") / 1000).cast("long")
     rows = out.select(
         F.lit(table).alias("table_name"),
-        "row_key",
+        stored_text(F.col("row_key")).alias("row_key"),
         "family",
         "qualifier",
         stamp.alias("ts"),
-        "value",
+        stored_text(F.col("value")).alias("value"),
         F.col("arrival").alias("load_id"),
         "arrival",
-        F.xxhash64("path").alias("file_id"),
+        "file_id",
         "record_no",
     )
     return _sink(store.stored_rows(rows, load_id=0), store.stream_sink(name), checkpoint, ("table_uid", "family"), once)
 
 
+def start_text_rejects(
+    spark: SparkSession,
+    folder: str,
+    columns: str,
+    out: str,
+    checkpoint: str,
+    *,
+    field_sep: str = "\t",
+    record_sep: str = "\n",
+    lines: bool = False,
+    once: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Write the bad records of raw text files as they land, each once, to the Parquet folder ``out``.
+
+    Columns: ``path``, ``record_no``, ``error``, ``value``; their number is the count of bad records so far.
+    """
+    check_separators(field_sep, None if lines else record_sep, None)
+    files = landed_text_files(spark, folder, max_files_per_trigger)
+    bad = landed_records(files, ColumnSpec.parse(columns).check(), field_sep, record_sep, lines).filter("error is not null")
+    return _sink(bad.select("path", "record_no", "error", stored_text(F.col("value")).alias("value")), out, checkpoint, once=once)
+
+
 def start_job_counts(
     files: DataFrame, settings: LoadTables, out: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:

@@ -96,3 +96,30 @@ def test_text_files_landing_in_a_folder_are_imported_once(spark, scratch):
     current = {r["row_key"]: r["value"] for r in store.scan("t").collect()}
     assert current == {"k1": "newer", "k2": "two"}
     assert store.versions("t").count() == 3
+
+
+def test_landed_bytes_are_kept_and_bad_records_reported(spark, scratch):
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+
+    from cellar.tables import CellTables
+
+    landing = Path(scratch) / "landing"
+    landing.mkdir()
+    # Made-up deliveries, named by time and number, with bytes that are not UTF-8.
+    (landing / "7000-2.dat").write_bytes(b"k\xfe$new\xff#lone#")
+    (landing / "7000-1.dat").write_bytes(b"k\xfe$old#")
+    store = CellTables(spark, f"{scratch}/store")
+    store.create("t", ["cf"])
+    spec, seps = "HBASE_ROW_KEY,cf:q", {"field_sep": "$", "record_sep": "#"}
+    arrival, number = (F.regexp_extract("path", r"(\d+)-(\d+)\.dat$", k) for k in (1, 2))
+    for _ in range(2):
+        ST._await(ST.start_text_import(
+            spark, str(landing), spec, store, "t", f"{scratch}/ck", arrival=arrival, number=number, **seps
+        ))
+        ST._await(ST.start_text_rejects(spark, str(landing), spec, f"{scratch}/bad", f"{scratch}/ck-bad", **seps))
+    row = store.scan("t").select(F.col("row_key").cast("binary"), "ts", F.col("value").cast("binary")).collect()
+    assert [(bytes(r[0]), r[1], bytes(r[2])) for r in row] == [(b"k\xfe", 7, b"new\xff")]
+    assert store.versions("t").count() == 2
+    assert [tuple(r)[1:] for r in spark.read.parquet(f"{scratch}/bad").collect()] == [(1, "No delimiter", "lone")]

@@ -66,22 +66,38 @@ def check_digit(digits: str) -> int:
     return -(sum(doubled) + sum(map(int, digits[-2::-2]))) % 10
 
 
+def is_card(digits: str) -> bool:
+    return check_digit(digits[:-1]) == int(digits[-1])
+
+
 class Pseudonyms:
     """Finds personal data and replaces it; ``back=True`` restores what was replaced."""
 
     EMAIL = re.compile(r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
     #: Every number or date below holds such a run; most texts hold none and are done after this test.
     RUN = re.compile(r"\d[\d() ./-]{5,}\d", re.ASCII)
+    _IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d|@)"
+    _DATE = r"(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w@-]|[./]\d)"
+    _LOCAL = r"(?:\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w@-])"
+    _SSN = r"\d{3}-\d\d-\d{4}(?![\w@-])"
+    #: Usual card layouts, each ending with the card: no group, 4-4-4-4, 4-6-5 and 4-6-4.
+    _CARD = r"(?:\d{12,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w@]|-\d)"
+    #: A space inside a number, not the one before the next value; of many groups of four, the last four are the card.
+    _SPACE = rf" (?!{_IP}|{_DATE}|{_LOCAL}|{_SSN}|{_CARD}(?![ -]\d{{4}}(?!\d)))"
+    #: With +1, ten digits follow; other countries' numbers have 15 digits at most.
+    _ABROAD = (
+        r"\+(?:1[ ./-]?(?:\(\d{3}\)|\d{3})[ ./-]?\d{3}[ ./-]?\d{4}(?![\w@-])"
+        rf"|\d(?:(?:[()/-]|\.(?! )|{_SPACE}){{0,3}}\d){{6,14}}(?![\w@-]))"
+    )
+    #: Digits in any other groups may be a card too.
+    _GROUPS = rf"\d(?:(?:-|{_SPACE})?\d){{11,18}}(?![\w@-]|\.\d)"
     NUMBER = re.compile(
-        r"(?<![\w.+@-])(?:"
-        r"(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d|@)"
-        r"|(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w@-]|[./]\d)"
-        r"|(?P<phone>\+\d[\d ()./-]{6,20}\d|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w@-])"
-        r"|(?P<ssn>\d{3}-\d\d-\d{4})(?![\w@-])"
-        r"|(?P<number>\d(?:[ -]?\d){11,18})(?![\w@-])"
-        r")",
+        rf"(?<![\w.+@-])(?:(?P<ip>{_IP})|(?P<date>{_DATE})|(?P<phone>{_ABROAD}|{_LOCAL})|(?P<ssn>{_SSN})"
+        rf"|(?P<number>{_CARD}|{_GROUPS}))",
         re.ASCII,
     )
+    CARDS = re.compile(_CARD, re.ASCII), re.compile(_GROUPS, re.ASCII)
+    DIGITS = re.compile(r"\d+", re.ASCII)
     #: Social security numbers that can exist: no part is all zeros, and the first is neither 666 nor 900 or more.
     ISSUABLE = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", re.ASCII)
     KINDS = ("email", "ip", "date", "phone", "ssn", "number")
@@ -142,29 +158,55 @@ class Pseudonyms:
             text = self.characters("ssn", text)
         return text
 
-    def number(self, text: str) -> str | None:
-        """Card numbers keep a right check digit; other long numbers are left alone."""
+    def number(self, text: str, shorter: int = 0) -> str | None:
+        """Card numbers keep a right check digit; other long numbers are left alone.
+
+        If the first ``shorter`` digits are no card number, those of the pseudonym are none either.
+        """
         digits = re.sub(r"\D", "", text)
-        if check_digit(digits[:-1]) != int(digits[-1]):
+        if not is_card(digits):
             return None
         head = self.characters("card", digits[:-1])
+        while shorter and is_card(head[:shorter]):
+            head = self.characters("card", head)
         new = iter(head + str(check_digit(head)))
         return "".join(next(new) if c.isdigit() else c for c in text)
 
+    def card(self, text: str, start: int) -> tuple[int, str | None]:
+        """Where the card number from ``start`` ends, and its pseudonym: a usual layout goes before other groups."""
+        shorter = 0
+        for pattern in self.CARDS:
+            if (m := pattern.match(text, start)) and (digits := sum(map(str.isdigit, m[0]))) > shorter:
+                if new := self.number(m[0], shorter):
+                    return m.end(), new
+                shorter = digits
+        # What follows the first group may be a card number.
+        return self.DIGITS.match(text, start).end(), None
+
+    def numbers(self, text: str, counts: dict[str, int]) -> str:
+        """The text with pseudonyms for all but addresses of e-mail; the search goes on right after each value."""
+        out, done, at = [], 0, 0
+        while m := self.NUMBER.search(text, at):
+            kind = m.lastgroup
+            at, new = self.card(text, m.start()) if kind == "number" else (m.end(), getattr(self, kind)(m[0]))
+            if new is not None:
+                out += text[done : m.start()], new
+                done = at
+                counts[kind] += 1
+        return "".join(out) + text[done:]
+
     def replace(self, text: str) -> tuple[str, dict[str, int]]:
         """The text with pseudonyms, and how many values of each kind were replaced."""
         counts = dict.fromkeys(self.KINDS, 0)
 
         def swap(m: re.Match) -> str:
-            kind = m.lastgroup
-            new = getattr(self, kind)(m[0])
-            counts[kind] += new is not None
-            return m[0] if new is None else new
+            counts["email"] += 1
+            return self.email(m[0])
 
         if "@" in text:
             text = self.EMAIL.sub(swap, text)
         if self.RUN.search(text):
-            text = self.NUMBER.sub(swap, text)
+            text = self.numbers(text, counts)
         return text, counts
 
 

@@ -81,6 +81,25 @@ def test_pseudonyms_keep_formats_links_and_can_be_turned_back(spark):
     assert Pseudonyms(b"other").replace(text)[0] != rows[1].text
 
 
+def test_values_next_to_each_other_keep_their_pseudonyms():
+    # Made-up personal data, two values of most kinds.
+    values = [
+        "ann.lee7@x.org", "190.137.223.204", "10.0.0.7", "2024-02-29", "29.02.2024", "+1 (826) 555-4081", "+44 20 7946 0958",
+        "(826) 555-4081", "826-555-4081", "123-45-6789", "4111 1111 1111 1111", "4111111111111111", "3782 822463 10005",
+    ]
+    names, back = Pseudonyms(b"key"), Pseudonyms(b"key", back=True)
+    new = {v: names.replace(v)[0] for v in values} | {v: v for v in ("123", "12/25", "7")}
+    assert all(new[v] != v for v in values)
+    pairs = [(a, b) for a in values for b in new] + [(a, b) for a in ("7", "12/25") for b in values]
+    for a, b in pairs:
+        if a.startswith("+44") and b in ("123", "12/25", "7"):
+            continue  # such digits can belong to the number
+        for between in (" ", ", ", "\n"):
+            text = f"{a}{between}{b}"
+            assert names.replace(text)[0] == f"{new[a]}{between}{new[b]}", text
+            assert back.replace(names.replace(text)[0])[0] == text
+
+
 def test_every_social_security_number_can_be_restored():
     # Made-up numbers; the last three cannot be issued.
     names, back = Pseudonyms(b"key"), Pseudonyms(b"key", back=True)

@@ -1,9 +1,13 @@
 """Shards of equal size that keep linked documents together.
 
-Balanced label propagation: in each round, documents move to the shard where
-most of their neighbours are, as far as the shards have room.  At the end all
+Large groups of linked documents are dealt out first, each to the shard with
+most room, then small groups and single documents fill what is left.  Only a
+group larger than the room of every shard is split.  Balanced label propagation
+then moves its documents to the shard where most of their neighbours are, until
+no move that the quotas admit lowers the number of cut links.  At the end all
 documents are put in the order of their shards and cut into parts whose sizes
-differ by one at most; what the cuts shift are documents without links.
+differ by one at most; what the cuts shift are documents without links, as far
+as there are any, then small groups.
 """
 
 from __future__ import annotations
@@ -13,8 +17,8 @@ from pyspark.sql import functions as F
 
 from cellar.llm.common import id_and_text, saved
 
-#: How far over its equal share a shard may fill before the final cut if all documents have links.
-SLACK = 0.05
+#: Groups over this share of a shard are dealt out one by one; there are at most as many for each shard as its inverse.
+LARGE = 0.001
 
 
 def chance(*columns: str | Column) -> Column:
@@ -22,42 +26,77 @@ def chance(*columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 20)) / float(1 << 20)
 
 
-def propagate_labels(links: DataFrame, documents: int, shards: int, rounds: int) -> DataFrame:
-    """(node, shard) for the nodes of the links (a, b), after some rounds of moves under quotas."""
-    both = saved(links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("a").alias("other"))
-    ))
-    places = saved(both.select("node").distinct().withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")))
-    linked = places.count()
-    # Documents without links fill what is left, so linked ones may take a whole shard.
-    share = max(documents, (1 + SLACK) * linked) / shards
-    for turn in range(rounds):
-        near = places.withColumnsRenamed({"node": "other", "shard": "near"})
-        votes = both.join(near, "other").groupBy("node", "near").agg(F.count("*").alias("votes"))
-        # Of equal votes, the smaller shard wins, so that two neighbours do not wait for each other.
-        wish = votes.groupBy("node").agg(F.max_by("near", F.struct("votes", -F.col("near"))).alias("wish"))
-        # Half of the documents may move in a round; else neighbours would change places for ever.
-        moves = places.join(wish, "node").withColumn(
-            "moving", (F.col("wish") != F.col("shard")) & (chance("node", F.lit(turn)) < 0.5)
-        )
-        moves = saved(moves)
-        size = {r["shard"]: r["n"] for r in moves.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-        asked = {r["wish"]: r["n"] for r in moves.filter("moving").groupBy("wish").agg(F.count("*").alias("n")).collect()}
-        if not asked:
-            break
-        room = {s: max(0.0, min(1.0, (share - size.get(s, 0)) / n)) for s, n in asked.items()}
-        admitted = F.element_at(F.create_map(*(F.lit(x) for pair in room.items() for x in pair)), F.col("wish"))
-        goes = F.col("moving") & (chance(F.lit(turn), "node") < admitted)
-        places = saved(moves.select("node", F.when(goes, F.col("wish")).otherwise(F.col("shard")).alias("shard")))
+def dealt(groups: list[tuple[bytes, int, int]], free: list[int]) -> list[tuple[bytes, int, int, float, float]]:
+    """(digest, hub, shard, low, high) for each part of the groups (digest, size, hub), with its bounds from 0 to 1.
+
+    The room taken is subtracted from ``free``.
+    """
+    out = []
+    for digest, size, hub in sorted(groups, key=lambda g: (-g[1], g[0])):
+        done = 0
+        while done < size:
+            shard = max(range(len(free)), key=free.__getitem__)
+            part = min(size - done, free[shard])
+            out.append((digest, hub, shard, done / size, (done + part) / size))
+            free[shard] -= part
+            done += part
+    return out
+
+
+def admitted(asked: dict[tuple[int, int], int], room: list[int]) -> list[float]:
+    """The share of the moves to each shard that fits, given (from, to) counts; leavers make room in the same round."""
+    shares = [1.0] * len(room)
+    while True:
+        fits = []
+        for shard, free in enumerate(room):
+            come = sum(n for (_, to), n in asked.items() if to == shard)
+            leave = sum(n * shares[to] for (start, to), n in asked.items() if start == shard)
+            fits.append(max(0.0, min(shares[shard], (free + leave) / come)) if come else 1.0)
+        if max(a - b for a, b in zip(shares, fits)) < 1e-6:
+            return fits
+        shares = fits
+
+
+def propagate_labels(places: DataFrame, room: list[int]) -> DataFrame:
+    """The rows with their last shard in ``near``; all of a digest are linked to its ``hub``, the smallest id.
+
+    Hubs and the others take turns, so that no two neighbours move at once and
+    every move lowers the number of cut links.  ``room`` is kept up to date.
+    """
+    turn = idle = 0
+    hub = F.col("doc_id") == F.col("hub")
+    while idle < 2:
+        homes = places.filter(hub).select("digest", F.col("near").alias("home")).distinct()
+        if turn % 2:
+            votes = places.filter(~hub).groupBy("digest", "near").agg(F.count("*").alias("votes")).join(F.broadcast(homes), "digest")
+            wishes = votes.groupBy("digest").agg(
+                F.max_by("near", F.struct("votes", F.col("near") == F.col("home"), -F.col("near"))).alias("wish")
+            )
+        else:
+            wishes = homes.withColumnRenamed("home", "wish")
+        able = (hub if turn % 2 else ~hub) & (F.col("wish") != F.col("near"))
+        # One row for each split group, of which there are fewer than parts dealt out.
+        moves = saved(places.join(F.broadcast(wishes), "digest").withColumn("moving", able))
+        asked = {(r["near"], r["wish"]): r["n"] for r in moves.filter("moving").groupBy("near", "wish").agg(F.count("*").alias("n")).collect()}
+        shares = admitted(asked, room)
+        turn, idle = turn + 1, idle + 1
+        if sum(n * shares[to] for (_, to), n in asked.items()) < 1:
+            continue
+        share = F.element_at(F.array(*map(F.lit, shares)), F.col("wish") + 1)
+        goes = F.col("moving") & (chance(F.lit(turn), "doc_id") < share)
+        for r in moves.filter(goes).groupBy("near", "wish").agg(F.count("*").alias("n")).collect():
+            room[r["near"]] += r["n"]
+            room[r["wish"]] -= r["n"]
+            idle = 0
+        places = moves.withColumn("near", F.when(goes, F.col("wish")).otherwise(F.col("near"))).drop("wish", "moving")
     return places
 
 
-def filling(places: DataFrame, documents: int, shards: int, draw: Column) -> Column:
-    """A shard for each draw from 0 to 1, so that documents without links even out the shards."""
-    taken = {r["shard"]: r["n"] for r in places.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    free = [max(0.0, documents / shards - taken.get(s, 0)) for s in range(shards)]
-    ends = [sum(free[: s + 1]) / (sum(free) or 1.0) for s in range(shards)]
-    return F.coalesce(*(F.when(draw < end, s) for s, end in enumerate(ends)), F.lit(shards - 1))
+def filling(free: list[int], draw: Column) -> Column:
+    """A shard for each draw from 0 to 1, so that what is drawn evens out the room left."""
+    free = [max(0, n) for n in free]
+    ends = [sum(free[: s + 1]) / (sum(free) or 1) for s in range(len(free))]
+    return F.coalesce(*(F.when(draw < end, s) for s, end in enumerate(ends)), F.lit(len(free) - 1))
 
 
 def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -75,7 +114,7 @@ def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
 
 
 def balanced_shards(
-    docs: DataFrame, shards: int = 8, rounds: int = 5, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: doc_id, size, text_crc32, law, shard, slot, grown_shard.
 
@@ -90,21 +129,34 @@ def balanced_shards(
         "doc_id", (F.octet_length("text") + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
     ))
-    named = rows.filter("doc_id is not null")
-    hubs = named.groupBy("digest").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("most")).filter("a < most")
-    links = named.join(hubs, "digest").filter("doc_id != a").select("a", F.col("doc_id").alias("b"))
     total = rows.count()
-    places = propagate_labels(links, total, shards, rounds)
-    # Linked documents lie in the middle of their shard; the cuts fall among the others.
-    fill, side = filling(places, total, shards, chance("doc_id", "digest")), F.floor(2 * chance("digest", "doc_id"))
-    near = places.withColumnsRenamed({"node": "doc_id", "shard": "near"})
-    ordered = rows.join(near, "doc_id", "left").select(
-        "doc_id", "size", "text_crc32",
-        F.coalesce("near", fill).cast("int").alias("near"),
-        F.when(F.col("near").isNotNull(), 1).otherwise(2 * side).cast("int").alias("zone"),
-        F.when(F.col("near").isNotNull(), F.col("digest")).alias("digest"),
-    )
     least, larger = divmod(total, shards)
+    quota = [least + (s < larger) for s in range(shards)]
+    groups = saved(
+        rows.filter("doc_id is not null").groupBy("digest")
+        .agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("most"), F.count("*").alias("n")).filter("hub < most")
+    )
+    big, free = F.col("n") > LARGE * total / shards, list(quota)
+    parts = dealt([(bytes(r["digest"]), r["n"], r["hub"]) for r in groups.filter(big).select("digest", "n", "hub").collect()], free)
+    large = docs.sparkSession.createDataFrame(parts, "digest binary, hub long, near int, low double, high double")
+    small = groups.filter(~big).select("digest", filling(free, chance("digest")).cast("int").alias("near"))
+    draw, named = chance("doc_id", F.lit("part")), rows.filter("doc_id is not null")
+    in_large = named.join(F.broadcast(large), "digest").filter((draw >= F.col("low")) & (draw < F.col("high")))
+    others = named.join(F.broadcast(large.select("digest").distinct()), "digest", "left_anti").join(small, "digest", "left")
+    placed = saved(in_large.unionByName(others.unionByName(rows.filter("doc_id is null"), True), True))
+    taken = {r["near"]: r["n"] for r in placed.filter("near is not null").groupBy("near").agg(F.count("*").alias("n")).collect()}
+    room = [n - taken.get(s, 0) for s, n in enumerate(quota)]
+    if any(high - low < 1 for *_, low, high in parts):
+        split = F.coalesce(F.col("high") - F.col("low") < 1, F.lit(False))
+        placed = placed.filter(~split).unionByName(propagate_labels(placed.filter(split), room))
+    # Large groups lie in the middle of their shard, then small ones; the cuts fall among the documents without links.
+    side = F.when(F.col("near").isNull(), 4 * F.floor(2 * chance("digest", "doc_id"))).otherwise(1 + 2 * F.floor(2 * chance("digest", F.lit("side"))))
+    columns = "doc_id", "size", "text_crc32", "near", F.when(F.col("hub").isNotNull(), 2).otherwise(side).cast("int").alias("zone")
+    alone = numbered(placed.filter("near is null").select(*columns, F.xxhash64("doc_id", "digest").alias("mixed")), ["mixed"])
+    among = (F.col("place") + 0.5) / max(1, total - sum(taken.values()))
+    ordered = placed.filter("near is not null").select(*columns, "digest").unionByName(
+        alone.withColumn("near", filling(room, among).cast("int")).drop("mixed", "place"), True
+    )
     place, full = F.col("place"), F.lit(larger * (least + 1))
     shard = F.when(place < full, F.floor(place / (least + 1))).otherwise(larger + F.floor((place - full) / max(1, least)))
     first = F.col("shard") * least + F.least("shard", F.lit(larger))

@@ -133,7 +133,16 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert len(found) == 205 and counts["count"].max() - counts["count"].min() <= 1
     assert (counts["min"] == 0).all() and (counts["max"] == counts["count"] - 1).all() and found.groupby("shard").slot.nunique().sum() == 205
     place = dict(zip(found.doc_id, found.shard))
-    assert sum(len({place[k], place[k + 1], place[k + 2]}) == 1 for k in range(0, 90, 3)) >= 20
+    assert sum(len({place[k], place[k + 1], place[k + 2]}) == 1 for k in range(0, 90, 3)) == 30
+
+
+@pytest.mark.parametrize("sizes, least", [([12] * 34, 7 * 11), ([300] + [3] * 36, 250), ([10] * 10 + [1] * 300, 0)])
+def test_few_links_are_cut(spark, sizes, least):
+    # The first groups fill all shards, so each of the seven cuts can part one of them; 300 copies need six shards of 51.
+    texts = [k for k, n in enumerate(sizes) for _ in range(n)]
+    found = balanced_shards(documents(spark, [(k, prose(t)) for k, t in enumerate(texts)])).collect()
+    place, first = {r.doc_id: r.shard for r in found}, {t: texts.index(t) for t in texts}
+    assert sum(place[k] != place[first[t]] for k, t in enumerate(texts)) <= least
 
 
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, repeated_bytes, balanced_shards])

@@ -11,7 +11,8 @@ mostly share it, so they form one span, and equal strings always share it.
 Spark sorts the spans by name.  Names that occur once are done.  Whole spans
 that an earlier document holds too go at once.  Where spans of one name differ,
 which is at the ends of repeated passages, their strings of full length are
-compared in the order of their documents.
+compared in the order of their documents.  For names with many spans that
+comparison is dealt out by string, so it needs no more memory as they grow.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from cellar.llm.common import id_and_text, let_workers_import, map_rows, saved
 
 LENGTH = 50
 NAMED = 16
+#: Spans of one name whose strings one task compares in memory.
+CROWD = 1000
 ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -124,6 +127,46 @@ def compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "size"])
 
 
+def string_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, start, size, digest) of the strings of full length in the pieces.
+
+    Runs of strings that an earlier document of the same batch holds have no
+    digest: they need no partner, however common they are.
+    """
+    for batch in batches:
+        strings, least = [], {}
+        for doc, start, piece in zip(*(c.to_pylist() for c in batch.columns)):
+            own = [xxhash.xxh3_128_digest(piece[at : at + LENGTH]) for at in range(len(piece) - LENGTH + 1)]
+            strings.append((doc, start, own))
+            for digest in own:
+                least[digest] = min(doc, least.get(digest, doc))
+        rows = []
+        for doc, start, own in strings:
+            for at, digest in enumerate(own, start):
+                if least[digest] == doc:
+                    rows.append([doc, at, LENGTH, digest])
+                elif rows and rows[-1][3] is None and rows[-1][0] == doc and rows[-1][1] + rows[-1][2] == at + LENGTH - 1:
+                    rows[-1][2] += 1
+                else:
+                    rows.append([doc, at, LENGTH, None])
+        columns = list(zip(*rows)) if rows else [()] * 4
+        kinds = [pa.int64()] * 3 + [pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "start", "size", "digest"])
+
+
+def crowded_strings(pieces: DataFrame) -> DataFrame:
+    """What ``compare_strings`` finds, for any number of pieces of one name: only equal strings meet."""
+    # Neighbours in this order share most strings; a common name spans many tasks.
+    near = pieces.repartitionByRange("name", "doc_id").select("doc_id", "start", "piece")
+    strings = saved(near.mapInArrow(
+        string_digests, "doc_id long, start long, size long, digest binary"
+    ))
+    new, run = strings.filter("digest is not null"), ("doc_id", "start", "size")
+    first = new.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    later = new.join(first, "digest").filter("doc_id > first")
+    return strings.filter("digest is null").select(*run).unionByName(later.select(*run))
+
+
 def joined_runs(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """(start, end) runs without overlaps, in order, from (start, size) runs."""
     out: list[tuple[int, int]] = []
@@ -149,17 +192,20 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
             "name", "doc_id", "start", "size",
             (F.col("known") | (F.col("doc_id") > F.min("doc_id").over(same_span))).alias("whole"),
             (F.min("content").over(same_name) != F.max("content").over(same_name)).alias("differ"),
+            (F.count("*").over(same_name) > CROWD).alias("crowded"),
         )
         .filter("whole or differ")
     )
     # As many entries as the document has spans at most.
-    wanted = shared.filter("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "size")).alias("spans"))
-    pieces = texts.join(wanted, "doc_id").select(
+    wanted = shared.filter("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "size", "crowded")).alias("spans"))
+    pieces = saved(texts.join(wanted, "doc_id").select(
         "doc_id", F.col("text").cast("binary").alias("data"), F.explode("spans").alias("span")
-    ).select("span.name", "doc_id", "span.start", F.expr("substring(data, int(span.start) + 1, int(span.size))").alias("piece"))
-    ends = pieces.repartition("name").sortWithinPartitions("name", "doc_id", "start").mapInArrow(
+    ).select(
+        "span.name", "doc_id", "span.start", F.expr("substring(data, int(span.start) + 1, int(span.size))").alias("piece"), "span.crowded"
+    ))
+    ends = pieces.filter("not crowded").drop("crowded").repartition("name").sortWithinPartitions("name", "doc_id", "start").mapInArrow(
         compare_strings, "doc_id long, start long, size long"
-    )
+    ).unionByName(crowded_strings(pieces.filter("crowded")))
     return shared.filter("whole").select("doc_id", "start", "size").unionByName(ends)
 
 

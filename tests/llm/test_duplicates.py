@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cellar.llm import repeats
 from cellar.llm.decontaminate import benchmark_leaks, drop_leaks
 from cellar.llm.exact import drop_exact_duplicates, exact_duplicates, merge_summary
 from cellar.llm.graph import components
@@ -111,6 +112,17 @@ def test_repeated_bytes(spark):
     assert {r.doc_id: r.n_removed for r in odd} == {None: 0, 1: 0, 2: 0}
 
 
+@pytest.mark.parametrize("crowd", [1, 20])
+def test_strings_of_common_passages_do_not_meet_in_one_task(spark, monkeypatch, crowd):
+    passage = prose(9, 20)
+    rows = [(k, f"{prose(100 + k, 5)} {passage}{prose(300 + k % 90, 12)}") for k in range(120)]
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    compared = []
+    monkeypatch.setattr(repeats, "crowded_strings", lambda pieces, f=repeats.crowded_strings: compared.append(pieces.count()) or f(pieces))
+    found = repeated_bytes(documents(spark, rows).repartition(40)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == brute_repeats(rows) and compared[0] > 20
+
+
 def test_leaks_with_and_without_changes(spark):
     item = prose(20, 40).split()
     changed = item[:5] + ["changed"] + item[6:20] + item[21:30] + ["added"] + item[30:]

@@ -38,9 +38,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
 )
+#: A private key up to its END line, or to the last of its base64 lines where that is missing.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\r?\n[A-Za-z-]+: [^\r\n]*)*(?:(?:\r?\n){1,2}[ \t]*[A-Za-z0-9+/]+={0,2}[ \t]*(?=[\r\n]|\Z))*)"
+)
 #: Further kinds with a fixed, public format.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", PRIVATE_KEY, 0, 1),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 1),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 1),
 )

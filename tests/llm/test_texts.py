@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cellar.llm.bpe import encode_documents, token_digests, tokenizer, tokenizer_content
-from cellar.llm.credentials import BASE_RULES, MORE_RULES, find_secrets, joined, trigram_query
+from cellar.llm.credentials import BASE_RULES, MORE_RULES, Scanner, find_secrets, joined, trigram_query
 from cellar.llm.pseudonyms import Feistel, Pseudonyms, pseudonymise
 from cellar.llm.quality import quality_scores
 from cellar.llm.urls import filter_urls
@@ -59,6 +59,16 @@ def test_secrets_equal_a_plain_scan(spark):
     assert trigram_query("ab[0-9]+cdef") == {frozenset({"cde", "def"})} and trigram_query("[0-9a-f]+") == {frozenset()}
 
 
+def test_the_span_of_a_private_key_holds_its_body():
+    # Made-up keys: whole, cut off, and with headers.
+    start, body, end = "-----BEGIN RSA PRIVATE KEY-----", "\nMIIabc+/12\nQUJD==", "\n-----END RSA PRIVATE KEY-----"
+    headers = "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    for key in (start + body + end, start + body, start + headers + body + end, start + headers + body, start):
+        for after in ("", "\nand so on.", f"\n{start}{body}{end}"):
+            spans = [s for s in Scanner(MORE_RULES).scan([f"x {key}{after}"])[0] if s[2] == "private_key"]
+            assert spans[0] == (2, 2 + len(key), "private_key") and len(spans) == 1 + (start in after)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 97, 1000])
 def test_a_network_permutes_its_whole_range(size):
     network = Feistel(b"key", "test", size)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellar.llm import bpe, credentials, decontaminate, exact, pseudonyms, quality, repeats, shards, simhash, urls
+from cellar.llm import (
+    audit, bpe, credentials, decontaminate, exact, pseudonyms, quality, repeats, search, shards, simhash, token_counts, urls,
+)
 from cellar.llm.common import table
 
 #: Used where the session names no key in ``cellar.pseudonym.key``; anyone who has it can restore the values.
@@ -60,3 +62,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document."""
     return quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def best_documents_of_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to every benchmark item by the terms they share."""
+    return search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, and whether they fit a context of 1,024."""
+    return token_counts.count_tokens(table(spark, folder, "documents"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, step by step in all 120 orders."""
+    failed = audit.failed_filters(table(spark, folder, "documents"))
+    return audit.filter_steps(audit.count_failures(failed, table(spark, folder, "labels")))

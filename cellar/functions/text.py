@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # tried first, so it counts as one break.
 LINE_BREAK_PATTERN = r"\r\n|\r|\n"
 
+#: Has one character for each byte, so text decoded with it keeps every byte.
+LATIN1 = "ISO-8859-1"
+
 ColumnOrStr = Column | str
 
 

@@ -23,9 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellar.functions.text import LINE_BREAK_PATTERN, ColumnOrStr, drop_final_empty, literal_pattern
-
-LATIN1 = "ISO-8859-1"
+from cellar.functions.text import LATIN1, LINE_BREAK_PATTERN, ColumnOrStr, drop_final_empty, literal_pattern
+from cellar.sources.blocks import BYTE_ORDER_MARK, any_byte_order_mark, cut_files, is_compressed, joined_edges
 
 
 def _as_col(value: ColumnOrStr | bool) -> Column:
@@ -195,29 +194,34 @@ def stored_text(value: Column) -> Column:
     return F.encode(value, LATIN1).cast("string")
 
 
-def scan_records(spark: SparkSession, path: str | Sequence[str], record_sep: str | None) -> DataFrame:
+SCANNED = ["path", "block", "place", "value", "end_bytes", "file_size"]
+
+
+def scan_records(
+    spark: SparkSession, path: str | Sequence[str], record_sep: str | None, whole_bytes: int = 32 << 20
+) -> DataFrame:
     """Byte-exact records of files of any size, ended by ``record_sep`` (None: by line breaks).
 
     Columns: ``path``; ``block``, the offset of the part of the file that one
     task read; ``place``, which orders the records of a block; ``value``, with
     one character per byte; ``end_bytes``, the length of what ends a record;
-    ``file_size``.  Large files are read by many tasks and nothing is shuffled.
-    Only files whose separator can overlap itself, such as ``###``, are read
-    whole, since a task that starts inside one could not tell where it began.
-    Spark's reader leaves out a byte order mark at the start of a file.
+    ``file_size``, NULL for compressed files.  Large files are read by many tasks.
+
+    Files are read once and nothing is shuffled, but for one case: where the
+    separator can overlap itself, as ``###`` can, or some file begins with a
+    byte order mark, files of over ``whole_bytes`` are read twice and the text
+    around their block borders is shuffled (see ``sources.blocks``).  In that
+    case a compressed file must fit in a row (2 GB).  Otherwise the last record
+    of a compressed file is taken to end with a separator.
     """
-    if record_sep is not None and overlaps_itself(record_sep):
-        files = spark.read.format("binaryFile").load(path).select("path", F.lit(0).cast("long").alias("block"), "length", "content")
-        whole = split_records(files, body="content", record_sep=record_sep, keep=["path", "block", "length"], binary=True, with_ends=True)
-        return whole.select(
-            "path", "block", F.col("record_no").cast("long").alias("place"), F.decode("value", LATIN1).alias("value"),
-            "end_bytes", F.col("length").alias("file_size"),
-        )
     end = record_sep or "\n"
+    if overlaps_itself(end) or any_byte_order_mark(spark, path):
+        return _scan_settled(spark, path, end, record_sep is None, whole_bytes)
     value, size = F.decode(F.col("value").cast("binary"), LATIN1), len(end.encode())
     rows = spark.read.option("lineSep", end).text(path).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
-        value.alias("value"), F.lit(size).alias("end_bytes"), F.col("_metadata.file_size").alias("file_size"),
+        value.alias("value"), F.lit(size).alias("end_bytes"),
+        F.when(~is_compressed(F.col("_metadata.file_path")), F.col("_metadata.file_size")).alias("file_size"),
     )
     if record_sep is None:
         # A lone \r ends a line too, and one before \n belongs to the same break.
@@ -226,7 +230,25 @@ def scan_records(spark: SparkSession, path: str | Sequence[str], record_sep: str
         rows = rows.select("path", "block", "file_size", pair.alias("_pair"), F.size(inner).alias("_n"), F.posexplode(inner).alias("_i", "value"))
         both = F.col("_pair") & (F.col("_i") == F.col("_n") - 1)
         rows = rows.withColumn("end_bytes", F.when(both, 2).otherwise(1))
-    return rows.select("path", "block", F.monotonically_increasing_id().alias("place"), "value", "end_bytes", "file_size")
+    return rows.withColumn("place", F.monotonically_increasing_id()).select(*SCANNED)
+
+
+def _scan_settled(spark: SparkSession, path: str | Sequence[str], sep: str, lines: bool, whole_bytes: int) -> DataFrame:
+    """The records of ``scan_records`` where block borders or the first bytes of a file need care."""
+    name, size, start = F.col("_metadata.file_path"), F.col("_metadata.file_size"), F.lit(0).cast("long")
+    # Blocks are read up to the separator's last character, which must be one byte for that.
+    large = ~is_compressed(name) & (size > max(whole_bytes, len(BYTE_ORDER_MARK))) if sep[-1].isascii() else F.lit(False)
+    bodies = spark.read.text(path, wholetext=True).filter(~large).select(
+        name.alias("path"), F.when(~is_compressed(name), size).alias("file_size"), start.alias("block"), start.alias("place"),
+        F.col("value").cast("binary").alias("body"),
+    )
+    cut = cut_files(spark, path, sep, lines, large)
+    records = split_records(
+        bodies.unionByName(joined_edges(cut)), record_sep=None if lines else sep, lines=lines,
+        keep=["path", "block", "place", "file_size"], binary=True, with_ends=True,
+    ).withColumn("place", F.col("place") + F.col("record_no"))
+    records = records.select(*SCANNED).unionByName(cut.filter("closed is null").select(*SCANNED))
+    return records.withColumn("value", F.decode("value", LATIN1))
 
 
 def locate_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+import random
+import re
 from pathlib import Path
 
 import pytest
@@ -232,3 +235,46 @@ def test_files_with_a_bad_record_are_set_aside_whole(spark, store, scratch):
     assert rows == {"a": (True, 2, None, None, None), "b": (False, 0, 5, "No delimiter", b""), "c": (True, 0, None, None, None)}
     assert current_values(store, "t") == {"k": ["1"], "j": ["2"]}
     assert [bytes(r["content"]) for r in spark.read.parquet(f"{scratch}/aside").collect()] == [bodies["b"]]
+
+
+def plain_records(data: bytes, sep: str | None) -> list[tuple[int, int, int, bytes]]:
+    """(number, start, end, value) of every record, found from left to right."""
+    found, at = [], 0
+    for end in re.finditer(rb"\r\n|\r|\n" if sep is None else re.escape(sep.encode()), data):
+        found.append((len(found), at, end.end(), data[at : end.start()]))
+        at = end.end()
+    return found + ([(len(found), at, len(data), data[at:])] if at < len(data) else [])
+
+
+@pytest.mark.parametrize("split,whole_bytes", [(4, 0), (11, 20), (1 << 20, 1 << 20)])
+@pytest.mark.parametrize("sep,letters", [("###", b"#ab"), ("\n\n", b"\nx\xff"), ("abcab", b"abc"), (None, b"\r\na"), ("<E>", b"<E>")])
+def test_any_separator_at_any_block_border(spark, scratch, sep, letters, split, whole_bytes):
+    # Made up for the test: random bytes, some after a byte order mark, some compressed.
+    draw, files = random.Random(7), {"mark.dat": b"\xef\xbb\xbf", "empty.dat": b""}
+    for k in range(12):
+        files[f"{k}.dat"] = b"\xef\xbb\xbf" * (k % 3 == 0) + bytes(draw.choices(letters, k=draw.randint(0, 50)))
+    files["c.dat.gz"] = files["3.dat"]
+    for name, data in files.items():
+        Path(scratch, name).write_bytes(gzip.compress(data) if name.endswith("gz") else data)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        rows = locate_records(scan_records(spark, scratch, sep, whole_bytes), carry=["value"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = {name: [] for name in files}
+    for r in rows:
+        found[r["path"].rsplit("/", 1)[1]].append((r["record_no"], r["start_offset"], r["end_offset"], r["value"].encode("latin-1")))
+    assert {name: sorted(records) for name, records in found.items()} == {name: plain_records(data, sep) for name, data in files.items()}
+
+
+def test_marked_and_compressed_files_keep_keys_and_offsets(spark, store, scratch):
+    # Made up for the test: a key behind a byte order mark, and 500 records in a small compressed file.
+    Path(scratch, "a.dat").write_bytes(b"\xef\xbb\xbfk$1#j$2#")
+    many = b"".join(b"m%04d$same#" % k for k in range(500))
+    args = dict(store=store, table="t", field_sep="$", record_sep="#", ts=1, keep_offsets=True)
+    import_text(spark, f"{scratch}/a.dat", "HBASE_ROW_KEY,cf:a", **args)
+    Path(scratch, "b.dat.gz").write_bytes(gzip.compress(many))
+    import_text(spark, f"{scratch}/b.dat.gz", "HBASE_ROW_KEY,cf:a", **args)
+    ends = {bytes(k): end for k, end in store.versions("t").select(F.col("row_key").cast("binary"), "file_id").collect()}
+    assert ends == {b"\xef\xbb\xbfk": 7, b"j": 11} | {b"m%04d" % k: 11 * (k + 1) for k in range(500)}

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.workspace import checkpoint_root
+from cellar.functions.workspace import checkpoint_root, let_workers_import
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,18 +30,6 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def let_workers_import(spark: SparkSession) -> None:
-    """Have Python workers look for this package where the driver found it.
-
-    That folder is there in local mode and on shared storage; elsewhere install
-    the package on all machines or pass it with ``--py-files``.
-    """
-    root, env = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
-    known = env.get("PYTHONPATH", "")
-    if root not in known.split(os.pathsep):
-        env["PYTHONPATH"] = f"{known}{os.pathsep}{root}" if known else root
-
-
 def map_rows(
     df: DataFrame, schema: str, make: Callable[[], Callable[[list, list], Iterable[tuple]]]
 ) -> DataFrame:

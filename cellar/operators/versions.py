@@ -44,15 +44,17 @@ def current_cells(
     return best.select(*keys, F.col("_best.ts").alias("ts"), F.col("_best.value").alias("value"))
 
 
-def newest_versions(cells: DataFrame, count: int, keys: Sequence[str] = CELL_KEY) -> DataFrame:
-    """The ``count`` newest versions of every cell, one row for each ``ts``.
+def newest_versions(
+    cells: DataFrame, count: int, keys: Sequence[str] = CELL_KEY, order: Sequence[str] = ("load_id", "value")
+) -> DataFrame:
+    """The ``count`` newest versions of every cell, one row for each ``ts``, with the columns of ``order``.
 
-    Of rows that share a ``ts``, the latest load wins, then the greater value.
+    Of rows that share a ``ts``, the greatest by ``order`` stays.
     Each task keeps only its own newest versions of a cell before the shuffle
     by cell, so a cell with millions of versions stays small.
     """
-    best = F.max(F.struct("load_id", "value")).alias("_best")
-    single = group_cells(cells, (*keys, "ts")).agg(best).select(*keys, "ts", F.col("_best.value").alias("value"))
+    best = F.max(F.struct(*order)).alias("_best")
+    single = group_cells(cells, (*keys, "ts")).agg(best).select(*keys, "ts", "_best.*")
     newest = Window.partitionBy(*keys).orderBy(F.desc("ts"))
     return single.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") <= count).drop("_n")
 
@@ -69,6 +71,23 @@ def group_cells(cells: DataFrame, keys: Sequence[str]):
     return cells.groupBy(F.xxhash64(*keys).alias("_cell_hash"), *keys)
 
 
+def undone_cells(cells: DataFrame, load_id: int, keys: Sequence[str] = CELL_KEY, order: Sequence[str] = ("ts", "load_id", "value")) -> DataFrame:
+    """The cells whose current version changes when a load is taken out of ``cells``.
+
+    Columns: ``keys``; ``ts`` and ``value`` before; ``restored_ts`` and
+    ``restored_value`` after, NULL where no version is left.  Both versions
+    come from one aggregation.
+    """
+    version = F.struct(*order)
+    both = group_cells(cells, keys).agg(
+        F.max(version).alias("_now"), F.max(F.when(F.col("load_id") != load_id, version)).alias("_then")
+    )
+    same = F.col("_now.ts").eqNullSafe(F.col("_then.ts")) & F.col("_now.value").eqNullSafe(F.col("_then.value"))
+    return both.filter(~same).select(
+        *keys, "_now.ts", "_now.value", F.col("_then.ts").alias("restored_ts"), F.col("_then.value").alias("restored_value")
+    )
+
+
 def column_name(family: Column, qualifier: Column) -> Column:
     """Wide-column name ``family:qualifier`` (``b:`` for an empty qualifier)."""
     return F.concat(family, F.lit(":"), qualifier)
@@ -152,19 +171,14 @@ def approx_count_rows(cells: DataFrame, by: Sequence[str] = ("table_name",), lg_
     return cells.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_rows"))
 
 
-def key_split_points(cells: DataFrame, ranges: int = 16, key: str = "row_key") -> DataFrame:
-    """Row keys that cut ``cells`` into ``ranges`` ranges of about equal cell counts.
+def ranked_keys(per_key: DataFrame, key: str) -> DataFrame:
+    """``key``, ``below``, ``upto`` and ``total``: counts ``n`` of all keys before, up to and including each key.
 
-    Returns ``split_no`` 1..ranges-1 and ``split_key``: the key at cumulative
-    rank ``split_no * N / ranges`` in key order.  Cells are first counted per
-    key (a hot key collapses to one row per task), the per-key counts are
-    range-partitioned and checkpointed so partition boundaries stay fixed, and
-    cumulative counts come from per-partition totals plus a running sum
-    inside each partition.  No step puts all keys in one task.  A key holding
-    many cells may serve as several equal splits.
+    The per-key counts are range-partitioned and checkpointed so partition
+    boundaries stay fixed, and cumulative counts come from per-partition totals
+    plus a running sum inside each partition.  No step puts all keys in one task.
     """
-    checkpoint_root(cells.sparkSession)
-    per_key = cells.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(per_key.sparkSession)
     ordered = per_key.repartitionByRange(key).sortWithinPartitions(key)
     ordered = ordered.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     totals = ordered.groupBy("_part").agg(F.sum("n").alias("_part_n"))
@@ -172,20 +186,39 @@ def key_split_points(cells: DataFrame, ranges: int = 16, key: str = "row_key") -
     base = totals.select(
         "_part",
         (F.sum("_part_n").over(Window.orderBy("_part")) - F.col("_part_n")).alias("_base"),
-        F.sum("_part_n").over(Window.partitionBy()).alias("_total"),
+        F.sum("_part_n").over(Window.partitionBy()).alias("total"),
     )
     within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # ``base`` has one row per range partition, a count fixed by the plan.
-    cum = ordered.withColumn("_upto_local", F.sum("n").over(within)).join(F.broadcast(base), "_part")
-    cum = cum.select(
+    upto = ordered.withColumn("_upto_local", F.sum("n").over(within)).join(F.broadcast(base), "_part")
+    return upto.select(
         key,
-        (F.col("_base") + F.col("_upto_local")).alias("upto"),
         (F.col("_base") + F.col("_upto_local") - F.col("n")).alias("below"),
-        "_total",
+        (F.col("_base") + F.col("_upto_local")).alias("upto"),
+        "total",
     )
-    spark = cells.sparkSession
+
+
+def key_split_points(cells: DataFrame, ranges: int = 16, key: str = "row_key") -> DataFrame:
+    """Row keys that cut ``cells`` into ``ranges`` ranges of about equal cell counts.
+
+    Returns ``split_no`` 1..ranges-1 and ``split_key``: the key at cumulative
+    rank ``split_no * N / ranges`` in key order.  Cells are first counted per
+    key, so a hot key collapses to one row per task.  A key holding many cells
+    may serve as several equal splits.
+    """
+    ranked = ranked_keys(cells.groupBy(key).agg(F.count(F.lit(1)).alias("n")), key)
     # ``ranges - 1`` target ranks: a bounded side for the range-condition join.
-    targets = F.broadcast(spark.range(1, ranges).select(F.col("id").cast("int").alias("split_no")))
-    rank = F.col("split_no").cast("double") * F.col("_total") / F.lit(float(ranges))
-    hit = cum.join(targets, (F.col("below") < rank) & (rank <= F.col("upto")), "inner")
+    targets = F.broadcast(cells.sparkSession.range(1, ranges).select(F.col("id").cast("int").alias("split_no")))
+    rank = F.col("split_no").cast("double") * F.col("total") / F.lit(float(ranges))
+    hit = ranked.join(targets, (F.col("below") < rank) & (rank <= F.col("upto")), "inner")
     return hit.select("split_no", F.col(key).alias("split_key"))
+
+
+def key_range_starts(cells: DataFrame, ranges: int, key: str = "row_key") -> list[str]:
+    """The first keys of ``ranges`` ranges that hold equally many distinct keys, in order; none without cells."""
+    ranked = ranked_keys(cells.select(key).distinct().withColumn("n", F.lit(1)), key)
+    targets = F.broadcast(cells.sparkSession.range(ranges).withColumnRenamed("id", "range_no"))
+    first = F.col("below") == F.floor(F.col("range_no") * F.col("total") / F.lit(ranges))
+    # One key for each range of a table: metadata, like the names of its families.
+    return [r[key] for r in ranked.join(targets, first).orderBy("range_no").select(key).collect()]

@@ -465,3 +465,32 @@ both_sides AS (
 )
 SELECT 'kv_hash' AS table_name, row_key, family, qualifier, ts, value FROM both_sides
 QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, later DESC) = 1"""
+
+# The bulk setting of the input tables is for kv_hash, which has eight ranges of row keys.
+BULK_OUTPUT_BY_RANGE_SQL = f"""
+WITH bulk AS ({IMPORT_BULK_OUTPUT_SQL}),
+held AS (
+    SELECT row_key, row_number() OVER (ORDER BY row_key) - 1 AS number, count(*) OVER () AS keys
+    FROM (SELECT DISTINCT row_key FROM table_cells WHERE table_name = 'kv_hash')
+),
+starts AS (SELECT range_no, row_key FROM range(8) AS r(range_no) JOIN held ON number = range_no * keys // 8),
+placed AS (
+    SELECT k.row_key, CAST(coalesce(max(s.range_no), 0) AS INTEGER) AS range_no
+    FROM (SELECT DISTINCT row_key FROM bulk) k LEFT JOIN starts s ON s.row_key <= k.row_key
+    GROUP BY k.row_key
+)
+SELECT range_no, row_key, family, qualifier, ts, value FROM bulk JOIN placed USING (row_key)"""
+
+UNDO_LOAD_SQL = """
+WITH undone AS (SELECT load_id FROM table_cells GROUP BY load_id ORDER BY count(*) DESC, load_id DESC LIMIT 1),
+before AS (
+    SELECT table_name, row_key, family, qualifier, ts, value FROM table_cells
+    QUALIFY row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY ts DESC, load_id DESC, value DESC) = 1
+),
+after AS (
+    SELECT table_name, row_key, family, qualifier, ts AS restored_ts, value AS restored_value FROM table_cells
+    WHERE load_id <> (SELECT load_id FROM undone)
+    QUALIFY row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY ts DESC, load_id DESC, value DESC) = 1
+)
+SELECT * FROM before LEFT JOIN after USING (table_name, row_key, family, qualifier)
+WHERE ts IS DISTINCT FROM restored_ts OR value IS DISTINCT FROM restored_value"""

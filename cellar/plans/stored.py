@@ -14,17 +14,18 @@ root, and read the outcome back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.workspace import fresh_folder
-from cellar.operators.versions import current_cells, newest_versions
+from cellar.operators.versions import current_cells, key_range_starts, undone_cells
 from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
 from cellar.plans.mappers import Mapper, import_with_mapper, linked_titles, mapper_bad_counts, mapper_reject_report
-from cellar.tables import BULK_SCHEMA, CELL_COLS, CellTables, read_bulk, read_dump, write_bulk
+from cellar.tables import BULK_SCHEMA, CELL_COLS, CellTables, read_bulk, read_dump, write_bulk, write_bulk_by_range
 
 BULK_ORDER = ("ts", "arrival", "file_id", "record_no", "value")
 
@@ -45,15 +46,20 @@ def bulk_folder(bulk_root: str, bulk_output: str) -> str:
     return f"{bulk_root.rstrip('/')}/{bulk_output.lstrip('/')}"
 
 
-def write_bulk_outputs(t: LoadTables, bulk_root: str) -> dict[str, str]:
-    """Write the cells of every bulk setting as sorted files; each folder with the table it is for."""
+def write_bulk_outputs(
+    t: LoadTables, bulk_root: str, write: Callable[[DataFrame, str, str], None] = lambda cells, path, target: write_bulk(cells, path)
+) -> dict[str, str]:
+    """Write the cells of every bulk setting as sorted files; each folder with the table it is for.
+
+    ``write`` gets the cells, the folder and the table.
+    """
     cells, folders = L.loaded_cells(t, bulk=True), {}
     # Settings are configuration: a handful of names.
     settings = t.valid_specs().filter(F.col("bulk_output").isNotNull()).select("bulk_output", "target").distinct()
     for output, target in settings.collect():
         path = bulk_folder(bulk_root, f"{output}/{target}")
         part = cells.filter((F.col("bulk_output") == output) & (F.col("table_name") == target))
-        write_bulk(part.select(*CELL_COLS, "arrival", "file_id", "record_no"), path)
+        write(part.select(*CELL_COLS, "arrival", "file_id", "record_no"), path, target)
         folders[path] = target
     return folders
 
@@ -166,20 +172,50 @@ def import_wiki_links(spark: SparkSession, folder: str, spec_id: int = 1) -> Dat
 
 
 def compact_tables(spark: SparkSession, folder: str, versions: int = 3) -> DataFrame:
-    """Write the stored tables anew with the newest versions of each cell, and read them back."""
-    path = fresh_folder(spark, "compact")
-    newest_versions(_t(spark, folder).table_cells, versions).write.parquet(path)
-    return spark.read.parquet(path)
+    """Compact the stored tables to the newest versions of each cell, and read all that is left."""
+    t = _t(spark, folder)
+    store = stored_tables(spark, t, fresh_folder(spark, "compact"))
+    store.compact(versions)
+    return store.versions().select("table_name", *CELL_COLS)
+
+
+def undo_load(spark: SparkSession, folder: str, load_id: int | None = None) -> DataFrame:
+    """Take a load out of the stored tables (default: the one that wrote most rows); the cells whose current value changes."""
+    t = _t(spark, folder)
+    if load_id is None:
+        largest = t.table_cells.groupBy("load_id").count().orderBy(F.desc("count"), F.desc("load_id")).first()
+        load_id = largest["load_id"] if largest else 0
+    store = stored_tables(spark, t, fresh_folder(spark, "undo"))
+    changed = undone_cells(store.versions(), load_id)
+    store.remove_load(load_id)
+    return changed
+
+
+def bulk_output_by_range(spark: SparkSession, folder: str, ranges: int = 8) -> DataFrame:
+    """Write bulk settings' cells cut at the key ranges of their tables, and read every cell back with its range.
+
+    A table's ranges hold equally many of the row keys it has by now.
+    """
+    t = _t(spark, folder)
+
+    def write(cells: DataFrame, path: str, target: str) -> None:
+        stored = t.table_cells.filter(F.col("table_name") == target)
+        write_bulk_by_range(cells, path, key_range_starts(stored, ranges))
+
+    folders = list(write_bulk_outputs(t, fresh_folder(spark, "bulk-ranges"), write))
+    schema = f"{BULK_SCHEMA}, range_no INT"
+    cells = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return cells.select("range_no", *CELL_COLS)
 
 
 def load_bulk_output(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the written bulk files to the tables they are for, and scan those tables."""
+    """Add the written bulk files to the tables they are for, as they are, and scan those tables."""
     t = _t(spark, folder)
     root = fresh_folder(spark, "bulk-load")
     store = stored_tables(spark, t, f"{root}/tables")
     folders = write_bulk_outputs(t, f"{root}/bulk")
     for path, target in folders.items():
-        store.append(read_bulk(spark, path), table=target)
+        store.add_bulk(path, target)
     return store.scan().filter(F.col("table_name").isin(sorted(set(folders.values()))))
 
 

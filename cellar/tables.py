@@ -9,6 +9,8 @@ A ``CellTables`` store lives under one folder:
 * ``cells/``: every written version, partitioned by ``table_uid`` (the
   generation) and ``family``, so reading one table or one family prunes
   directories instead of scanning.
+* ``bulk/``: which folders of bulk files belong to which table.  They are read
+  where they lie.
 
 Each stored version keeps its place in write order: ``load_id`` (one per
 load, larger is later), then ``arrival``, ``file_id`` and ``record_no`` for
@@ -25,13 +27,13 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.joins import BROADCAST_BYTES
-from cellar.operators.versions import current_cells, group_cells, wide_rows
+from cellar.operators.versions import current_cells, group_cells, newest_versions, wide_rows
 
 CATALOG_SCHEMA = (
     "table_name STRING, family STRING, created_at TIMESTAMP, table_uid STRING, dropped BOOLEAN, event_us BIGINT"
@@ -47,6 +49,7 @@ BULK_SCHEMA = (
 )
 CELL_COLS = ["row_key", "family", "qualifier", "ts", "value"]
 ORDER_COLS = ["load_id", "arrival", "file_id", "record_no"]
+BULK_CATALOG_SCHEMA = "table_uid STRING, path STRING, load_id BIGINT"
 DUMP_SCHEMA = "row_key STRING, qualifier STRING, ts BIGINT, value STRING, family STRING"
 
 
@@ -87,6 +90,7 @@ class CellTables:
         self._attached: list[DataFrame] = []
         self._last_load: int | None = None
         self._created: set[str] = set()
+        self._bulk: list | None = None
 
     # ------------------------------------------------------------ catalog
 
@@ -208,6 +212,7 @@ class CellTables:
         """
         order = [F.lit(0).cast("long").alias("arrival"), F.lit(0).cast("long").alias("file_id"), F.lit(0).alias("record_no")]
         self._attached.append(cells.select("table_name", *CELL_COLS, F.col("load_id").cast("long").alias("load_id"), *order))
+        self._last_load = None
 
     def held_families(self, name: str) -> list[str]:
         """The families that a table's stored versions use, declared or not."""
@@ -278,7 +283,10 @@ class CellTables:
         """A new load id: the clock in epoch microseconds, but above every earlier load if the clock was set back."""
         path = f"{self.root}/loads"
         if self._last_load is None:
-            self._last_load = self._read_or_empty(path, "load_id BIGINT").agg(F.max("load_id")).first()[0] or 0
+            loads = self._read_or_empty(path, "load_id BIGINT")
+            for attached in self._attached:
+                loads = loads.unionByName(attached.select("load_id"))
+            self._last_load = loads.agg(F.max("load_id")).first()[0] or 0
         self._last_load = max(_now_us(), self._last_load + 1)
         self.spark.createDataFrame([(self._last_load,)], "load_id BIGINT").write.mode("append").parquet(path)
         return self._last_load
@@ -294,14 +302,98 @@ class CellTables:
         when any cell names an unknown table or an undeclared family.
         """
         load = self.next_load_id() if load_id is None else load_id
-        rows = self.stored_rows(cells, load, table)
+        self._write_cells(self.stored_rows(cells, load, table))
+        return load
+
+    def _write_cells(self, rows: DataFrame) -> None:
         # Group rows by their output folder so each task writes few, large files;
         # adaptive execution splits a hot table's share and merges small ones.
         # Sorted keys let lookups skip the parts of a file that cannot hold them.
         rows = rows.hint("rebalance", "table_uid", "family").sortWithinPartitions("table_uid", "family", "row_key")
         rows.write.mode("append").partitionBy("table_uid", "family").parquet(self._cells_path)
+
+    def add_bulk(self, path: str, table: str) -> int | None:
+        """Make the bulk files under ``path`` part of ``table`` as one load, without reading or copying their cells.
+
+        Only a catalogue row is written; the files stay where they are and must
+        not be moved.  Returns the load's id, or None if the table holds these
+        files already.  Refuses files of an undeclared family.
+        """
+        declared = self.families(table)
+        uid, _ = self._entry(table)
+        if any(r["table_uid"] == uid and r["path"] == path for r in self._bulk_rows()):
+            return None
+        # Families are folder names, so no file is opened for them.
+        unknown = {r["family"] for r in read_bulk(self.spark, path).select("family").distinct().collect()} - set(declared)
+        if unknown:
+            raise TableError(f"Undeclared family in {table}: {', '.join(sorted(unknown))}")
+        load = self.next_load_id()
+        row = self.spark.createDataFrame([(uid, path, load)], BULK_CATALOG_SCHEMA)
+        row.write.mode("append").parquet(f"{self.root}/bulk")
+        self._bulk = None
         return load
 
+    def _bulk_rows(self) -> list:
+        """One row for each folder of bulk files that was ever added: metadata, like the catalogue."""
+        if self._bulk is None:
+            self._bulk = self._read_or_empty(f"{self.root}/bulk", BULK_CATALOG_SCHEMA).collect()
+        return self._bulk
+
+    def _bulk_versions(self) -> list[DataFrame]:
+        live = {r["table_uid"] for r in self._live_rows()}
+        added = {"arrival": F.coalesce("arrival", F.lit(0).cast("long")), "file_id": F.coalesce("file_id", F.lit(0).cast("long")),
+                 "record_no": F.coalesce("record_no", F.lit(0))}
+        return [
+            read_bulk(self.spark, r["path"]).withColumns(
+                {**added, "table_uid": F.lit(r["table_uid"]), "load_id": F.lit(r["load_id"]).cast("long")}
+            )
+            for r in self._bulk_rows() if r["table_uid"] in live
+        ]
+
+    # ------------------------------------------------------------ upkeep
+
+    def compact(self, versions: int, tables: Sequence[str] | None = None) -> None:
+        """Keep the ``versions`` newest versions of every cell of ``tables`` (default: all tables).
+
+        Of writes with one ``ts`` the current one stays.  Scans and row counts
+        give the same as before, and later loads still win ties.
+        """
+        self._rewrite(tables, lambda cells: newest_versions(cells, versions, order=(*ORDER_COLS, "value")))
+
+    def remove_load(self, load_id: int) -> None:
+        """Take a load back out: the tables are as if it had never run."""
+        names = self.versions().filter(F.col("load_id") == load_id).select("table_name").distinct()
+        touched = [r["table_name"] for r in names.collect()]
+        if touched:
+            self._rewrite(touched, lambda cells: cells.filter(F.col("load_id") != load_id))
+
+    def _rewrite(self, tables: Sequence[str] | None, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write ``tables`` anew as ``change`` leaves their stored versions, and switch over to the new cells.
+
+        The cells go to a new generation that nobody reads yet; one append to
+        the catalogue then makes it the live one of every table, so a run that
+        fails changes nothing.  Attached versions and bulk files of the tables
+        become stored cells; their old files are left alone.  Streams write to
+        the generation they started with: stop them first, restart them after.
+        """
+        live = [r for r in self._live_rows() if tables is None or r["table_name"] in tables]
+        if tables is not None and (missing := set(tables) - {r["table_name"] for r in live}):
+            raise TableError(f"Unknown table: {', '.join(sorted(missing))}")
+        generation = uuid.uuid4().hex[:12]
+        names = sorted({r["table_name"] for r in live})
+        new_uid = F.concat(F.col("table_name"), F.lit("-"), F.lit(generation))
+        cells = self.versions().filter(F.col("table_name").isin(names))
+        self._write_cells(change(cells).select("row_key", "qualifier", "ts", "value", *ORDER_COLS, new_uid.alias("table_uid"), "family"))
+        events = self.catalog().filter(F.col("table_name").isin(names)).select(
+            "table_name", "family", "created_at", new_uid.alias("table_uid"), F.lit(False).alias("dropped"),
+            F.lit(_now_us()).cast("long").alias("event_us"),
+        )
+        # All rows in one file, which appears at once.
+        events.coalesce(1).write.mode("append").parquet(self._catalog_path)
+        self._created.add(generation)
+        self._attached = [a.filter(~F.col("table_name").isin(names)) for a in self._attached]
+        self._live = None
+
     # ------------------------------------------------------------ streams
 
     @property
@@ -346,7 +438,7 @@ class CellTables:
 
     def _all_versions(self) -> DataFrame:
         parts = [self._read_cells(self._cells_path)] + [self._read_cells(p) for p in self._sink_paths()]
-        parts = [p for p in parts if p is not None]
+        parts = [p for p in parts if p is not None] + self._bulk_versions()
         if not parts:
             return self.spark.createDataFrame([], CELLS_SCHEMA)
         out = parts[0]
@@ -477,8 +569,34 @@ def write_bulk(cells: DataFrame, path: str, partitions: int | None = None) -> No
     ordered.write.mode("errorifexists").partitionBy("family").parquet(path)
 
 
+def write_bulk_by_range(cells: DataFrame, path: str, starts: Sequence[str], tasks: int | None = None) -> None:
+    """Write cells as key-sorted files that never cross the borders of a table's key ranges.
+
+    ``starts`` has the first row key of each range, in order.  A cell belongs
+    to the last range that starts at or before its key, or to the first one.
+    Each file holds cells of one range, named in its column ``range_no``, so a
+    range can take its files as they are.  A range is written by several tasks
+    (``tasks`` for all ranges, by default ``spark.sql.shuffle.partitions``), so
+    a hot key fills no single one.  An existing ``path`` is refused.
+    """
+    ranges = max(1, len(starts))
+    share = max(1, (tasks or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))) // ranges)
+
+    def range_of(low: int, high: int) -> Column:
+        """The range among ``low`` to ``high`` that the key lies in, by halving."""
+        if low == high:
+            return F.lit(low)
+        middle = (low + high + 1) // 2
+        return F.when(F.col("row_key") >= starts[middle], range_of(middle, high)).otherwise(range_of(low, middle - 1))
+
+    numbered = cells.withColumn("range_no", range_of(0, ranges - 1))
+    task = F.col("range_no") * share + F.pmod(F.xxhash64(*cells.columns), F.lit(share)).cast("int")
+    ordered = numbered.repartitionById(ranges * share, task).sortWithinPartitions("family", "row_key", "qualifier", F.desc("ts"))
+    ordered.write.mode("errorifexists").partitionBy("family").parquet(path)
+
+
 def read_bulk(spark: SparkSession, *paths: str) -> DataFrame:
-    """Cells written by ``write_bulk``, every version as written.
+    """Cells written by ``write_bulk`` or ``write_bulk_by_range``, every version as written.
 
     The schema is given, so an empty output folder reads as no rows.
     Write-order columns the writer did not include read as NULL.

@@ -20,6 +20,8 @@ CASES = {
     "import_wiki_links": (S.import_wiki_links, R.IMPORT_WIKI_LINKS_SQL),
     "compact_tables": (S.compact_tables, R.COMPACT_TABLES_SQL),
     "load_bulk_output": (S.load_bulk_output, R.LOAD_BULK_OUTPUT_SQL),
+    "undo_load": (S.undo_load, R.UNDO_LOAD_SQL),
+    "bulk_output_by_range": (S.bulk_output_by_range, R.BULK_OUTPUT_BY_RANGE_SQL),
     "copy_table": (S.copy_table, R.COPY_TABLE_SQL),
     "export_table": (S.export_table, R.EXPORT_TABLE_SQL),
     "restore_table": (S.restore_table, R.RESTORE_TABLE_SQL),

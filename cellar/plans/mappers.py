@@ -1,34 +1,26 @@
-"""Custom mappers: user code in place of the record-to-cells step.
-
-A mapper is a function from a DataFrame of good, parsed records to a
-DataFrame of cells.  It receives, per record: ``file_id``, ``record_no``,
-``value``, ``fields``, ``row_key`` and the setting's ``entries``,
-``strip_until`` and ``target``; it returns ``file_id``, ``record_no``,
-``row_key``, ``family``, ``qualifier``, ``value`` and optionally ``error``:
-a mapper that rejects a record sets ``error`` on every row it returns for
-that record (or returns one row for it with ``error`` set).  Write it with
-DataFrame operations so it runs in the same stage as the scan.
-
-The import keeps everything else: version stamps, the bad-record policy
-(records a mapper marks bad are dropped and counted in skip mode, and fail a
-strict file) and the per-setting counter.
+"""Imports with a custom mapper over delivered files, and the mappers this library brings along.
+
+See ``operators.mapping`` for what a mapper gets and returns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.functions.text import after_marker
+from cellar.operators.mapping import Mapper, Record, RefusedRecord, map_records
 from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
 
-Mapper = Callable[[DataFrame], DataFrame]
-
 UNLABELLED = "Unlabelled field"
 NO_REVISION = "No revision line"
+CONTROL_CHARACTER = "Control character"
+#: U+0000 to U+001F but for tab, line feed and carriage return, and U+007F to U+009F.
+CONTROLS = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f]")
 
 
 def labelled_fields(records: DataFrame) -> DataFrame:
@@ -59,16 +51,15 @@ def labelled_fields(records: DataFrame) -> DataFrame:
         lambda e: F.struct(e["qualifier"].alias("q"), F.get(F.col("fields"), e["position"]).alias("v")),
     )
     pairs = F.when(marker.isNotNull(), label).otherwise(positional)
-    with_pairs = records.select("file_id", "record_no", "row_key", family.alias("family"), pairs.alias("_p"))
+    with_pairs = records.select("origin", "row_key", family.alias("family"), pairs.alias("_p"))
     bad = F.exists("_p", lambda p: p["q"] == "")
     return with_pairs.select(
-        "file_id",
-        "record_no",
+        "origin",
         "row_key",
         "family",
         F.when(bad, F.lit(UNLABELLED)).alias("error"),
         F.inline("_p"),
-    ).select("file_id", "record_no", "row_key", "family", F.col("q").alias("qualifier"), F.col("v").alias("value"), "error")
+    ).select("origin", "row_key", "family", F.col("q").alias("qualifier"), F.col("v").alias("value"), "error")
 
 
 def linked_titles(records: DataFrame) -> DataFrame:
@@ -87,15 +78,33 @@ def linked_titles(records: DataFrame) -> DataFrame:
     titles = F.array_remove(F.array_distinct(F.split(F.coalesce(text, F.lit("")), " ", -1)), "")
     refused = F.array(F.lit(None).cast("string"))
     return records.select(
-        "file_id", "record_no", F.get(key, 3).alias("row_key"), F.lit("m").alias("family"), F.get(key, 2).alias("value"),
+        "origin", F.get(key, 3).alias("row_key"), F.lit("m").alias("family"), F.get(key, 2).alias("value"),
         F.when(~sound, F.lit(NO_REVISION)).alias("error"), F.explode(F.when(sound, titles).otherwise(refused)).alias("qualifier"),
     )
 
 
+def cells_of_mixed_encodings(record: Record) -> Iterator[tuple[str, str, str, str]]:
+    """The cells of a record as clean text, for ``row_mapper``.
+
+    A record that is valid UTF-8 is read as such, any other as Latin-1, so one
+    key is one row key in both.  A record with a control character is refused.
+    """
+    try:
+        record.value.decode()
+        encoding = "utf-8"
+    except UnicodeDecodeError:
+        encoding = "latin-1"
+    if CONTROLS.search(record.value.decode(encoding)):
+        raise RefusedRecord(CONTROL_CHARACTER)
+    fields = [field.decode(encoding) for field in record.fields]
+    for entry in record.entries:
+        if entry["position"] < len(fields):
+            yield fields[record.key_index], entry["family"], entry["qualifier"], fields[entry["position"]]
+
+
 def mapped_cells(records: DataFrame, mapper: Mapper) -> DataFrame:
     """What the mapper makes of the good records, with ``error`` also where it refuses none."""
-    mapped = mapper(records.filter(F.col("error").isNull()))
-    return mapped if "error" in mapped.columns else mapped.withColumn("error", F.lit(None).cast("string"))
+    return map_records(records.filter(F.col("error").isNull()), mapper, ["file_id", "record_no"])
 
 
 def refused_records(records: DataFrame, mapper: Mapper) -> DataFrame:

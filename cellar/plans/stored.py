@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.workspace import fresh_folder
+from cellar.operators.mapping import Mapper
 from cellar.operators.versions import current_cells, key_range_starts, undone_cells
 from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
-from cellar.plans.mappers import Mapper, import_with_mapper, linked_titles, mapper_bad_counts, mapper_reject_report
+from cellar.plans.mappers import import_with_mapper, linked_titles, mapper_bad_counts, mapper_reject_report
 from cellar.tables import BULK_SCHEMA, CELL_COLS, CellTables, read_bulk, read_dump, write_bulk, write_bulk_by_range
 
 BULK_ORDER = ("ts", "arrival", "file_id", "record_no", "value")

@@ -14,25 +14,24 @@ the observation twice, so there the counts are a separate aggregate.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.functions.spec import ColumnSpec, check_separators
-from cellar.operators.cells import to_cells, with_timestamp
+from cellar.operators.cells import to_cells, value_entries, with_timestamp
 from cellar.operators.fields import classify_records, split_fields, with_row_key
+from cellar.operators.mapping import Mapper, map_records
 from cellar.operators.validation import bad_records, fail_on_bad_records, skip_bad_records
-from cellar.sources.records import LATIN1, as_bytes_text, locate_records, read_source, scan_records, stored_text
+from cellar.sources.records import LATIN1, as_bytes_text, locate_records, read_input_format, read_source, scan_records, stored_text
 from cellar.tables import CellTables, read_bulk, write_bulk
 
 SEPARATOR = "separator"
 LINES = "lines"
 FORMAT = "format"
-
-Mapper = Callable[[DataFrame], DataFrame]
-
+HADOOP = "hadoop"
+PLACE = ["path", "block", "place"]
 
 @dataclass
 class TextImport:
@@ -65,14 +64,21 @@ def parse_text(
     (plain lines), or ``"format"`` to take records from any Spark data source
     named by ``source_format``, one record per row of its ``value`` column;
     where such records end in their file is not known, so their offsets are NULL.
+    ``"hadoop"`` takes them from the Hadoop input format whose class
+    ``source_format`` names (see ``read_input_format``); the record's key, where
+    it is a number, stands in ``block``.
     Columns: those of ``scan_records``, and ``fields``, ``n_fields``, ``error``,
     ``row_key``.  Texts hold one character per byte, so no byte is replaced;
     ``stored_text`` turns them back.
     """
-    if source == FORMAT:
+    if source in (FORMAT, HADOOP):
         unknown = [F.lit(None).cast("long").alias(c) for c in ("end_bytes", "file_size")]
-        records = read_source(spark, path, source_format or "text", **(source_options or {})).select(
-            "path", F.lit(0).cast("long").alias("block"), F.col("seq").alias("place"),
+        if source == HADOOP:
+            rows = read_input_format(spark, path, source_format, **(source_options or {}))
+        else:
+            rows = read_source(spark, path, source_format or "text", **(source_options or {})).withColumn("key", F.lit("0"))
+        records = rows.select(
+            "path", F.col("key").try_cast("long").alias("block"), F.col("seq").alias("place"),
             F.decode(F.col("value").cast("binary"), LATIN1).alias("value"), *unknown,
         )
     else:
@@ -81,10 +87,21 @@ def parse_text(
     return with_row_key(parsed, spec.key_index)
 
 
-def reject_report(parsed: DataFrame) -> DataFrame:
-    """Bad records with their file, number, byte range, reason and text."""
+def reject_report(parsed: DataFrame, refused: DataFrame | None = None, keyed: bool = False) -> DataFrame:
+    """Bad records with their file, number, byte range, reason and text.
+
+    ``refused`` adds the records that a mapper turned down: their ``PLACE`` and
+    ``error``.  ``keyed`` records come from a source that gives each a key; it
+    is reported as ``start_offset``, which it is for Hadoop's text formats.
+    """
+    if refused is not None:
+        later = refused.filter("error is not null").groupBy(*PLACE).agg(F.min("error").alias("_refused"))
+        parsed = parsed.join(later, PLACE, "left").withColumn("error", F.coalesce("error", "_refused")).drop("_refused")
     text = F.when(F.col("error").isNotNull(), stored_text(F.col("value"))).alias("_text")
-    placed = locate_records(parsed.select("*", text), carry=["error", "_text"])
+    if keyed:
+        placed = parsed.select("path", F.col("place").alias("record_no"), F.col("block").alias("start_offset"), F.lit(None).cast("long").alias("end_offset"), "error", text)
+    else:
+        placed = locate_records(parsed.select("*", text), carry=["error", "_text"])
     return bad_records(placed).select(
         "path", "record_no", "start_offset", "end_offset", "error", F.col("_text").alias("value")
     )
@@ -97,7 +114,11 @@ def plain_path(path: Column) -> Column:
 
 def file_numbers(parsed: DataFrame) -> DataFrame:
     """Every file of a scan with its place in the order of names: ``path``, ``arrival``."""
-    files = sorted(re.sub("^file:/+", "file:/", name) for name in parsed.inputFiles())
+    names = parsed.inputFiles()
+    if not names:  # the records come from a Hadoop input format, which only they know the files of
+        by_name = F.row_number().over(Window.orderBy("path")) - 1
+        return parsed.select(plain_path(F.col("path")).alias("path")).distinct().withColumn("arrival", by_name.cast("long"))
+    files = sorted(re.sub("^file:/+", "file:/", name) for name in names)
     return parsed.sparkSession.createDataFrame([(name, k) for k, name in enumerate(files)], "path STRING, arrival BIGINT")
 
 
@@ -162,7 +183,7 @@ def import_text(
     record_sep: str = "\n",
     strip_until: str | None = None,
     on_bad: str = "skip",
-    ts: int | None = None,
+    ts: int | Column | None = None,
     bulk_output: str | None = None,
     source: str = SEPARATOR,
     source_format: str | None = None,
@@ -175,13 +196,11 @@ def import_text(
     ``columns`` is the column spec (``HBASE_ROW_KEY,cf:cq,...``).  Bad
     records are skipped, reported and counted (``on_bad="skip"``) or fail
     the load (``"fail"``).  ``ts`` is the version of every cell (default: the
-    clock, read once).  ``mapper`` replaces the record-to-cells step: it gets
-    the good records (``path``, ``block``, ``place``, ``fields``, ``row_key`` ...)
-    and returns ``row_key``, ``family``, ``qualifier``, ``value`` and, if it
-    refuses records, ``error``: such rows are skipped and counted as bad, or
-    fail the load.  Of one cell in several files, the file whose name comes
-    last wins, then the later record, as long as the mapper hands on ``path``,
-    ``block`` and ``place``.  Keys and values are stored byte for byte.
+    clock, read once), or a column made from ``path``, where files carry it in
+    their names.  ``mapper`` replaces the record-to-cells step; see
+    ``operators.mapping``.  Of one cell in several files, the file whose name
+    comes last wins, then the later record, as long as the mapper hands on
+    ``origin``.  Keys and values are stored byte for byte.
     ``keep_offsets`` stores as ``file_id`` of a cell the offset where its record
     ends in the file, for one more shuffle of the records.
     """
@@ -209,24 +228,28 @@ def import_text(
     files, placed = file_numbers(parsed), by_end_offset if keep_offsets else (lambda records: records)
     where = F.concat(F.col("path"), F.lit(": "), stored_text(F.col("value")))
 
+    def mapped(good: DataFrame) -> DataFrame:
+        """The mapper's cells, made of the text as it is stored."""
+        fields = F.transform("fields", stored_text)
+        given = {
+            "value": stored_text(F.col("value")), "fields": fields, "row_key": F.get(fields, spec.key_index), "entries": value_entries(spec),
+            "key_index": F.lit(spec.key_index), "strip_until": F.lit(strip_until).cast("string"), "target": F.lit(table).cast("string"),
+        }
+        return map_records(good.withColumns(given), mapper, PLACE)
+
     def cells_of(records: DataFrame) -> DataFrame:
         good = fail_on_bad_records(records, where) if on_bad == "fail" else skip_bad_records(records)
-        if mapper is not None:
-            fields = F.transform("fields", stored_text)
-            texts = {"value": stored_text(F.col("value")), "fields": fields, "row_key": F.get(fields, spec.key_index)}
-            cells = mapper(good.withColumns(texts))
-        else:
-            cells = exact_cells(good, spec, strip_until)
+        cells = exact_cells(good, spec, strip_until) if mapper is None else mapped(good)
         # File and position order the versions of one cell that one load writes.
-        order = [c for c in ("path", "block", "place", "error") if c in cells.columns]
+        order = [c for c in (*PLACE, "error") if c in cells.columns]
         return with_timestamp(cells, ts).select("row_key", "family", "qualifier", "ts", "value", *order)
 
     def accepted(cells: DataFrame) -> DataFrame:
         """Without what the mapper refused, and with the number of each cell's file in the order of names."""
         if "error" in cells.columns:
             cells = (fail_on_bad_records(cells) if on_bad == "fail" else skip_bad_records(cells)).drop("error")
-        if not {"path", "block", "place"} <= set(cells.columns):
-            return cells.drop("path", "block", "place")
+        if not set(PLACE) <= set(cells.columns):
+            return cells
         return in_write_order(cells, files)
 
     if bulk_output is not None:
@@ -247,4 +270,7 @@ def import_text(
         load_id = store.append(accepted(cells), table=table)
         records, bad = seen.get["records"], seen.get["bad"] + written.get["refused"]
         n_cells = written.get["rows"] - written.get["refused"]
-    return TextImport(records, records - bad, bad, n_cells, load_id, reject_report(parsed), files)
+    refusals = mapped(skip_bad_records(parsed)) if mapper is not None else None
+    if refusals is not None and not set(PLACE) <= set(refusals.columns):
+        refusals = None  # a mapper that hides where its records come from
+    return TextImport(records, records - bad, bad, n_cells, load_id, reject_report(parsed, refusals, source == HADOOP), files)

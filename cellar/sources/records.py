@@ -292,3 +292,23 @@ def read_source(spark: SparkSession, path: str, format: str = "text", column: st
         F.monotonically_increasing_id().alias("seq"),
         F.col(column).cast("string").alias("value"),
     )
+
+
+def read_input_format(
+    spark: SparkSession, path: str, input_format: str, key_class: str = "org.apache.hadoop.io.LongWritable",
+    value_class: str = "org.apache.hadoop.io.Text", **conf: str,
+) -> DataFrame:
+    """Records from any Hadoop input format, named by its class: ``path``, ``seq``, ``key`` and ``value`` (bytes).
+
+    ``conf`` holds the format's own settings.  Values of class ``BytesWritable``
+    keep every byte; those of class ``Text`` must be valid UTF-8.  Records pass
+    through Python, so prefer a Spark source where there is one.
+    """
+    pairs = spark.sparkContext.newAPIHadoopFile(path, input_format, key_class, value_class, conf=conf)
+
+    def as_row(pair: tuple) -> tuple[str | None, bytes]:
+        key, value = pair
+        return None if key is None else str(key), value.encode() if isinstance(value, str) else bytes(value)
+
+    rows = spark.createDataFrame(pairs.map(as_row), "key string, value binary")
+    return rows.select(F.input_file_name().alias("path"), F.monotonically_increasing_id().alias("seq"), "key", "value")

@@ -36,8 +36,8 @@ from cellar.operators.cells import CELL_TYPE, cell_array, value_entries
 from cellar.operators.fields import classify_records, record_error, split_fields, with_row_key
 from cellar.plans import loads as L
 from cellar.plans.loads import LoadTables
-from cellar.plans.mappers import import_with_mapper, labelled_fields
-from cellar.plans.stored import stored_tables
+from cellar.plans.mappers import labelled_fields
+from cellar.plans.stored import import_mapped_files, stored_tables
 from cellar.sources.records import LATIN1, as_bytes_text, split_records, stored_text
 from cellar.tables import CELL_COLS, CellTables
 
@@ -387,5 +387,9 @@ def stream_row_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_with_custom_mapper(spark: SparkSession, folder: str) -> DataFrame:
-    """Import where a user mapper turns records into cells (labelled fields keep their own names)."""
-    return import_with_mapper(LoadTables.read(spark, folder), labelled_fields).drop("arrival")
+    """Import where a mapper turns records into cells (labelled fields keep their own names), and read every written cell back."""
+    t = LoadTables.read(spark, folder)
+    store = CellTables(spark, fresh_folder(spark, "mapped"))
+    store.create_many(t.table_families)
+    import_mapped_files(t, store, labelled_fields)
+    return store.versions().select("table_name", "file_id", "record_no", "row_key", "family", "qualifier", "ts", "value")

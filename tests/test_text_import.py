@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellar.functions.spec import SpecError
+from cellar.operators.mapping import Record, RefusedRecord, row_mapper
+from cellar.plans.mappers import labelled_fields
 from cellar.plans.text_import import import_or_set_aside, import_text
 from cellar.sources.records import locate_records, scan_records
 from cellar.tables import CellTables, read_bulk
@@ -278,3 +280,53 @@ def test_marked_and_compressed_files_keep_keys_and_offsets(spark, store, scratch
     import_text(spark, f"{scratch}/b.dat.gz", "HBASE_ROW_KEY,cf:a", **args)
     ends = {bytes(k): end for k, end in store.versions("t").select(F.col("row_key").cast("binary"), "file_id").collect()}
     assert ends == {b"\xef\xbb\xbfk": 7, b"j": 11} | {b"m%04d" % k: 11 * (k + 1) for k in range(500)}
+
+
+def test_row_wise_code_maps_refuses_and_reports(spark, store, scratch):
+    def decoded(record: Record):
+        """Row-wise user code: text in either encoding; refuses records that hold a bell character."""
+        if b"\a" in record.value:
+            raise RefusedRecord("Bell")
+        try:
+            fields = [f.decode() for f in record.fields]
+        except UnicodeDecodeError:
+            fields = [f.decode("latin-1") for f in record.fields]
+        for entry in record.entries:
+            if entry["position"] < len(fields):
+                yield fields[record.key_index], entry["family"], entry["qualifier"], fields[entry["position"]]
+
+    # Made up for the test: one key in two encodings, a refused record, one without a separator.
+    Path(scratch, "a-5.dat").write_bytes("é$1#b$\a#lone#c$3".encode())
+    Path(scratch, "b-6.dat").write_bytes(b"\xe9$2#d$")
+    args = dict(store=store, table="t", field_sep="$", record_sep="#", mapper=row_mapper(decoded))
+    stamp = F.regexp_extract("path", r"(\d)\.dat$", 1)
+    result = import_text(spark, f"{scratch}/*.dat", "HBASE_ROW_KEY,cf:a", ts=stamp, **args)
+    assert (result.records, result.good_records, result.bad_records, result.cells) == (6, 4, 2, 4)
+    found = {(r["row_key"], r["ts"], r["value"]) for r in store.scan("t").collect()}
+    assert found == {("é", 6, "2"), ("c", 5, "3"), ("d", 6, "")}
+    rejects = sorted((r["record_no"], r["start_offset"], r["end_offset"], r["error"], r["value"]) for r in result.rejects.collect())
+    assert rejects == [(1, 5, 9, "Bell", "b$\a"), (2, 9, 14, "No delimiter", "lone")]
+    write(Path(scratch), "c-7.txt", "g$1#h$\a")
+    with pytest.raises(Exception, match="Bell"):
+        import_text(spark, f"{scratch}/c-7.txt", "HBASE_ROW_KEY,cf:a", on_bad="fail", ts=7, **args)
+    assert store.get("t", ["g"]).count() == 0
+
+
+def test_one_mapper_serves_text_files_and_delivered_files(spark, store, scratch):
+    path = write(Path(scratch), "in.dat", "k$x=1$y=2#j$=3")
+    result = import_text(spark, path, "HBASE_ROW_KEY,cf:a,cf:b", store=store, table="t", field_sep="$", record_sep="#", strip_until="=",
+                         ts=1, mapper=labelled_fields)
+    assert {(r["row_key"], r["qualifier"], r["value"]) for r in store.scan("t").collect()} == {("k", "x", "1"), ("k", "y", "2")}
+    assert [r["error"] for r in result.rejects.collect()] == ["Unlabelled field"]
+
+
+def test_records_of_a_hadoop_input_format(spark, store, scratch):
+    # The format is named by its class; its keys are where lines begin in the file.
+    path = write(Path(scratch), "in.txt", "KEY1$VALUE1\nKEY2\nKEY3$VALUE3")
+    result = import_text(
+        spark, path, "HBASE_ROW_KEY,cf:cq", store=store, table="t", field_sep="$", ts=1,
+        source="hadoop", source_format="org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+    )
+    assert current_values(store, "t") == {"KEY1": ["VALUE1"], "KEY3": ["VALUE3"]}
+    assert {r["row_key"]: r["file_id"] for r in store.versions("t").collect()} == {"KEY1": 0, "KEY3": 17}
+    assert [(r["start_offset"], r["error"], r["value"]) for r in result.rejects.collect()] == [(12, "No delimiter", "KEY2")]

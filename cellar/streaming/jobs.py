@@ -311,31 +311,51 @@ def _files_pattern(folder: str) -> str:
     return f"{folder}/text_files*.parquet"
 
 
+def start_reported_import(
+    files: DataFrame, settings: LoadTables, store: CellTables, root: str, once: bool = True
+) -> list[StreamingQuery]:
+    """Import each arriving file, count its bad records and report them, each exactly once.
+
+    The three streams keep their progress under ``root`` and resume from there.
+    What they have done so far can be read at any time: the cells from
+    ``store``, the counts with ``read_bad_record_counts`` from ``root/counts``,
+    the bad records with ``read_reject_report`` from ``root/rejects``.
+    """
+    return [
+        start_import(files, settings, store, f"{root}/checkpoint", once=once),
+        start_job_counts(files, settings, f"{root}/counts", f"{root}/counted", once),
+        start_reject_report(files, settings, f"{root}/rejects", f"{root}/reported", once),
+    ]
+
+
 def stream_and_upsert(spark: SparkSession, folder: str, root: str, stop_after: int | None = None) -> DataFrame:
     """Stream every delivered file of ``folder`` into a store holding its stored tables.
 
-    The deliveries land as several files, split by arrival.  With
-    ``stop_after``, the stream is stopped once that many batches are through
-    and started again with the same checkpoint.  Returns the current cells.
+    The deliveries land as several files, split by arrival; bad records are
+    counted and reported as they land.  With ``stop_after``, the streams are
+    stopped once that many batches are imported and started again where they
+    stopped.  Returns the current cells.
     """
     t = LoadTables.read(spark, folder)
     store = stored_tables(spark, t, f"{root}/tables")
     t.text_files.repartitionByRange(4, "arrived_at").write.parquet(f"{root}/landing")
     if stop_after is not None:
         files = delivered_files(spark, f"{root}/landing", max_files_per_trigger=1)
-        query = start_import(files, t, store, f"{root}/checkpoint", once=False)
-        while query.isActive and len(query.recentProgress) < stop_after:
+        queries = start_reported_import(files, t, store, root, once=False)
+        while queries[0].isActive and len(queries[0].recentProgress) < stop_after:
             time.sleep(0.1)
-        query.stop()
-        if query.exception() is not None:
-            raise query.exception()
+        for query in queries:
+            query.stop()
+            if query.exception() is not None:
+                raise query.exception()
     files = delivered_files(spark, f"{root}/landing", max_files_per_trigger=64)
-    _await(start_import(files, t, store, f"{root}/checkpoint"))
+    for query in start_reported_import(files, t, store, root):
+        _await(query)
     return store.scan()
 
 
 def import_stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Import delivered files continuously on top of the stored tables; current cells after the stream."""
+    """Import delivered files continuously on top of the stored tables and report bad records; current cells after the stream."""
     return stream_and_upsert(spark, folder, fresh_folder(spark, "stream-import"))
 
 

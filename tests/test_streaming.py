@@ -123,3 +123,11 @@ def test_landed_bytes_are_kept_and_bad_records_reported(spark, scratch):
     assert [(bytes(r[0]), r[1], bytes(r[2])) for r in row] == [(b"k\xfe", 7, b"new\xff")]
     assert store.versions("t").count() == 2
     assert [tuple(r)[1:] for r in spark.read.parquet(f"{scratch}/bad").collect()] == [(1, "No delimiter", "lone")]
+
+
+@pytest.mark.parametrize("stop_after", [None, 1])
+def test_bad_records_are_counted_and_reported_while_files_are_imported(spark, scratch, folders, inputs, stop_after):
+    cells = ST.stream_and_upsert(spark, folders["sf0.001"], f"{scratch}/run", stop_after)
+    assert rows(cells) == rows(L.import_upsert_table(inputs))
+    assert rows(ST.read_bad_record_counts(spark, f"{scratch}/run/counts", inputs)) == rows(L.count_bad_records(inputs))
+    assert rows(ST.read_reject_report(spark, f"{scratch}/run/rejects")) == rows(L.reject_report(inputs))

@@ -310,7 +310,10 @@ class CellTables:
         # adaptive execution splits a hot table's share and merges small ones.
         # Sorted keys let lookups skip the parts of a file that cannot hold them.
         rows = rows.hint("rebalance", "table_uid", "family").sortWithinPartitions("table_uid", "family", "row_key")
-        rows.write.mode("append").partitionBy("table_uid", "family").parquet(self._cells_path)
+        # Keys that look random lie between the smallest and largest key of any file;
+        # Bloom filters let lookups skip the row groups that do not hold them.
+        bloom = {"parquet.bloom.filter.enabled#row_key": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+        rows.write.mode("append").options(**bloom).partitionBy("table_uid", "family").parquet(self._cells_path)
 
     def add_bulk(self, path: str, table: str) -> int | None:
         """Make the bulk files under ``path`` part of ``table`` as one load, without reading or copying their cells.

@@ -109,3 +109,20 @@ def test_bulk_files_stay_within_the_ranges_of_their_table(spark, scratch):
         write_bulk_by_range(new, f"{scratch}/bulk", starts)
     write_bulk_by_range(new, f"{scratch}/single", key_range_starts(stored.limit(0), 8))
     assert {r["range_no"] for r in spark.read.parquet(f"{scratch}/single").select("range_no").distinct().collect()} == {0}
+
+
+def test_a_lookup_of_a_missing_key_reads_no_rows(spark, scratch):
+    store = CellTables(spark, f"{scratch}/store")
+    store.create("t", ["f"])
+    new = spark.range(200_000).select(F.sha1(F.col("id").cast("string")).alias("row_key"), F.lit("f").alias("family"), F.lit("q").alias("qualifier"),
+                                      F.lit(1).alias("ts"), F.lit("v").alias("value"))
+    store.append(new, table="t")
+
+    def rows_read(key: str) -> int:
+        found = store.versions("t").filter(F.col("row_key") == key)
+        found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read("7" * 40) == 0
+    assert rows_read(new.first()["row_key"]) > 0

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 from cellar.llm.common import id_and_text, let_workers_import, map_rows, saved
 
+#: Has Spark remove the shuffle files of a query when it ends, instead of when the driver forgets it.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 LENGTH = 50
 NAMED = 16
 #: Spans of one name whose strings one task compares in memory.
@@ -35,6 +37,18 @@ CROWD = 1000
 ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
+def saved_alone(df: DataFrame) -> DataFrame:
+    """Like ``saved``; the shuffle files behind the rows, which can be larger than the corpus, go at once."""
+    conf = df.sparkSession.conf
+    before = conf.get(REMOVE_SHUFFLES, "false")
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        # A new query takes up the setting.
+        return saved(df.select("*"))
+    finally:
+        conf.set(REMOVE_SHUFFLES, before)
+
+
 def string_names(data: np.ndarray) -> np.ndarray:
     """A number for the ``NAMED`` bytes from each position on, by doubling."""
     name = data.astype(np.uint64) + np.uint64(1)
@@ -158,7 +172,7 @@ def crowded_strings(pieces: DataFrame) -> DataFrame:
     """What ``compare_strings`` finds, for any number of pieces of one name: only equal strings meet."""
     # Neighbours in this order share most strings; a common name spans many tasks.
     near = pieces.repartitionByRange("name", "doc_id").select("doc_id", "start", "piece")
-    strings = saved(near.mapInArrow(
+    strings = saved_alone(near.mapInArrow(
         string_digests, "doc_id long, start long, size long, digest binary"
     ))
     new, run = strings.filter("digest is not null"), ("doc_id", "start", "size")
@@ -186,7 +200,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
         named_spans,
     )
     same_name, same_span = Window.partitionBy("name"), Window.partitionBy("name", "content")
-    shared = saved(
+    shared = saved_alone(
         named.repartition("name")
         .select(
             "name", "doc_id", "start", "size",
@@ -198,7 +212,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     )
     # As many entries as the document has spans at most.
     wanted = shared.filter("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "size", "crowded")).alias("spans"))
-    pieces = saved(texts.join(wanted, "doc_id").select(
+    pieces = saved_alone(texts.join(wanted, "doc_id").select(
         "doc_id", F.col("text").cast("binary").alias("data"), F.explode("spans").alias("span")
     ).select(
         "span.name", "doc_id", "span.start", F.expr("substring(data, int(span.start) + 1, int(span.size))").alias("piece"), "span.crowded"

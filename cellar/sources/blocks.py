@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -44,17 +44,19 @@ def is_compressed(path: Column) -> Column:
 
 
 def any_byte_order_mark(spark: SparkSession, path: str | Sequence[str]) -> bool:
-    """Whether some file under ``path`` begins with a byte order mark; reads the first bytes of each file."""
-    single_bytes = {
-        "fixedlengthinputformat.record.length": "1",
-        "mapreduce.input.fileinputformat.split.minsize": str(1 << 62),
-        "mapreduce.input.fileinputformat.input.dir.recursive": "true",
-    }
-    files = spark.sparkContext.newAPIHadoopFile(
-        path if isinstance(path, str) else ",".join(path), "org.apache.hadoop.mapreduce.lib.input.FixedLengthInputFormat",
-        "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.BytesWritable", conf=single_bytes,
-    )
-    return files.mapPartitions(lambda one: [b"".join(byte for _, byte in islice(one, 3)) == BYTE_ORDER_MARK]).sum() > 0
+    """Whether some uncompressed file under ``path`` begins with a byte order mark; opens each file for three bytes."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def is_marked(name: str) -> bool:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        stream = file.getFileSystem(conf).open(file)
+        try:
+            return all(stream.read() == byte for byte in BYTE_ORDER_MARK)
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(32) as pool:
+        return any(pool.map(is_marked, spark.read.text(path).inputFiles()))
 
 
 class BlockCutter:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellar.llm import repeats
-from cellar.llm.decontaminate import benchmark_leaks, drop_leaks
+from cellar.llm.decontaminate import Items, benchmark_leaks, drop_leaks, edits_allowed
 from cellar.llm.exact import drop_exact_duplicates, exact_duplicates, merge_summary
 from cellar.llm.graph import components
 from cellar.llm.repeats import repeated_bytes
@@ -138,6 +138,57 @@ def test_leaks_with_and_without_changes(spark):
     assert benchmark_leaks(documents(spark, rows), benchmark.filter("item_id > 70")).count() == 0
 
 
+@pytest.mark.parametrize("words", [5, 20, 50, 100, 300, 1000])
+def test_passages_with_all_edits_allowed_are_found(words):
+    draw, edits, found = random.Random(words), edits_allowed(words, 0.8), 0
+    texts = [[f"w{draw.randrange(5000)}" for _ in range(words)] for _ in range(100)]
+    items = Items([(k, " ".join(t)) for k, t in enumerate(texts)], 0.8, 0.99, 5)
+    for k, text in enumerate(texts):
+        passage = list(text)
+        for _ in range(edits):
+            at = draw.randrange(1, len(passage))
+            match draw.choice(["replace", "insert", "delete"]):
+                case "replace":
+                    passage[at] = f"x{draw.randrange(5000)}"
+                case "insert":
+                    passage.insert(at, f"w{draw.randrange(5000)}")
+                case "delete":
+                    del passage[at]
+        around = [f"w{draw.randrange(5000)}" for _ in range(400)]
+        matches = {item: n for item, n, *_ in items.find(" ".join(around[:200] + passage + around[200:]))}
+        assert all(n <= edits for n in matches.values())
+        found += k in matches
+    assert found >= 99
+
+
+def test_matches_equal_the_edit_distance_at_every_place():
+    draw = random.Random(12)
+    texts = [[draw.choice("abcdefgh") for _ in range(draw.randint(5, 12))] for _ in range(40)]
+    items = Items([(k, " ".join(t)) for k, t in enumerate(texts)], 0.8, 1 - 1e-9, 5)
+    for _ in range(60):
+        text = [draw.choice("abcdefgh") for _ in range(60)]
+        want = {}
+        for k, item in enumerate(texts):
+            row = [0] * (len(text) + 1)
+            for i, word in enumerate(item, 1):
+                last, row = row, [i]
+                for j, other in enumerate(text, 1):
+                    row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (word != other)))
+            if min(row) <= edits_allowed(len(item), 0.8):
+                want[k] = min(row)
+        assert {item: n for item, n, *_ in items.find(" ".join(text))} == want
+
+
+def test_leaks_in_odd_tables(spark):
+    item = prose(40, 30)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string").withColumn("doc_id", F.lit("x"))
+    long = f"{prose(41, 200_000)} {item}"
+    rows = documents(spark, [(1, long), (2, item), (2, item), (None, item), (3, prose(42, 30))])
+    assert sorted((r.doc_id or 0, r.edits) for r in benchmark_leaks(rows, benchmark).collect()) == [(0, 0), (1, 0), (2, 0), (2, 0)]
+    assert benchmark_leaks(rows.limit(0), benchmark).count() == drop_leaks(rows.limit(0), benchmark).count() == 0
+    assert [r.doc_id for r in drop_leaks(rows, benchmark).collect()] == [3]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rows = [(k, prose(k // 3 if k < 90 else k)) for k in range(203)] + [(None, "x"), (300, None)]
     found = balanced_shards(documents(spark, rows)).toPandas()

@@ -1,14 +1,16 @@
 """URL filter: fixed rules first, a character language model for the rest.
 
 Two smoothed Markov models of variable order, one of URLs that the rules allow
-and one of those they block, read each URL character by character.  The mean
-difference of their log-likelihoods is the URL's score.  The cut between allow
-and block is set where it parts best a fifth of the ruled URLs that the models
-have not seen.
+and one of those they block, read each URL character by character, as it is
+written.  A character depends on more and more of those before it, as long as
+they have been seen often enough.  The mean difference of the models'
+log-likelihoods is the URL's score.  The cut between allow and block is set
+where it parts best a fifth of the ruled URLs that the models have not seen.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +26,16 @@ RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-#: Digits are read as 0, and any other character than these and letters as ~; ^ stands before the start.
-MARKS = "0/.:?=&#_%-~^"
-SYMBOLS = len(ascii_lowercase + MARKS)
-#: Characters that the next one may depend on.
-CONTEXT = 3
+#: How many characters before it a character may depend on, each step falling back on the one before.
+CONTEXTS = (0, 1, 2, 4, 8, 16)
+#: Times that ruled URLs must hold a context before it counts.
+OFTEN = 3
 #: Weight of the shorter context against one observation in the longer one.
 SMOOTHING = 2.0
+#: Chance of any character before one is seen.
+UNSEEN_CHARACTER = 1 / 256
+#: Grams that make up more than this share of all characters are joined by broadcast; there are fewer than its inverse.
+FREQUENT = 1e-4
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -50,35 +55,51 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
 
 
 def grams(url: Column) -> Column:
-    """Every character of the URL with the ``CONTEXT`` characters before it."""
-    text = F.translate(F.lower(F.coalesce(url, F.lit(""))), "123456789", "000000000")
-    letters = F.split(F.concat(F.lit("^" * CONTEXT), F.regexp_replace(text, r"(?s)[^a-z0/.:?=&#_%-]", "~")), "")
-    last = F.length(text) - 1
-    joined = F.transform(F.sequence(F.lit(0), last), lambda i: F.concat(*(F.get(letters, i + k) for k in range(CONTEXT + 1))))
-    return F.when(last >= 0, joined).otherwise(F.array().cast("array<string>"))
+    """Every character of the URL with the longest context before it; ^ stands before the start."""
+    size = CONTEXTS[-1]
+    return F.regexp_extract_all(F.concat(F.lit("^" * size), url), F.lit(f"(?s)(?=(.{{{size + 1}}}))."), F.lit(1))
 
 
 def gram_scores(counts: DataFrame) -> DataFrame:
-    """(gram, score) from (gram, allow, block): log-probability of the last character given the rest, allow less block.
-
-    Every context falls back on the one shorter by a character, down to equal
-    chances for all characters.
+    """(gram, n, score) from (gram, n, allow, block): log-probability of the last character, allow less block."""
+    size, shorter = CONTEXTS[-1] + 1, None
+    for context in CONTEXTS:
+        seen = counts.groupBy(F.substring("gram", size - context, context + 1).alias("end")).agg(
+            *(F.sum(c).alias(c) for c in ("n", "allow", "block"))
+        ).withColumn("before", F.substring("end", 1, context))
+        totals = seen.groupBy("before").agg(F.sum("allow").alias("all_allow"), F.sum("block").alias("all_block"))
+        level = seen.join(totals, "before")
+        if shorter is None:
+            level = level.withColumns({f"p_{c}": F.lit(UNSEEN_CHARACTER) for c in ("allow", "block")})
+        else:
+            level = level.withColumn("shorter", F.substring("end", context - last + 1, last + 1)).join(shorter, "shorter")
+        often = F.col("all_allow") + F.col("all_block") >= OFTEN
+        chances = [
+            F.when(often, (F.col(c) + SMOOTHING * F.col(f"p_{c}")) / (F.col(f"all_{c}") + SMOOTHING))
+            .otherwise(F.col(f"p_{c}")).alias(f"p_{c}")
+            for c in ("allow", "block")
+        ]
+        shorter, last = level.select(F.col("end").alias("shorter"), "n", *chances), context
+        if context < CONTEXTS[-1]:
+            shorter = shorter.drop("n")
+    return shorter.select(F.col("shorter").alias("gram"), "n", (F.log("p_allow") - F.log("p_block")).alias("score"))
+
+
+def mean_scores(urls: DataFrame, scores: DataFrame) -> DataFrame:
+    """(row, score) for (row, url): the mean score of the URL's characters; rows with an empty URL are left out.
+
+    Nearly all URLs start alike, so the most frequent grams are looked up
+    where the URLs lie and only the others are shuffled.
     """
-    scored = counts.select("gram", *(F.lit(1 / SYMBOLS).alias(f"p_{c}") for c in ("allow", "block")))
-    for size in range(1, CONTEXT + 2):
-        end = F.substring("gram", CONTEXT + 2 - size, size)
-        seen = counts.groupBy(end.alias("end")).agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-        before = F.substring("end", 1, size - 1)
-        total = seen.groupBy(before.alias("before")).agg(F.sum("allow").alias("all_allow"), F.sum("block").alias("all_block"))
-        known = seen.withColumn("before", before).join(total, "before")
-        scored = scored.withColumn("end", end).join(known, "end").select(
-            "gram",
-            *(
-                ((F.col(c) + SMOOTHING * F.col(f"p_{c}")) / (F.col(f"all_{c}") + SMOOTHING)).alias(f"p_{c}")
-                for c in ("allow", "block")
-            ),
-        )
-    return scored.select("gram", (F.log("p_allow") - F.log("p_block")).alias("score"))
+    characters = urls.select("row", F.explode(grams(F.col("url"))).alias("gram"))
+    frequent = F.col("n") > FREQUENT * (scores.agg(F.sum("n")).first()[0] or 0)
+    common = F.broadcast(scores.filter(frequent).select("gram", "score"))
+    rare = characters.join(common, "gram", "left_anti").join(scores.filter(~frequent).select("gram", "score"), "gram")
+    parts = [
+        part.groupBy("row").agg(F.sum("score").alias("total"), F.count("*").alias("n"))
+        for part in (characters.join(common, "gram"), rare)
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("row").agg((F.sum("total") / F.sum("n")).alias("score"))
 
 
 def best_cut(ruled: DataFrame) -> float:
@@ -109,25 +130,24 @@ def filter_urls(
 
     ``rule`` is the longest that fits, else null.  A null or empty URL has an
     empty host and path and score 0.  If the rules allow or block none of the
-    URLs, the cut is 0.
+    URLs, the cut is 0.  Repeated rows are judged one by one, and count each
+    time in the models; an empty table gives no rows.
     """
-    url = F.col("url")
-    host, path = host_and_path(url)
+    host, path = host_and_path(F.col("url"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    read = (
-        pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
+    read = saved(
+        pages.select(F.col(id_col).alias("page_id"), F.coalesce(url_col, F.lit("")).alias("url"))
         .withColumns({"host": host, "path": path}).withColumns({"rule": rule, "verdict": verdict})
-        .withColumn("unseen", F.pmod(F.xxhash64("url"), F.lit(5)) == 0)
+        .withColumns({"unseen": F.pmod(F.xxhash64("url"), F.lit(5)) == 0, "row": F.monotonically_increasing_id()})
     )
     learn = [F.count_if((F.col("verdict") == v) & ~F.col("unseen")).alias(v) for v in ("allow", "block")]
-    counts = saved(read.select("verdict", "unseen", F.explode(grams(url)).alias("gram")).groupBy("gram").agg(*learn))
-    # At most SYMBOLS ** (CONTEXT + 1), about two million, short rows whatever the number of URLs.
-    scores = F.broadcast(saved(gram_scores(counts)))
-    row = ["row", "page_id", "host", "path", "rule", "verdict", "unseen"]
+    counts = saved(
+        read.select("verdict", "unseen", F.explode(grams(F.col("url"))).alias("gram"))
+        .groupBy("gram").agg(F.count("*").alias("n"), *learn)
+    )
+    scores = mean_scores(read.select("row", "url"), saved(gram_scores(counts)))
     judged = saved(
-        read.withColumn("row", F.monotonically_increasing_id())
-        .select(*row, F.explode_outer(grams(url)).alias("gram"))
-        .join(scores, "gram", "left").groupBy(*row).agg(F.coalesce(F.avg("score"), F.lit(0.0)).alias("score"))
+        read.drop("url").join(scores, "row", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     )
     cut = best_cut(judged.filter("verdict is not null and unseen"))
     by_model = F.when(F.col("score") >= cut, "allow").otherwise("block")

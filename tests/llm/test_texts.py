@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -120,6 +123,45 @@ def test_every_social_security_number_can_be_restored():
     assert [names.ssn(x) for x in ("000-12-3456", "666-12-3456", "912-12-3456")] == [None] * 3
 
 
+def url_scores(pages: list[tuple[str, str | None]], texts: list[str]) -> dict[str, float]:
+    """Scores of the texts by a plain model of the (url, verdict) pairs it may learn from."""
+    seen = {v: Counter() for v in ("allow", "block")}
+    for url, verdict in pages:
+        padded = "^" * 16 + url
+        for k in range(16, len(padded)):
+            for context in (0, 1, 2, 4, 8, 16):
+                seen[verdict]["in", padded[k - context : k]] += 1
+                seen[verdict][padded[k - context : k + 1]] += 1
+    out = {}
+    for text in texts:
+        padded, total = "^" * 16 + text, 0.0
+        for k in range(16, len(padded)):
+            chance = {"allow": 1 / 256, "block": 1 / 256}
+            for context in (0, 1, 2, 4, 8, 16):
+                before, end = ("in", padded[k - context : k]), padded[k - context : k + 1]
+                if sum(seen[v][before] for v in seen) >= 3:
+                    chance = {v: (seen[v][end] + 2 * chance[v]) / (seen[v][before] + 2) for v in seen}
+            total += math.log(chance["allow"] / chance["block"])
+        out[text] = total / len(text)
+    return out
+
+
+def test_url_scores_equal_a_plain_model(spark):
+    urls = [f"http://a{k % 7}.example.org/{('en', 'es', 'fr')[k % 3]}/{k}" for k in range(150)]
+    urls += ["http://b.example.net/en/1", "http://b.example.net/en/2", "http://ñ😀.net/é", "no scheme", "http://b.net/" + "x/" * 50_000]
+    urls += ["http://b.example.net/en/1"] * 3
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    pages = pages.withColumns({"host": F.lit(1), "rule": F.lit("x"), "gram": F.lit(2), "row": F.lit(0), "score": F.lit("s")})
+    found = filter_urls(pages).collect()
+    assert sorted(r.page_id for r in found) == list(range(len(urls)))
+    held_out = {r.url for r in pages.filter("pmod(xxhash64(url), 5) = 0").collect()}
+    learned = [(urls[r.page_id], r.verdict) for r in found if r.rule and urls[r.page_id] not in held_out]
+    want = url_scores(learned, list(set(urls)))
+    assert {v for _, v in learned} == {"allow", "block"}
+    assert all(r.score == pytest.approx(want[urls[r.page_id]], abs=1e-9) for r in found)
+    assert want["http://b.example.net/en/1"] < want["http://b.example.net/en/2"]
+
+
 def test_url_rules_and_model(spark):
     cases = {
         "http://A.Example.ORG/es/1": ("example.org/es/", "block"), "https://example.org/en/12?x": ("example.org/en/1", "block"),

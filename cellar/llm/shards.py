@@ -1,10 +1,10 @@
 """Shards of equal size that keep linked documents together.
 
-Large groups of linked documents are dealt out first, each to the shard with
-most room, then small groups and single documents fill what is left.  Only a
-group larger than the room of every shard is split.  Balanced label propagation
-then moves its documents to the shard where most of their neighbours are, until
-no move that the quotas admit lowers the number of cut links.  At the end all
+A group larger than a shard fills whole shards first.  All other documents
+start in an even split.  Balanced label propagation then moves linked documents to the shard where most of their neighbours are, until no move
+that the quotas admit lowers the number of cut links.  Groups that are still
+split are taken out and packed into the room that is left, the largest first,
+so that only those are parted for which no shard has room.  At the end all
 documents are put in the order of their shards and cut into parts whose sizes
 differ by one at most; what the cuts shift are documents without links, as far
 as there are any, then small groups.
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cellar.llm.common import id_and_text, saved
 
-#: Groups over this share of a shard are dealt out one by one; there are at most as many for each shard as its inverse.
+#: Groups over this share of a shard are joined by broadcast, and packed one by one if they are left split; there are
+#: at most as many for each shard as its inverse.
 LARGE = 0.001
 
 
@@ -57,6 +58,17 @@ def admitted(asked: dict[tuple[int, int], int], room: list[int]) -> list[float]:
         shares = fits
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``digest``.  The rows of ``large`` groups stay where they lie, as any number of them may share one."""
+    large, small = F.broadcast(groups.filter("large").drop("large")), groups.filter("not large").drop("large")
+    return rows.filter("large").join(large, "digest", how).unionByName(rows.filter("not large").join(small, "digest", how))
+
+
+def counts_by(rows: DataFrame, *columns: str) -> dict[tuple, int]:
+    """Rows for each value of a few columns that name shards."""
+    return {tuple(r)[:-1]: r["n"] for r in rows.groupBy(*columns).agg(F.count("*").alias("n")).collect()}
+
+
 def propagate_labels(places: DataFrame, room: list[int]) -> DataFrame:
     """The rows with their last shard in ``near``; all of a digest are linked to its ``hub``, the smallest id.
 
@@ -66,32 +78,62 @@ def propagate_labels(places: DataFrame, room: list[int]) -> DataFrame:
     turn = idle = 0
     hub = F.col("doc_id") == F.col("hub")
     while idle < 2:
-        homes = places.filter(hub).select("digest", F.col("near").alias("home")).distinct()
+        homes = places.filter(hub).groupBy("digest", "large").agg(F.min("near").alias("home"))
         if turn % 2:
-            votes = places.filter(~hub).groupBy("digest", "near").agg(F.count("*").alias("votes")).join(F.broadcast(homes), "digest")
-            wishes = votes.groupBy("digest").agg(
+            votes = join_groups(places.filter(~hub).groupBy("digest", "large", "near").agg(F.count("*").alias("votes")), homes)
+            wishes = votes.groupBy("digest", "large").agg(
                 F.max_by("near", F.struct("votes", F.col("near") == F.col("home"), -F.col("near"))).alias("wish")
             )
         else:
             wishes = homes.withColumnRenamed("home", "wish")
         able = (hub if turn % 2 else ~hub) & (F.col("wish") != F.col("near"))
-        # One row for each split group, of which there are fewer than parts dealt out.
-        moves = saved(places.join(F.broadcast(wishes), "digest").withColumn("moving", able))
-        asked = {(r["near"], r["wish"]): r["n"] for r in moves.filter("moving").groupBy("near", "wish").agg(F.count("*").alias("n")).collect()}
+        moves = saved(join_groups(places, wishes).withColumn("moving", able))
+        asked = counts_by(moves.filter("moving"), "near", "wish")
         shares = admitted(asked, room)
         turn, idle = turn + 1, idle + 1
         if sum(n * shares[to] for (_, to), n in asked.items()) < 1:
             continue
         share = F.element_at(F.array(*map(F.lit, shares)), F.col("wish") + 1)
         goes = F.col("moving") & (chance(F.lit(turn), "doc_id") < share)
-        for r in moves.filter(goes).groupBy("near", "wish").agg(F.count("*").alias("n")).collect():
-            room[r["near"]] += r["n"]
-            room[r["wish"]] -= r["n"]
+        for (start, to), n in counts_by(moves.filter(goes), "near", "wish").items():
+            room[start] += n
+            room[to] -= n
             idle = 0
         places = moves.withColumn("near", F.when(goes, F.col("wish")).otherwise(F.col("near"))).drop("wish", "moving")
     return places
 
 
+def dealt_rows(rows: DataFrame, groups: DataFrame, room: list[int]) -> DataFrame:
+    """The rows of a bounded number of ``groups`` with new shards in ``near``: each group where most room is left.
+
+    If a group has to be parted, its hub goes with the first part, the largest.
+    """
+    sizes = [(bytes(r["digest"]), r["n"], r["hub"]) for r in groups.select("digest", "n", "hub").collect()]
+    parts = [(digest, shard, low, high) for digest, _, shard, low, high in dealt(sizes, room)]
+    bounds = rows.sparkSession.createDataFrame(parts, "digest binary, near int, low double, high double")
+    draw = F.when(F.col("doc_id") == F.col("hub"), 0.0).otherwise(chance("doc_id", F.lit("part")))
+    return rows.drop("near").join(F.broadcast(bounds), "digest").filter((draw >= F.col("low")) & (draw < F.col("high"))).drop("low", "high")
+
+
+def pack_split_groups(places: DataFrame, room: list[int]) -> DataFrame:
+    """The rows with every group that lies in several shards packed anew; ``room`` is kept up to date."""
+    split = saved(
+        places.groupBy("digest", "large", "hub").agg(F.count("*").alias("n"), F.min("near").alias("a"), F.max("near").alias("b"))
+        .filter("a < b").select("digest", "large", "hub", "n")
+    )
+    if split.isEmpty():
+        return places
+    marked = saved(join_groups(places, split.select("digest", "large", F.lit(True).alias("split")), "left"))
+    for (shard,), n in counts_by(marked.filter("split"), "near").items():
+        room[shard] += n
+    again = marked.filter("split").drop("split")
+    large = dealt_rows(again.filter("large"), split.filter("large"), room)
+    small = again.filter("not large").withColumn("near", filling(room, chance("digest")).cast("int"))
+    for (shard,), n in counts_by(small, "near").items():
+        room[shard] -= n
+    return marked.filter("split is null").drop("split").unionByName(large).unionByName(small)
+
+
 def filling(free: list[int], draw: Column) -> Column:
     """A shard for each draw from 0 to 1, so that what is drawn evens out the room left."""
     free = [max(0, n) for n in free]
@@ -123,6 +165,7 @@ def balanced_shards(
     ``size`` is the text's bytes plus 1.  A null text counts as empty.  Rows
     with a null id have no links; rows that share an id are placed one by one.
     ``grown_shard`` is null, as a further shard would take rows from all others.
+    An empty table gives no rows.
     """
     text = F.col("text").cast("binary")
     rows = saved(id_and_text(docs, id_col, text_col).select(
@@ -135,26 +178,27 @@ def balanced_shards(
     groups = saved(
         rows.filter("doc_id is not null").groupBy("digest")
         .agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("most"), F.count("*").alias("n")).filter("hub < most")
+        .select("digest", "hub", "n", (F.col("n") > LARGE * total / shards).alias("large"))
     )
-    big, free = F.col("n") > LARGE * total / shards, list(quota)
-    parts = dealt([(bytes(r["digest"]), r["n"], r["hub"]) for r in groups.filter(big).select("digest", "n", "hub").collect()], free)
-    large = docs.sparkSession.createDataFrame(parts, "digest binary, hub long, near int, low double, high double")
-    small = groups.filter(~big).select("digest", filling(free, chance("digest")).cast("int").alias("near"))
-    draw, named = chance("doc_id", F.lit("part")), rows.filter("doc_id is not null")
-    in_large = named.join(F.broadcast(large), "digest").filter((draw >= F.col("low")) & (draw < F.col("high")))
-    others = named.join(F.broadcast(large.select("digest").distinct()), "digest", "left_anti").join(small, "digest", "left")
-    placed = saved(in_large.unionByName(others.unionByName(rows.filter("doc_id is null"), True), True))
-    taken = {r["near"]: r["n"] for r in placed.filter("near is not null").groupBy("near").agg(F.count("*").alias("n")).collect()}
-    room = [n - taken.get(s, 0) for s, n in enumerate(quota)]
-    if any(high - low < 1 for *_, low, high in parts):
-        split = F.coalesce(F.col("high") - F.col("low") < 1, F.lit(False))
-        placed = placed.filter(~split).unionByName(propagate_labels(placed.filter(split), room))
+    large = F.broadcast(groups.filter("large").select("digest", "large"))
+    flagged = rows.join(large, "digest", "left").withColumn("large", F.coalesce("large", F.lit(False)))
+    hub = F.when(F.col("doc_id").isNotNull(), F.col("hub"))
+    placed = saved(join_groups(flagged, groups, "left").withColumn("hub", hub))
+    room, exceeds = list(quota), F.col("n") > max(quota)
+    # Fewer groups than shards can be larger than one.
+    parted = dealt_rows(placed.filter("hub is not null").filter(exceeds), groups.filter(exceeds), room)
+    start = placed.filter("hub is not null").filter(~exceeds).withColumn("near", filling(room, chance("doc_id")).cast("int"))
+    for (shard,), n in counts_by(start, "near").items():
+        room[shard] -= n
+    together = saved(pack_split_groups(propagate_labels(start, room), room).unionByName(parted))
+    alone = placed.filter("hub is null").withColumn("near", F.lit(None).cast("int"))
+    lone = total - together.count()
     # Large groups lie in the middle of their shard, then small ones; the cuts fall among the documents without links.
     side = F.when(F.col("near").isNull(), 4 * F.floor(2 * chance("digest", "doc_id"))).otherwise(1 + 2 * F.floor(2 * chance("digest", F.lit("side"))))
-    columns = "doc_id", "size", "text_crc32", "near", F.when(F.col("hub").isNotNull(), 2).otherwise(side).cast("int").alias("zone")
-    alone = numbered(placed.filter("near is null").select(*columns, F.xxhash64("doc_id", "digest").alias("mixed")), ["mixed"])
-    among = (F.col("place") + 0.5) / max(1, total - sum(taken.values()))
-    ordered = placed.filter("near is not null").select(*columns, "digest").unionByName(
+    columns = "doc_id", "size", "text_crc32", "near", F.when(F.col("near").isNotNull() & F.col("large"), 2).otherwise(side).cast("int").alias("zone")
+    alone = numbered(alone.select(*columns, F.xxhash64("doc_id", "digest").alias("mixed")), ["mixed"])
+    among = (F.col("place") + 0.5) / max(1, lone)
+    ordered = together.select(*columns, "digest").unionByName(
         alone.withColumn("near", filling(room, among).cast("int")).drop("mixed", "place"), True
     )
     place, full = F.col("place"), F.lit(larger * (least + 1))
@@ -168,3 +212,22 @@ def balanced_shards(
             F.lit(None).cast("int").alias("grown_shard"),
         )
     )
+
+
+def cut_links(docs: DataFrame, placed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row: links, cut, least.  How many links the shards in ``placed`` cut, and how many any even split must.
+
+    Every document is linked to the first one with the same text.  ``docs``
+    has unique ids.  A group larger than a shard loses at least what exceeds
+    it; ``least`` adds that up.
+    """
+    quota = max(counts_by(placed, "shard").values(), default=0)
+    text = id_and_text(docs, id_col, text_col).select("doc_id", F.sha2("text", 256).alias("digest"))
+    spread = text.join(placed.select("doc_id", "shard"), "doc_id").groupBy("digest", "shard").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first")
+    )
+    groups = spread.groupBy("digest").agg(F.sum("n").alias("all"), F.min_by("n", "first").alias("with_first"))
+    return groups.agg(
+        F.sum(F.col("all") - 1).alias("links"), F.sum(F.col("all") - F.col("with_first")).alias("cut"),
+        F.sum(F.greatest(F.col("all") - quota, F.lit(0))).alias("least"),
+    )

@@ -14,7 +14,7 @@ from cellar.llm.decontaminate import Items, benchmark_leaks, drop_leaks, edits_a
 from cellar.llm.exact import drop_exact_duplicates, exact_duplicates, merge_summary
 from cellar.llm.graph import components
 from cellar.llm.repeats import repeated_bytes
-from cellar.llm.shards import balanced_shards
+from cellar.llm.shards import balanced_shards, cut_links, propagate_labels
 from cellar.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicates
 
 WORDS = "river stone cloud amber falcon copper window garden silver market north paper engine cotton".split()
@@ -203,9 +203,27 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
 def test_few_links_are_cut(spark, sizes, least):
     # The first groups fill all shards, so each of the seven cuts can part one of them; 300 copies need six shards of 51.
     texts = [k for k, n in enumerate(sizes) for _ in range(n)]
-    found = balanced_shards(documents(spark, [(k, prose(t)) for k, t in enumerate(texts)])).collect()
+    docs = documents(spark, [(k, prose(t)) for k, t in enumerate(texts)])
+    shards = balanced_shards(docs).cache()
+    found = shards.collect()
     place, first = {r.doc_id: r.shard for r in found}, {t: texts.index(t) for t in texts}
-    assert sum(place[k] != place[first[t]] for k, t in enumerate(texts)) <= least
+    cut = sum(place[k] != place[first[t]] for k, t in enumerate(texts))
+    quota = -(-len(texts) // 8)
+    assert cut <= least
+    assert tuple(cut_links(docs, shards).first()) == (len(texts) - len(sizes), cut, sum(max(0, n - quota) for n in sizes))
+
+
+def test_labels_spread_until_no_move_helps(spark):
+    rows = [(k, k // 4 * 4, f"g{k // 4}", k % 3) for k in range(400)]
+    places = spark.createDataFrame(rows, "doc_id long, hub long, name string, near int").select(
+        "doc_id", "hub", F.encode("name", "utf-8").alias("digest"), (F.col("hub") < 40).alias("large"), "near"
+    )
+    room = [500, 500, 500]
+    moved = propagate_labels(places, room).collect()
+    assert len(moved) == 400 and len({(r.hub, r.near) for r in moved}) == 100
+    assert sum(room) == 1500 and [500 - n for n in room] == [
+        sum(r.near == s for r in moved) - sum(r[3] == s for r in rows) for s in range(3)
+    ]
 
 
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, repeated_bytes, balanced_shards])

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellar.functions.joins import BROADCAST_BYTES
 from cellar.functions.spec import ColumnSpec, check_separators
 from cellar.operators.cells import to_cells, value_entries, with_timestamp
 from cellar.operators.fields import classify_records, split_fields, with_row_key
@@ -119,7 +120,9 @@ def file_numbers(parsed: DataFrame) -> DataFrame:
         by_name = F.row_number().over(Window.orderBy("path")) - 1
         return parsed.select(plain_path(F.col("path")).alias("path")).distinct().withColumn("arrival", by_name.cast("long"))
     files = sorted(re.sub("^file:/+", "file:/", name) for name in names)
-    return parsed.sparkSession.createDataFrame([(name, k) for k, name in enumerate(files)], "path STRING, arrival BIGINT")
+    numbers = parsed.sparkSession.createDataFrame([(name, k) for k, name in enumerate(files)], "path STRING, arrival BIGINT")
+    # Spark does not know how short this list is and would shuffle the cells to join them with it.
+    return F.broadcast(numbers) if sum(map(len, files)) <= BROADCAST_BYTES else numbers
 
 
 def exact_cells(good: DataFrame, spec: ColumnSpec, strip_until: str | None) -> DataFrame:
@@ -239,6 +242,9 @@ def import_text(
 
     def cells_of(records: DataFrame) -> DataFrame:
         good = fail_on_bad_records(records, where) if on_bad == "fail" else skip_bad_records(records)
+        if mapper is None and bulk_output is None:
+            # A record is much smaller than its cells, so records are brought in the order of their keys.
+            good = good.sortWithinPartitions("row_key")
         cells = exact_cells(good, spec, strip_until) if mapper is None else mapped(good)
         # File and position order the versions of one cell that one load writes.
         order = [c for c in (*PLACE, "error") if c in cells.columns]
@@ -267,7 +273,7 @@ def import_text(
         cells = cells_of(placed(observed))
         refused = F.count("error") if "error" in cells.columns else F.lit(0) * F.count(F.lit(1))
         cells = cells.observe(written, F.count(F.lit(1)).alias("rows"), refused.alias("refused"))
-        load_id = store.append(accepted(cells), table=table)
+        load_id = store.append(accepted(cells), table=table, in_key_order=mapper is None)
         records, bad = seen.get["records"], seen.get["bad"] + written.get["refused"]
         n_cells = written.get["rows"] - written.get["refused"]
     refusals = mapped(skip_bad_records(parsed)) if mapper is not None else None

@@ -330,3 +330,18 @@ def test_records_of_a_hadoop_input_format(spark, store, scratch):
     assert current_values(store, "t") == {"KEY1": ["VALUE1"], "KEY3": ["VALUE3"]}
     assert {r["row_key"]: r["file_id"] for r in store.versions("t").collect()} == {"KEY1": 0, "KEY3": 17}
     assert [(r["start_offset"], r["error"], r["value"]) for r in result.rejects.collect()] == [(12, "No delimiter", "KEY2")]
+
+
+def plan(df, kind: str = "optimizedPlan") -> str:
+    return getattr(df._jdf.queryExecution(), kind)().toString()
+
+
+def test_cells_of_an_import_are_written_without_a_shuffle_and_in_key_order(spark, scratch, store, monkeypatch):
+    text = "".join(f"{k * 7919 % 1000:03}$a{k}$b{k}\n" for k in range(1000))
+    path, rows = write(Path(scratch), "in.txt", text), []
+    monkeypatch.setattr(store, "_write_files", lambda cells, f=store._write_files: rows.append(cells) or f(cells))
+    import_text(spark, path, "HBASE_ROW_KEY,cf:a,cf:b", store=store, table="t", field_sep="$")
+    assert "Exchange hashpartitioning" not in plan(rows[0], "executedPlan") and "Rebalance" not in plan(rows[0])
+    files = store.versions("t").select(F.input_file_name().alias("file"), "row_key").collect()
+    keys = [(r["file"], r["row_key"]) for r in files]
+    assert len(keys) == 2000 and keys == sorted(keys)

@@ -242,9 +242,9 @@ def import_text(
 
     def cells_of(records: DataFrame) -> DataFrame:
         good = fail_on_bad_records(records, where) if on_bad == "fail" else skip_bad_records(records)
-        if mapper is None and bulk_output is None:
+        if mapper is None:
             # A record is much smaller than its cells, so records are brought in the order of their keys.
-            good = good.sortWithinPartitions("row_key")
+            good = good.sortWithinPartitions("row_key") if bulk_output is None else good.repartitionByRange("row_key")
         cells = exact_cells(good, spec, strip_until) if mapper is None else mapped(good)
         # File and position order the versions of one cell that one load writes.
         order = [c for c in (*PLACE, "error") if c in cells.columns]
@@ -260,7 +260,7 @@ def import_text(
 
     if bulk_output is not None:
         cells = cells_of(placed(parsed))
-        write_bulk(accepted(cells), bulk_output)
+        write_bulk(accepted(cells), bulk_output, ranged=mapper is None)
         totals = parsed.agg(F.count(F.lit(1)).alias("records"), F.count("error").alias("bad")).first()
         refused = cells.filter("error is not null").count() if "error" in cells.columns else 0
         records, bad = totals["records"], totals["bad"] + refused

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.spec import SpecError
 from cellar.operators.mapping import Record, RefusedRecord, row_mapper
+from cellar.plans import text_import
 from cellar.plans.mappers import labelled_fields
 from cellar.plans.text_import import import_or_set_aside, import_text
 from cellar.sources.records import locate_records, scan_records
@@ -345,3 +346,13 @@ def test_cells_of_an_import_are_written_without_a_shuffle_and_in_key_order(spark
     files = store.versions("t").select(F.input_file_name().alias("file"), "row_key").collect()
     keys = [(r["file"], r["row_key"]) for r in files]
     assert len(keys) == 2000 and keys == sorted(keys)
+
+
+def test_bulk_output_moves_records_instead_of_cells(spark, scratch, monkeypatch):
+    path, given = write(Path(scratch), "in.txt", "k2$a$b\nk1$c$d\n"), []
+    monkeypatch.setattr(text_import, "write_bulk", lambda cells, *a, f=text_import.write_bulk, **b: given.append(cells) or f(cells, *a, **b))
+    import_text(spark, path, "HBASE_ROW_KEY,cf:a,cf:b", field_sep="$", bulk_output=f"{scratch}/bulk")
+    steps = plan(given[0])
+    # A plan starts with its last step.
+    assert steps.index("Generate") < steps.index("RepartitionByExpression")
+    assert [r["value"] for r in read_bulk(spark, f"{scratch}/bulk").orderBy("row_key", "qualifier").collect()] == ["c", "d", "a", "b"]

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cellar.functions.spec import ColumnSpec, SpecError
+from cellar.operators import versions
 from cellar.operators.cells import to_cells, to_rows
 from cellar.operators.fields import classify_records, map_columns, split_fields, with_row_key
 from cellar.operators.validation import count_bad_records, fail_on_bad_records
@@ -188,3 +189,20 @@ def test_parallel_reader_matches_whole_files_for_non_overlapping_separator(spark
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     expected = body.encode().split(b"<EOR>")[:-1]
     assert [v.encode() for v in parallel] == expected
+
+
+CELLS = "table_name STRING, row_key STRING, family STRING, qualifier STRING, ts BIGINT, load_id BIGINT, value STRING"
+
+
+def versioned_cells(spark):
+    rows = [("t", f"k{k}", "f", "q", ts, 1, f"{k} {ts}") for k in range(50) for ts in range(1 + k % 3)]
+    return spark.createDataFrame(rows + [("t", "k0", "f", None, 1, 1, None), ("t", "k1", "f", "q", 0, 1, "1 0")], CELLS)
+
+
+@pytest.mark.parametrize("most", [0, 1 << 20])
+def test_cells_with_one_version_are_not_shuffled(spark, monkeypatch, most):
+    monkeypatch.setattr(versions, "BROADCAST_BYTES", most)
+    cells = versioned_cells(spark)
+    found, wanted = versions.current_of_single(cells), versions.current_cells(cells)
+    assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect())) and found.count() == 51
+    assert ("LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()) == (most > 0)

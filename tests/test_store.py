@@ -82,3 +82,10 @@ def test_family_scan_reads_only_that_family(spark, scratch):
     assert store.scan("t", columns=["a:x", "b:"]).count() == 2
     wide = store.scan("t", wide=True).first()["cells"]
     assert wide == {"a:x": "1", "b:": "2"}
+
+
+def test_scan_shuffles_only_cells_with_several_versions(populated):
+    populated.append(populated.versions("src").filter("row_key = 'row7'").select("row_key", "family", "qualifier", "ts").withColumn("value", F.lit("new")), table="src")
+    current = populated.scan("src")
+    assert {r["row_key"] for r in current.filter("value = 'new'").collect()} == {"row7"} and current.count() == 100
+    assert "LeftAnti" in current._jdf.queryExecution().optimizedPlan().toString()

@@ -206,3 +206,8 @@ def test_cells_with_one_version_are_not_shuffled(spark, monkeypatch, most):
     found, wanted = versions.current_of_single(cells), versions.current_cells(cells)
     assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect())) and found.count() == 51
     assert ("LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()) == (most > 0)
+
+
+def test_versions_are_sorted_in_partitions_of_bounded_size(spark):
+    steps = versions.current_cells(versioned_cells(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.index("Aggregate") < steps.index("RebalancePartitions")

@@ -211,3 +211,10 @@ def test_cells_with_one_version_are_not_shuffled(spark, monkeypatch, most):
 def test_versions_are_sorted_in_partitions_of_bounded_size(spark):
     steps = versions.current_cells(versioned_cells(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert steps.index("Aggregate") < steps.index("RebalancePartitions")
+
+
+def test_cells_are_not_sorted_to_find_many_requested_keys(spark, monkeypatch):
+    monkeypatch.setattr(versions, "fits_broadcast", lambda keys: False)
+    cells = versioned_cells(spark)
+    found = versions.restrict_to_keys(cells, cells.filter("row_key = 'k2'"))
+    assert found.count() == 3 and "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()

@@ -123,6 +123,16 @@ def test_strings_of_common_passages_do_not_meet_in_one_task(spark, monkeypatch,
     assert {r.doc_id: tuple(r)[1:] for r in found} == brute_repeats(rows) and compared[0] > 20
 
 
+def test_spans_and_strings_are_dealt_out_in_few_rows_and_bytes():
+    texts = [prose(500 + k, 300) for k in range(60)]
+    rows = [{"doc_id": k, "starts": [7]} for k in range(60)]
+    for dealt in (repeats.named_spans(list(range(60)), texts), repeats.string_digests(rows, [[t.encode()] for t in texts])):
+        dealt = list(dealt)
+        spans = sum(count for _, count, *_ in dealt)
+        assert len(dealt) <= repeats.CROWD < spans
+        assert sum(len(column) for _, _, *columns in dealt for column in columns) < 20 * spans
+
+
 def test_leaks_with_and_without_changes(spark):
     item = prose(20, 40).split()
     changed = item[:5] + ["changed"] + item[6:20] + item[21:30] + ["added"] + item[30:]

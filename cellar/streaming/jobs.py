@@ -328,6 +328,16 @@ def start_reported_import(
     ]
 
 
+#: Text in one landed file.  The task that imports a file sorts all its cells by folder.
+LANDED_BYTES = 16 << 20
+
+
+def land_files(text_files: DataFrame, out: str) -> None:
+    """Write delivered-file rows to ``out`` as at least four files of bounded size, split by arrival."""
+    size = text_files.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    text_files.repartitionByRange(max(4, -(-size // LANDED_BYTES)), "arrived_at").write.parquet(out)
+
+
 def stream_and_upsert(spark: SparkSession, folder: str, root: str, stop_after: int | None = None) -> DataFrame:
     """Stream every delivered file of ``folder`` into a store holding its stored tables.
 
@@ -338,7 +348,7 @@ def stream_and_upsert(spark: SparkSession, folder: str, root: str, stop_after: i
     """
     t = LoadTables.read(spark, folder)
     store = stored_tables(spark, t, f"{root}/tables")
-    t.text_files.repartitionByRange(4, "arrived_at").write.parquet(f"{root}/landing")
+    land_files(t.text_files, f"{root}/landing")
     if stop_after is not None:
         files = delivered_files(spark, f"{root}/landing", max_files_per_trigger=1)
         queries = start_reported_import(files, t, store, root, once=False)

@@ -131,3 +131,12 @@ def test_bad_records_are_counted_and_reported_while_files_are_imported(spark, sc
     assert rows(cells) == rows(L.import_upsert_table(inputs))
     assert rows(ST.read_bad_record_counts(spark, f"{scratch}/run/counts", inputs)) == rows(L.count_bad_records(inputs))
     assert rows(ST.read_reject_report(spark, f"{scratch}/run/rejects")) == rows(L.reject_report(inputs))
+
+
+def test_landed_files_are_bounded_in_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ST, "LANDED_BYTES", 1000)
+    rows = [(k, k, "x" * 100) for k in range(200)]
+    ST.land_files(spark.createDataFrame(rows, "file_id long, arrived_at long, body string"), f"{scratch}/landing")
+    landed = spark.read.parquet(f"{scratch}/landing")
+    sizes = [r["count"] for r in landed.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 200 and max(sizes) <= 30

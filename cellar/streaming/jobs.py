@@ -328,6 +328,19 @@ def start_reported_import(
     ]
 
 
+def stop_after_batches(queries: list[StreamingQuery], batches: int) -> None:
+    """Stop the streams once each has done that many batches.
+
+    A stream stopped while it notes its first batch leaves a checkpoint that Spark refuses to resume.
+    """
+    while all(q.isActive for q in queries) and min(len(q.recentProgress) for q in queries) < batches:
+        time.sleep(0.1)
+    for query in queries:
+        query.stop()
+        if query.exception() is not None:
+            raise query.exception()
+
+
 #: Text in one landed file.  The task that imports a file sorts all its cells by folder.
 LANDED_BYTES = 16 << 20
 
@@ -343,7 +356,7 @@ def stream_and_upsert(spark: SparkSession, folder: str, root: str, stop_after: i
 
     The deliveries land as several files, split by arrival; bad records are
     counted and reported as they land.  With ``stop_after``, the streams are
-    stopped once that many batches are imported and started again where they
+    stopped once each has done that many batches and started again where they
     stopped.  Returns the current cells.
     """
     t = LoadTables.read(spark, folder)
@@ -352,12 +365,7 @@ def stream_and_upsert(spark: SparkSession, folder: str, root: str, stop_after: i
     if stop_after is not None:
         files = delivered_files(spark, f"{root}/landing", max_files_per_trigger=1)
         queries = start_reported_import(files, t, store, root, once=False)
-        while queries[0].isActive and len(queries[0].recentProgress) < stop_after:
-            time.sleep(0.1)
-        for query in queries:
-            query.stop()
-            if query.exception() is not None:
-                raise query.exception()
+        stop_after_batches(queries, stop_after)
     files = delivered_files(spark, f"{root}/landing", max_files_per_trigger=64)
     for query in start_reported_import(files, t, store, root):
         _await(query)

@@ -140,3 +140,26 @@ def test_landed_files_are_bounded_in_size(spark, scratch, monkeypatch):
     landed = spark.read.parquet(f"{scratch}/landing")
     sizes = [r["count"] for r in landed.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 200 and max(sizes) <= 30
+
+
+def test_no_stream_is_stopped_before_its_first_batch():
+    class Stream:
+        isActive = True
+
+        def __init__(self, slow):
+            self.asked, self.slow, self.done = 0, slow, None
+
+        @property
+        def recentProgress(self):
+            self.asked += 1
+            return ["batch"] * (self.asked > self.slow)
+
+        def stop(self):
+            self.done = self.asked > self.slow
+
+        def exception(self):
+            return None
+
+    streams = [Stream(0), Stream(3)]
+    ST.stop_after_batches(streams, 1)
+    assert all(s.done for s in streams)

@@ -177,7 +177,7 @@ def get_rows_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Batch key lookups against the stored tables; versions resolved only for requested rows."""
     t = _t(spark, folder)
     cells = V.restrict_to_keys(t.table_cells, t.row_lookups)
-    return V.lookup_cells(V.current_cells(cells, order=L.STORED_ORDER), t.row_lookups)
+    return V.lookup_cells(V.current_cells(cells, order=L.STORED_ORDER, gathered=True), t.row_lookups)
 
 
 def get_cell_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +185,7 @@ def get_cell_value(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     wanted = t.row_lookups.filter(F.col("family").isNotNull() & F.col("qualifier").isNotNull())
     cells = V.restrict_to_keys(t.table_cells, wanted, on=V.CELL_KEY)
-    return V.lookup_values(V.current_cells(cells, order=L.STORED_ORDER), t.row_lookups)
+    return V.lookup_values(V.current_cells(cells, order=L.STORED_ORDER, gathered=True), t.row_lookups)
 
 
 def count_table_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +207,7 @@ def import_then_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Key lookups answered against the tables after every import load."""
     t = _t(spark, folder)
     versions = V.restrict_to_keys(L.versioned(t), t.row_lookups)
-    return V.lookup_cells(V.current_cells(versions, order=L.UPSERT_ORDER), t.row_lookups)
+    return V.lookup_cells(V.current_cells(versions, order=L.UPSERT_ORDER, gathered=True), t.row_lookups)
 
 
 def wiki_revisions_wide(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -218,3 +219,23 @@ def test_cells_are_not_sorted_to_find_many_requested_keys(spark, monkeypatch):
     cells = versioned_cells(spark)
     found = versions.restrict_to_keys(cells, cells.filter("row_key = 'k2'"))
     assert found.count() == 3 and "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("slots", [1, 7, 1 << 22])
+def test_many_requested_keys_find_each_cell_once(spark, monkeypatch, slots):
+    monkeypatch.setattr(versions, "fits_broadcast", lambda keys: False)
+    monkeypatch.setattr(versions, "KEY_SLOTS", slots)
+    cells = versioned_cells(spark)
+    wanted = cells.filter("row_key IN ('k2', 'k5', 'k0')")
+    found = versions.restrict_to_keys(cells, wanted.unionByName(wanted), on=versions.CELL_KEY)
+    assert sorted(map(str, found.collect())) == sorted(map(str, wanted.filter("qualifier IS NOT NULL").collect()))
+    # Cells without a requested key are dropped before the shuffle.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 2
+
+
+def test_versions_of_a_hot_cell_are_dealt_out_after_a_join_by_key(spark):
+    cells = spark.createDataFrame([("t", "hot", "f", "q", ts, 1, str(ts)) for ts in range(2000)], CELLS)
+    found = versions.current_cells(cells, gathered=True)
+    assert [(r["ts"], r["value"]) for r in found.collect()] == [(1999, "1999")]
+    steps = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"hash\(table_name#\d+, .*ts#\d+L, load_id#\d+L, value#\d+, 42\) AS _spread", steps)
